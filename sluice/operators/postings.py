@@ -81,7 +81,8 @@ def parsed(normalized: DataFrame) -> DataFrame:
 
 def _mean_wan():
     """Mean of wan_per_month from the exact yuan sum, so the result does not depend on row order."""
-    return (F.avg("yuan_per_year") / F.lit(WAN_PER_MONTH_YUAN_PER_YEAR)).cast("double")
+    total = F.sum("yuan_per_year").cast("double")
+    return total / (F.count("yuan_per_year") * F.lit(float(WAN_PER_MONTH_YUAN_PER_YEAR)))
 
 
 def annual_salary_share(flagged: DataFrame) -> DataFrame:
