@@ -36,10 +36,14 @@ def tokenized_lines(lines: DataFrame) -> DataFrame:
             .withColumn("token_count", F.size("tokens").cast("int")))
 
 
+def postings_from_tokens(tokenized: DataFrame) -> DataFrame:
+    t = tokenized.filter(F.col("token_count") == 5)
+    return t.select("line_no", *[F.col("tokens")[i].alias(name) for i, name in enumerate(POSTING_COLUMNS)])
+
+
 def parse_postings(lines: DataFrame) -> DataFrame:
     """Lines with exactly five tokens, named title, company, city, salary, posted."""
-    t = tokenized_lines(lines).filter(F.col("token_count") == 5)
-    return t.select("line_no", *[F.col("tokens")[i].alias(name) for i, name in enumerate(POSTING_COLUMNS)])
+    return postings_from_tokens(tokenized_lines(lines))
 
 
 def salary_columns(salary: str = "salary") -> list:
@@ -102,7 +106,10 @@ def high_salary_count(normalized: DataFrame, threshold=DEFAULT_THRESHOLD) -> Dat
 
 def posting_rejects(lines: DataFrame) -> DataFrame:
     """Lines the salary report cannot use: 'blank', 'token_count' (not five tokens) or 'bad_salary'."""
-    t = tokenized_lines(lines)
+    return posting_rejects_from_tokens(tokenized_lines(lines))
+
+
+def posting_rejects_from_tokens(t: DataFrame) -> DataFrame:
     salary_ok = F.coalesce(F.col("tokens")[3].rlike(SALARY_PATTERN), F.lit(False))
     reason = (F.when(is_blank("line"), "blank")
               .when(F.col("token_count") != 5, "token_count")

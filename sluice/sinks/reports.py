@@ -77,7 +77,7 @@ def salary_report_lines(metrics: DataFrame, threshold=Decimal(2)) -> DataFrame:
     city means with exactly two decimals.
     """
     share = F.coalesce(F.col("value").cast("string"), F.lit("null"))
-    mean = F.format_string("%.2f", F.col("value").cast("decimal(38,2)"))
+    mean = F.col("value").cast("decimal(38,2)").cast("string")
     line = (F.when(F.col("metric") == "annual_share", F.concat(F.lit("年薪岗位占总岗位的比例为"), share))
             .when(F.col("metric") == "city_mean",
                   F.concat(F.col("city"), F.lit("的平均薪资为:"), mean, F.lit("万/月,共有"),

@@ -34,11 +34,14 @@ def write_keyed_versions(df: DataFrame, path: str, batch_id: int, deleted_col: s
     write_batch_partition(rows, path, batch_id)
 
 
-def read_keyed_current(spark: SparkSession, path: str, key_cols: Sequence[str]) -> DataFrame:
-    """The newest version of each key across all batches, without deleted keys."""
+def read_keyed_current(spark: SparkSession, path: str, key_cols: Sequence[str],
+                       include_deleted: bool = False) -> DataFrame:
+    """The newest version of each key across all batches; deleted keys are left out unless asked for."""
     versions = spark.read.parquet(path)
     values = [c for c in versions.columns if c not in set(key_cols) | {BATCH}]
     latest = versions.groupBy(*key_cols).agg(F.max_by(F.struct(*values), BATCH).alias("v"))
+    if include_deleted:
+        return latest.select(*key_cols, *[F.col(f"v.{c}").alias(c) for c in values])
     return (latest.filter(~F.col(f"v.{TOMBSTONE}"))
             .select(*key_cols, *[F.col(f"v.{c}").alias(c) for c in values if c != TOMBSTONE]))
 
