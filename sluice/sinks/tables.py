@@ -74,7 +74,8 @@ def delete_then_append_jdbc(df: DataFrame, url: str, table: str, batch_id: int,
         meta = conn.getMetaData()
         found = meta.getTables(None, None, table.upper(), None).next() or meta.getTables(None, None, table, None).next()
         if found:
-            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {BATCH} = ?")
+            column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(BATCH)
+            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {column} = ?")
             stmt.setLong(1, int(batch_id))
             stmt.executeUpdate()
             stmt.close()
