@@ -13,7 +13,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.text import is_blank, split_tokens
+from sluice.functions.barrier import materialize
+from sluice.functions.text import split_tokens
 
 POSTING_COLUMNS = ["title", "company", "city", "salary", "posted"]
 
@@ -32,13 +33,13 @@ DEFAULT_THRESHOLD = Decimal(2)
 
 def tokenized_lines(lines: DataFrame) -> DataFrame:
     """(line_no, line, tokens, token_count) for every line."""
-    return (lines.select("line_no", "line", split_tokens("line").alias("tokens"))
-            .withColumn("token_count", F.size("tokens").cast("int")))
+    tokens = lines.select("line_no", "line", split_tokens("line").alias("tokens"))
+    return materialize(tokens.select("line_no", "line", "tokens", F.size("tokens").cast("int").alias("token_count")))
 
 
 def postings_from_tokens(tokenized: DataFrame) -> DataFrame:
     t = tokenized.filter(F.col("token_count") == 5)
-    return t.select("line_no", *[F.col("tokens")[i].alias(name) for i, name in enumerate(POSTING_COLUMNS)])
+    return t.select("line_no", *[F.get("tokens", i).alias(name) for i, name in enumerate(POSTING_COLUMNS)])
 
 
 def parse_postings(lines: DataFrame) -> DataFrame:
@@ -46,26 +47,32 @@ def parse_postings(lines: DataFrame) -> DataFrame:
     return postings_from_tokens(tokenized_lines(lines))
 
 
-def salary_columns(salary: str = "salary") -> list:
-    """unit, period, yuan_per_year (exact) and wan_per_month; all NULL when the salary does not parse."""
+def with_salary_columns(rows: DataFrame, salary: str = "salary") -> DataFrame:
+    """Add unit, period, yuan_per_year (exact) and wan_per_month; all NULL when the salary does not parse.
+
+    The pattern is matched once per row; the amount is computed from the extracted parts.
+    """
     s = F.col(salary)
-    parses = F.coalesce(s.rlike(SALARY_PATTERN), F.lit(False))
-    number = F.when(parses, F.regexp_extract(s, SALARY_PATTERN, 1))
-    unit = F.when(parses, F.regexp_extract(s, SALARY_PATTERN, 2))
-    period = F.when(parses, F.regexp_extract(s, SALARY_PATTERN, 3))
+    parts = F.when(s.rlike(SALARY_PATTERN),
+                   F.struct(F.regexp_extract(s, SALARY_PATTERN, 1).alias("number"),
+                            F.regexp_extract(s, SALARY_PATTERN, 2).alias("unit"),
+                            F.regexp_extract(s, SALARY_PATTERN, 3).alias("period")))
+    staged = materialize(rows.select("*", parts.alias("_salary")))
+    unit, period = F.col("_salary.unit"), F.col("_salary.period")
     unit_yuan = F.lit(WAN_YUAN)
     for ch, yuan in UNIT_YUAN.items():
         unit_yuan = F.when(unit == ch, F.lit(yuan)).otherwise(unit_yuan)
     months = F.when(period == YEARLY_PERIOD, F.lit(1)).otherwise(F.lit(MONTHS))
-    yuan = (number.try_cast("decimal(38,10)") * unit_yuan.cast("decimal(6,0)") * months.cast("decimal(2,0)"))
-    yuan = yuan.cast(YUAN_PER_YEAR_TYPE)
-    wan = (yuan / F.lit(WAN_PER_MONTH_YUAN_PER_YEAR).cast("decimal(6,0)")).cast("double")
-    return [unit.alias("unit"), period.alias("period"), yuan.alias("yuan_per_year"), wan.alias("wan_per_month")]
+    yuan = (F.col("_salary.number").try_cast("decimal(38,10)") * unit_yuan.cast("decimal(6,0)")
+            * months.cast("decimal(2,0)")).try_cast(YUAN_PER_YEAR_TYPE)
+    with_yuan = staged.select("*", unit.alias("unit"), period.alias("period"), yuan.alias("yuan_per_year")).drop("_salary")
+    wan = (F.col("yuan_per_year") / F.lit(WAN_PER_MONTH_YUAN_PER_YEAR).cast("decimal(6,0)")).cast("double")
+    return materialize(with_yuan.select("*", wan.alias("wan_per_month")))
 
 
 def normalize_salaries(postings: DataFrame) -> DataFrame:
     """parse_postings rows with unit, period, yuan_per_year and wan_per_month."""
-    return postings.select("*", *salary_columns())
+    return with_salary_columns(postings)
 
 
 def flag_annual(postings: DataFrame) -> DataFrame:
@@ -110,8 +117,8 @@ def posting_rejects(lines: DataFrame) -> DataFrame:
 
 
 def posting_rejects_from_tokens(t: DataFrame) -> DataFrame:
-    salary_ok = F.coalesce(F.col("tokens")[3].rlike(SALARY_PATTERN), F.lit(False))
-    reason = (F.when(is_blank("line"), "blank")
+    salary_ok = F.coalesce(F.get("tokens", 3).rlike(SALARY_PATTERN), F.lit(False))
+    reason = (F.when(F.col("token_count") == 0, "blank")
               .when(F.col("token_count") != 5, "token_count")
               .when(~salary_ok, "bad_salary"))
     return (t.select("line_no", "line", "token_count", reason.alias("reason"))

@@ -109,8 +109,8 @@ def latency_percentiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return (facts.filter(F.col("success") == 1).groupBy("province")
             .agg(F.count(F.lit(1)).alias("successes"), q.alias("q"))
-            .select("province", "successes", F.col("q")[0].cast("long").alias("p50_ms"),
-                    F.col("q")[1].cast("long").alias("p95_ms"), F.col("q")[2].cast("long").alias("p99_ms")))
+            .select("province", "successes", F.get("q", 0).cast("long").alias("p50_ms"),
+                    F.get("q", 1).cast("long").alias("p95_ms"), F.get("q", 2).cast("long").alias("p99_ms")))
 
 
 def distinct_requests_per_hour(facts: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -27,7 +27,7 @@ def dimension_entries(lines: DataFrame) -> DataFrame:
     """(code, name, line_no) for every line with at least two tokens; further tokens are ignored."""
     t = dimension_tokens(lines)
     return (t.filter(F.size("tokens") >= 2)
-            .select(F.col("tokens")[0].alias("code"), F.col("tokens")[1].alias("name"), "line_no"))
+            .select(F.get("tokens", 0).alias("code"), F.get("tokens", 1).alias("name"), "line_no"))
 
 
 def load_dimension(lines: DataFrame) -> DataFrame:

@@ -56,8 +56,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` with its declared schema; column pruning and filters reach the scan."""
+# Columns a small table is hash-spread on: each identifies a record or change, so no value is hot,
+# and copies of a record land together, which is the partitioning the later de-duplication needs.
+SPREAD_KEYS = {
+    "recharge_messages": ["topic", "kafka_partition", "kafka_offset"],
+    "kv_changes": ["seq"],
+    "posting_lines": ["line_no"],
+    "kv_requests": ["request_id"],
+}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``{folder}/{name}.parquet`` with its declared schema; column pruning and filters reach the scan.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has cores (a small table kept
+    in one row group, say) is hash-partitioned on the table's record key so the parsing that follows
+    uses every core, and a later de-duplication on that key needs no second shuffle. Large inputs
+    already have many splits and are left alone, so this never adds a shuffle of a big table.
+    """
     schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    keys = SPREAD_KEYS.get(name)
+    if spread and keys:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df
