@@ -175,3 +175,9 @@ def intake_audit(spark, folder):
                      F.count_if(F.col("outcome") == rc.REJECTED).alias("rejected")))
     return landed.join(outcomes, ["topic", "kafka_partition"]).select(
         "topic", "kafka_partition", "landed", "records", "accepted", "filtered", "rejected")
+
+
+def recharge_reject_summary(spark, folder):
+    """Rejected records per topic, partition and reason, to watch the data quality of each source."""
+    return (rc.recharge_rejects(messages(spark, folder))
+            .groupBy("topic", "kafka_partition", "reason").agg(F.count(F.lit(1)).alias("records")))

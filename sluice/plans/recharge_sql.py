@@ -319,3 +319,8 @@ STREAM_PROVINCE_SUCCESS = PROVINCE_SUCCESS
 STREAM_DEDUP_REQUESTS = ORDERS + """
 SELECT request_id, CAST(count(*) AS BIGINT) AS copies, min(kafka_ts) AS first_ts FROM facts GROUP BY request_id
 """
+
+RECHARGE_REJECT_SUMMARY = ORDERS + """
+SELECT topic, kafka_partition, reason, CAST(count(*) AS BIGINT) AS records
+FROM outcomes WHERE outcome = 'rejected' GROUP BY ALL
+"""
