@@ -114,16 +114,19 @@ def classify(decoded: DataFrame) -> DataFrame:
 
 
 def classified_records(messages: DataFrame, keep: tuple[str, ...] = ("kafka_ts",),
-                       with_reject_value: bool = False) -> DataFrame:
+                       with_reject_value: bool = False, outcomes: tuple[str, ...] | None = None) -> DataFrame:
     """One row per distinct record with its outcome, reason and order columns.
 
-    Copies of a record are identical rows, so classification happens before the de-duplication
-    shuffle and the shuffle carries only narrow columns; the raw value is kept for rejects only.
+    Copies of a record are identical rows, so classification (and the choice of ``outcomes``)
+    happens before the de-duplication shuffle, which then carries only the wanted records and only
+    narrow columns; the raw value is kept for rejects only.
     """
     extra = tuple(keep) + (("value",) if with_reject_value and "value" not in keep else ())
     rows = classify(decode_events(messages, keep=extra))
     if with_reject_value and "value" not in keep:
         rows = rows.withColumn("value", F.when(F.col("outcome") == REJECTED, F.col("value")))
+    if outcomes is not None:
+        rows = rows.filter(F.col("outcome").isin(list(outcomes)))
     return rows.dropDuplicates(RECORD_KEY)
 
 
@@ -137,13 +140,13 @@ def enrich_province(rows: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def recharge_facts(messages: DataFrame, dimension: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The per-order fact table: one row per accepted distinct record (``FACT_COLUMNS`` plus ``keep``)."""
-    rows = classified_records(messages, keep=keep).filter(F.col("outcome") == ACCEPTED)
+    rows = classified_records(messages, keep=keep, outcomes=(ACCEPTED,))
     return enrich_province(rows, dimension).select(*FACT_COLUMNS, *keep)
 
 
 def recharge_rejects(messages: DataFrame) -> DataFrame:
     """Distinct records that cannot become orders, with the raw value and the first failing reason."""
-    rows = classified_records(messages, keep=("value",)).filter(F.col("outcome") == REJECTED)
+    rows = classified_records(messages, keep=("value",), outcomes=(REJECTED,))
     return rows.select(*RECORD_KEY, "value", "reason")
 
 

@@ -145,7 +145,7 @@ def orders_per_minute_dense(spark, folder):
 
 
 def unknown_province_codes(spark, folder):
-    rows = rc.classified_records(messages(spark, folder), keep=()).filter(F.col("outcome") == rc.ACCEPTED)
+    rows = rc.classified_records(messages(spark, folder), keep=(), outcomes=(rc.ACCEPTED,))
     return rr.unknown_province_codes(rows.select("province_code"), region_lookup(spark, folder))
 
 

@@ -51,12 +51,18 @@ class StreamSettings:
 
 
 def stream_records(messages: DataFrame, settings: StreamSettings, keep: tuple[str, ...] = ("kafka_ts",),
-                   with_reject_value: bool = False) -> DataFrame:
-    """Classified distinct records of a message stream (see ``recharge.classify``)."""
+                   with_reject_value: bool = False, outcomes: tuple[str, ...] | None = None) -> DataFrame:
+    """Classified distinct records of a message stream (see ``recharge.classify``).
+
+    Records are narrowed to ``outcomes`` before the de-duplication, so its state holds only the
+    keys of records this query uses.
+    """
     extra = tuple(keep) + (("value",) if with_reject_value and "value" not in keep else ())
     rows = rc.classify(rc.decode_events(messages, keep=tuple(dict.fromkeys(extra + ("kafka_ts",)))))
     if with_reject_value:
         rows = rows.withColumn("value", F.when(F.col("outcome") == rc.REJECTED, F.col("value")))
+    if outcomes is not None:
+        rows = rows.filter(F.col("outcome").isin(list(outcomes)))
     if settings.dedupe_delay:
         return rows.withWatermark("kafka_ts", settings.dedupe_delay).dropDuplicatesWithinWatermark(rc.RECORD_KEY)
     return rows.dropDuplicates(rc.RECORD_KEY)
@@ -64,7 +70,7 @@ def stream_records(messages: DataFrame, settings: StreamSettings, keep: tuple[st
 
 def stream_facts(messages: DataFrame, dimension: DataFrame, settings: StreamSettings,
                  keep: tuple[str, ...] = ()) -> DataFrame:
-    rows = stream_records(messages, settings, keep=keep).filter(F.col("outcome") == rc.ACCEPTED)
+    rows = stream_records(messages, settings, keep=keep, outcomes=(rc.ACCEPTED,))
     return rc.enrich_province(rows, dimension).select(*rc.FACT_COLUMNS, *keep)
 
 
@@ -118,8 +124,7 @@ def start_batch_reports(facts: DataFrame, paths: MonitorPaths, settings: StreamS
 
 
 def start_rejects(messages: DataFrame, paths: MonitorPaths, settings: StreamSettings) -> StreamingQuery:
-    rows = (stream_records(messages, settings, keep=("kafka_ts",), with_reject_value=True)
-            .filter(F.col("outcome") == rc.REJECTED)
+    rows = (stream_records(messages, settings, keep=("kafka_ts",), with_reject_value=True, outcomes=(rc.REJECTED,))
             .select(*rc.RECORD_KEY, "value", "reason"))
     return (rows.writeStream.outputMode("append").trigger(**settings.trigger).format("parquet")
             .option("checkpointLocation", paths.checkpoint("rejects"))
