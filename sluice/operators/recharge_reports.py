@@ -64,7 +64,7 @@ def top_provinces(success: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_provinces_as_coded(success: DataFrame, n: int = 10) -> DataFrame:
-    """The original ranking: fewest orders first, and an all-or-nothing integer success rate."""
+    """The ascending variant: fewest orders first, with an all-or-nothing rate from integer division."""
     ranked = _ranked(success, [F.asc("orders"), F.asc("province")], n)
     return ranked.select("rank", "province", "orders",
                          integer_percent("successes", "orders").alias("success_rate"))
@@ -147,7 +147,7 @@ def orders_per_minute_dense(facts: DataFrame) -> DataFrame:
     """A row for every minute between the first and last valid bucket, with 0 for empty minutes.
 
     The minute grid comes from ``spark.range`` so it is generated in parallel; only the two span
-    ends pass through the driver.
+    ends pass through the Spark driver.
     """
     spark = facts.sparkSession
     counts = (facts.select(parse_compact_minute("minute").alias("minute_start"))
