@@ -1,7 +1,11 @@
 """The streaming top-up monitor: running totals, minute trend, per-batch rankings and rejects.
 
-Every output is its own checkpointed query reading the source independently, so each one
-resumes from its own saved position and a restart never double counts:
+The monitor runs in two hops. A staging query parses each message once, classifies it, drops
+copies of landed records and attaches the region, and appends the narrow order and reject rows to
+a Parquet file sink; the sink's commit log makes the staged table exactly once, and downstream
+file streams only ever see committed files. Every output is then its own checkpointed query over
+the staged table, so each one resumes from its own saved position and a restart never double
+counts:
 
 * totals and region counters live in Spark's aggregation state and are published as absolute
   values (versions keyed by batch id), so a replayed batch rewrites the same values;
@@ -21,6 +25,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.timefmt import parse_compact_millis
@@ -30,6 +35,29 @@ from sluice.sinks import reports as sinks
 from sluice.sinks.tables import read_keyed_current, write_keyed_versions
 
 DEFAULT_INTERVAL = "5 seconds"
+STAGE = "records"
+
+# Rows of the staged table: accepted orders and rejected records, one per distinct landed record.
+STAGED_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("kafka_ts", T.TimestampType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 3)),
+    T.StructField("success", T.IntegerType()),
+    T.StructField("latency_ms", T.LongType()),
+    T.StructField("day", T.StringType()),
+    T.StructField("hour", T.StringType()),
+    T.StructField("minute", T.StringType()),
+    T.StructField("province_code", T.StringType()),
+    T.StructField("province", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+FACT_OUTPUTS = ("totals", "minute_trend", "batch_reports", "hourly_failures", "province_success",
+                "dedup_requests", "windowed_orders", "rejects")
 
 
 @dataclass
@@ -74,6 +102,28 @@ def stream_facts(messages: DataFrame, dimension: DataFrame, settings: StreamSett
     return rc.enrich_province(rows, dimension).select(*rc.FACT_COLUMNS, *keep)
 
 
+def start_stage(messages: DataFrame, dimension: DataFrame, paths: MonitorPaths,
+                settings: StreamSettings) -> StreamingQuery:
+    """Parse, classify, de-duplicate and enrich once; append orders and rejects to the staged table."""
+    rows = stream_records(messages, settings, keep=("kafka_ts",), with_reject_value=True,
+                          outcomes=(rc.ACCEPTED, rc.REJECTED))
+    staged = rc.enrich_province(rows, dimension).select(*[f.name for f in STAGED_SCHEMA.fields])
+    return (staged.writeStream.outputMode("append").trigger(**settings.trigger).format("parquet")
+            .option("checkpointLocation", paths.checkpoint(STAGE)).option("path", paths.out(STAGE)).start())
+
+
+def staged_rows(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
+    """The staged table as a stream; only files committed by the staging query are read."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(paths.out(STAGE))
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.readStream.schema(STAGED_SCHEMA).parquet(paths.out(STAGE))
+
+
+def staged_facts(staged: DataFrame) -> DataFrame:
+    return staged.filter(F.col("outcome") == rc.ACCEPTED).select(*rc.FACT_COLUMNS, "kafka_ts")
+
+
 def _start(df: DataFrame, name: str, paths: MonitorPaths, settings: StreamSettings, mode: str,
            batch_fn) -> StreamingQuery:
     return (df.writeStream.outputMode(mode).trigger(**settings.trigger)
@@ -123,9 +173,9 @@ def start_batch_reports(facts: DataFrame, paths: MonitorPaths, settings: StreamS
     return _start(facts, "batch_reports", paths, settings, "append", per_batch)
 
 
-def start_rejects(messages: DataFrame, paths: MonitorPaths, settings: StreamSettings) -> StreamingQuery:
-    rows = (stream_records(messages, settings, keep=("kafka_ts",), with_reject_value=True, outcomes=(rc.REJECTED,))
-            .select(*rc.RECORD_KEY, "value", "reason"))
+def start_rejects(staged: DataFrame, paths: MonitorPaths, settings: StreamSettings) -> StreamingQuery:
+    """Quarantine: rejected records with their raw value and reason."""
+    rows = staged.filter(F.col("outcome") == rc.REJECTED).select(*rc.RECORD_KEY, "value", "reason")
     return (rows.writeStream.outputMode("append").trigger(**settings.trigger).format("parquet")
             .option("checkpointLocation", paths.checkpoint("rejects"))
             .option("path", paths.out("rejects")).start())
@@ -168,19 +218,31 @@ def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: st
                 settings: StreamSettings | None = None, outputs: tuple[str, ...] = (
                     "totals", "minute_trend", "batch_reports", "rejects", "read_positions"),
                 wait: bool = True) -> list[StreamingQuery]:
-    """Start the monitor's queries; ``messages_fn()`` builds a fresh source stream for each one."""
+    """Start the monitor; ``messages_fn()`` builds a fresh source stream for each query that reads it.
+
+    With a finite trigger (availableNow) the staging query runs to completion before the outputs
+    start; with a processing-time trigger all queries run side by side and the outputs follow the
+    staged table one trigger behind.
+    """
     settings = settings or StreamSettings()
     paths = MonitorPaths(root)
+    finite = "availableNow" in settings.trigger or "once" in settings.trigger
     started: list[StreamingQuery] = []
+    if any(name in FACT_OUTPUTS for name in outputs):
+        stage = start_stage(messages_fn(), dimension, paths, settings)
+        if finite:
+            await_all([stage])
+        else:
+            started.append(stage)
     for name in outputs:
-        if name == "rejects":
-            started.append(start_rejects(messages_fn(), paths, settings))
-            continue
         if name == "read_positions":
             started.append(start_read_positions(messages_fn(), paths, settings))
             continue
-        facts = stream_facts(messages_fn(), dimension, settings, keep=("kafka_ts",) if name == "dedup_requests" else ())
-        if name == "totals":
+        staged = staged_rows(spark, paths)
+        facts = staged_facts(staged)
+        if name == "rejects":
+            started.append(start_rejects(staged, paths, settings))
+        elif name == "totals":
             started.append(start_totals(facts, paths, settings))
         elif name == "minute_trend":
             started.append(start_minute_trend(facts, paths, settings))

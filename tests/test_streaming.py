@@ -96,3 +96,22 @@ def test_keyed_streams_equal_batch(spark, scratch):
         sorted(map(tuple, kv.counter_balances(full).collect()))
 
 
+
+
+def test_live_monitor_follows_the_stage(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/monitor"
+    dimension = dim.load_dimension(lines_df(spark, DIMENSION_LINES))
+    _land(messages_df(spark), landing)
+    settings = StreamSettings(trigger={"processingTime": "1 second"})
+    queries = run_monitor(spark, lambda: read_event_stream(spark, landing, glob="*.parquet"), dimension, root,
+                          settings, outputs=("totals", "rejects"), wait=False)
+    try:
+        for q in queries:  # the staging query comes first
+            q.processAllAvailable()
+        for q in queries[1:]:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    totals = sinks.totals_row(sinks.read_totals(spark, MonitorPaths(root).out("totals"))).first()
+    assert (totals.orders, totals.success_count) == (5, 3)
