@@ -102,12 +102,17 @@ def stream_facts(messages: DataFrame, dimension: DataFrame, settings: StreamSett
     return rc.enrich_province(rows, dimension).select(*rc.FACT_COLUMNS, *keep)
 
 
+def record_rows(messages: DataFrame, dimension: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Accepted orders and rejected records of a message stream, with the staged table's columns."""
+    rows = stream_records(messages, settings, keep=("kafka_ts",), with_reject_value=True,
+                          outcomes=(rc.ACCEPTED, rc.REJECTED))
+    return rc.enrich_province(rows, dimension).select(*[f.name for f in STAGED_SCHEMA.fields])
+
+
 def start_stage(messages: DataFrame, dimension: DataFrame, paths: MonitorPaths,
                 settings: StreamSettings) -> StreamingQuery:
     """Parse, classify, de-duplicate and enrich once; append orders and rejects to the staged table."""
-    rows = stream_records(messages, settings, keep=("kafka_ts",), with_reject_value=True,
-                          outcomes=(rc.ACCEPTED, rc.REJECTED))
-    staged = rc.enrich_province(rows, dimension).select(*[f.name for f in STAGED_SCHEMA.fields])
+    staged = record_rows(messages, dimension, settings)
     return (staged.writeStream.outputMode("append").trigger(**settings.trigger).format("parquet")
             .option("checkpointLocation", paths.checkpoint(STAGE)).option("path", paths.out(STAGE)).start())
 
@@ -220,15 +225,17 @@ def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: st
                 wait: bool = True) -> list[StreamingQuery]:
     """Start the monitor; ``messages_fn()`` builds a fresh source stream for each query that reads it.
 
-    With a finite trigger (availableNow) the staging query runs to completion before the outputs
-    start; with a processing-time trigger all queries run side by side and the outputs follow the
-    staged table one trigger behind.
+    When two or more outputs need the parsed records they share a staging query. With a finite
+    trigger (availableNow) it runs to completion before the outputs start; with a processing-time
+    trigger all queries run side by side and the outputs follow the staged table one trigger
+    behind. A single output reads the source directly.
     """
     settings = settings or StreamSettings()
     paths = MonitorPaths(root)
     finite = "availableNow" in settings.trigger or "once" in settings.trigger
+    use_stage = sum(1 for name in outputs if name in FACT_OUTPUTS) > 1
     started: list[StreamingQuery] = []
-    if any(name in FACT_OUTPUTS for name in outputs):
+    if use_stage:
         stage = start_stage(messages_fn(), dimension, paths, settings)
         if finite:
             await_all([stage])
@@ -238,7 +245,7 @@ def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: st
         if name == "read_positions":
             started.append(start_read_positions(messages_fn(), paths, settings))
             continue
-        staged = staged_rows(spark, paths)
+        staged = staged_rows(spark, paths) if use_stage else record_rows(messages_fn(), dimension, settings)
         facts = staged_facts(staged)
         if name == "rejects":
             started.append(start_rejects(staged, paths, settings))
