@@ -57,7 +57,8 @@ def lookup_attributes(requests: DataFrame, latest: DataFrame) -> DataFrame:
                 .select("request_id", "key", "field", "value",
                         F.lit(None).cast("map<string,string>").alias("attributes"),
                         F.coalesce("_hit", F.lit(False)).alias("found")))
-    profiles = entity_profiles(latest).select("key", "attributes")
+    asked = key_req.select("key").distinct()
+    profiles = entity_profiles(latest.join(asked, "key", "left_semi")).select("key", "attributes")
     by_key = (key_req.join(profiles, "key", "left")
               .select("request_id", "key", "field", F.lit(None).cast("string").alias("value"), "attributes",
                       F.col("attributes").isNotNull().alias("found")))
@@ -67,35 +68,37 @@ def lookup_attributes(requests: DataFrame, latest: DataFrame) -> DataFrame:
 def _balances(changes: DataFrame, include_put_only: bool) -> DataFrame:
     """Per (key, field): base (last put/delete), the exact sum of numeric adds after it, and counts.
 
-    The base is found by an aggregation, then joined back to the adds; the join is size-checked
-    and salted (see ``lookup_join``), so a hot counter is split over many tasks.
+    One aggregation per pair finds the base and whether the pair has adds; the adds (copies
+    removed by seq) are then joined to their pair's base seq through a size-checked, salted lookup
+    join, so a hot counter is split over many tasks, and summed with partial aggregation.
     """
     c = changes.select("seq", *PAIR, _op().alias("op"), "value")
-    base = (c.filter(F.col("op").isin(PUT, DELETE))
-            .groupBy(*PAIR).agg(F.max_by(F.struct("op", "value", "seq"), "seq").alias("b"))
-            .select(*PAIR, F.col("b.seq").alias("base_seq"),
-                    F.when(F.col("b.op") == DELETE, F.lit(0).cast(BALANCE_TYPE))
-                    .otherwise(F.when(is_decimal_text("b.value"), F.col("b.value").try_cast(BALANCE_TYPE)))
-                    .alias("base"),
-                    (F.col("b.op") == PUT).alias("_is_put")))
+    is_base = F.col("op").isin(PUT, DELETE)
+    pairs = (c.groupBy(*PAIR)
+             .agg(F.max_by(F.when(is_base, F.struct("op", "value", "seq")), F.when(is_base, F.col("seq"))).alias("b"),
+                  F.max((F.col("op") == ADD).cast("int")).alias("_has_add"))
+             .select(*PAIR, F.col("b.seq").alias("base_seq"),
+                     F.when(F.col("b.op") == DELETE, F.lit(0).cast(BALANCE_TYPE))
+                     .when(F.col("b.op") == PUT,
+                           F.when(is_decimal_text("b.value"), F.col("b.value").try_cast(BALANCE_TYPE)))
+                     .alias("base"),
+                     (F.col("_has_add") == 1).alias("has_add"), (F.col("b.op") == PUT).alias("is_put")))
+    scope = F.col("has_add") | (F.col("is_put") if include_put_only else F.lit(False))
+    pairs = pairs.filter(scope)
     adds = c.filter(F.col("op") == ADD).select(*PAIR, "seq", "value").dropDuplicates(["seq"])
-    after = (lookup_join(adds, base.select(*PAIR, "base_seq"), PAIR, "left")
+    after = (lookup_join(adds, pairs.filter("has_add").select(*PAIR, "base_seq"), PAIR, "inner")
              .filter(F.col("base_seq").isNull() | (F.col("seq") > F.col("base_seq"))))
     numeric = is_decimal_text("value")
     summed = after.groupBy(*PAIR).agg(
         F.sum(F.when(numeric, F.col("value").try_cast(BALANCE_TYPE))).alias("add_sum"),
         F.count_if(numeric).alias("adds"),
         F.count_if(~numeric).alias("bad_adds"))
-    scope = c.filter(F.col("op") == ADD).select(*PAIR).distinct()
-    if include_put_only:
-        scope = scope.unionByName(base.filter("_is_put").select(*PAIR)).distinct()
-    out = (scope.join(base, PAIR, "left").join(summed, PAIR, "left")
-           .select(*PAIR,
-                   (F.coalesce(F.col("base"), F.when(F.col("base_seq").isNull(), F.lit(0).cast(BALANCE_TYPE)))
-                    + F.coalesce(F.col("add_sum"), F.lit(0).cast(BALANCE_TYPE))).cast(BALANCE_TYPE).alias("balance"),
-                   F.coalesce("adds", F.lit(0)).cast("long").alias("adds"),
-                   F.coalesce("bad_adds", F.lit(0)).cast("long").alias("bad_adds")))
-    return out
+    base_value = F.when(F.col("base_seq").isNull(), F.lit(0).cast(BALANCE_TYPE)).otherwise(F.col("base"))
+    return (pairs.join(summed, PAIR, "left")
+            .select(*PAIR,
+                    (base_value + F.coalesce(F.col("add_sum"), F.lit(0).cast(BALANCE_TYPE))).cast(BALANCE_TYPE).alias("balance"),
+                    F.coalesce("adds", F.lit(0)).cast("long").alias("adds"),
+                    F.coalesce("bad_adds", F.lit(0)).cast("long").alias("bad_adds")))
 
 
 def counter_balances(changes: DataFrame) -> DataFrame:
