@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import integer_percent, percent_half_up
 from sluice.functions.timefmt import parse_compact_millis, parse_compact_minute
+from sluice.operators.joins import lookup_join
 from sluice.operators.ranking import top_k_per_group
 
 TOTAL_AMOUNT = "decimal(38,3)"
@@ -172,7 +173,7 @@ def orders_per_minute_dense(facts: DataFrame) -> DataFrame:
 def unknown_province_codes(accepted_codes: DataFrame, dimension: DataFrame) -> DataFrame:
     """Province codes of accepted orders that match no dimension code, with order counts (NULL included)."""
     known = dimension.select(F.col("code").alias("province_code"))
-    unmatched = accepted_codes.join(F.broadcast(known), "province_code", "left_anti")
+    unmatched = lookup_join(accepted_codes, known, ["province_code"], "left_anti")
     return unmatched.groupBy("province_code").agg(_orders())
 
 
