@@ -11,7 +11,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app_name: str = "sluice", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Return a session configured for these jobs: UTC clock, AQE with skew handling, no web UI."""
+    """Return a session configured for these jobs.
+
+    UTC clock, AQE with partition coalescing and skew-join splitting, dynamic partition overwrite
+    (so rewriting a batch or a day replaces only that partition), no web UI, and the RocksDB state
+    store, which keeps large streaming state (one key per record for exact de-duplication) on local
+    disk with changelog checkpoints instead of in executor memory. ``shuffle_partitions`` should be
+    sized so one partition holds roughly 100-200 MB of shuffled data; AQE merges small ones.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -23,6 +30,9 @@ def build_session(master: str = "local[*]", app_name: str = "sluice", shuffle_pa
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
