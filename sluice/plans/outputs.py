@@ -22,6 +22,7 @@ from sluice.plans import postings as posting_plans
 from sluice.plans import recharge as recharge_plans
 from sluice.session import run_folder
 from sluice.sinks import reports as sinks
+from sluice.sinks.facts import read_fact_table, store_fact_table
 from sluice.sinks.tables import write_text_lines
 
 DEFAULT_CUTOFF = datetime(2026, 3, 5, tzinfo=timezone.utc)
@@ -118,23 +119,8 @@ def publish_lines(spark, folder, topic: str = "job_postings", out: str | None =
 def recharge_fact_table(spark, folder, out: str | None = None):
     """Store the fact table partitioned by request day (only the written days are replaced) and its rejects."""
     root = _target(spark, "recharge_fact_table", out)
-    messages = recharge_plans.messages(spark, folder)
-    records = rc.classified_records(messages, keep=(), with_reject_value=True,
-                                    outcomes=(rc.ACCEPTED, rc.REJECTED)).persist()
-    try:
-        dimension = recharge_plans.region_lookup(spark, folder)
-        facts = rc.enrich_province(records.filter(F.col("outcome") == rc.ACCEPTED), dimension).select(*rc.FACT_COLUMNS)
-        schema = facts.schema
-        # Range partitioning on (day, request_id) keeps each task's rows within one or two days and
-        # splits a busy day over many tasks, so files stay few per day and no task writes a whole day.
-        (facts.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "day", "request_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{root}/facts"))
-        (records.filter(F.col("outcome") == rc.REJECTED).select(*rc.RECORD_KEY, "value", "reason")
-         .write.mode("overwrite").parquet(f"{root}/rejects"))
-    finally:
-        records.unpersist()
-    return spark.read.schema(schema).parquet(f"{root}/facts").select(*rc.FACT_COLUMNS)
+    store_fact_table(recharge_plans.messages(spark, folder), recharge_plans.region_lookup(spark, folder), root)
+    return read_fact_table(spark, root)
 
 
 def merge_attribute_changes(spark, folder, cutoff: datetime = DEFAULT_CUTOFF, out: str | None = None):

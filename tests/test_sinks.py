@@ -74,3 +74,32 @@ def test_published_lines_read_back_with_numbers(spark, scratch):
     got = sorted((r.line_no, r.line) for r in read_text_lines(spark, f"{scratch}/text").collect())
     assert got == [(1, "a b"), (2, ""), (3, "  "), (4, "第三行")]
     assert os.path.basename(scratch)
+
+
+def test_fact_table_rerun_replaces_only_its_days(spark, scratch):
+    from samples import EVENT_LINES
+    from sluice.sinks.facts import read_fact_table, store_fact_table
+
+    dimension = dim.load_dimension(lines_df(spark, DIMENSION_LINES))
+    msgs = messages_df(spark)
+    store_fact_table(msgs, dimension, scratch)
+    store_fact_table(msgs, dimension, scratch)
+    first = sorted(read_fact_table(spark, scratch).collect())
+    assert len(first) == 5
+    # A corrected message for day 20240102 arrives under a new offset; only that day is rewritten.
+    fixed = EVENT_LINES[4].replace('"chargefee":10.5', '"chargefee":"11"')
+    store_fact_table(messages_df(spark, lines=[fixed], first_offset=100), dimension, scratch)
+    after = sorted(read_fact_table(spark, scratch).collect())
+    assert [r for r in after if r.day != "20240102"] == [r for r in first if r.day != "20240102"]
+    day2 = [r for r in after if r.day == "20240102"]
+    assert len(day2) == 1 and day2[0].kafka_offset == 100 and str(day2[0].amount) == "11.000"
+
+
+def test_fact_table_rejects_are_not_duplicated(spark, scratch):
+    from sluice.sinks.facts import store_fact_table
+
+    dimension = dim.load_dimension(lines_df(spark, DIMENSION_LINES))
+    for _ in range(2):
+        store_fact_table(messages_df(spark), dimension, scratch)
+    rejects = spark.read.parquet(f"{scratch}/rejects").collect()
+    assert [(r.kafka_offset, r.reason) for r in rejects] == [(7, "not_json")]
