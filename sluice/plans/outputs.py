@@ -33,18 +33,21 @@ def _target(spark: SparkSession, job: str, out: str | None) -> str:
 
 
 def write_totals(spark, folder, out: str | None = None, batch_id: int = 0):
+    """Publish the totals under orders, reChargeAmount and reChargeSuccessCounts; returns the stored keys."""
     path = _target(spark, "write_totals", out)
     sinks.write_totals(recharge_plans.recharge_totals(spark, folder), path, batch_id)
     return sinks.read_totals(spark, path)
 
 
 def write_minute_trend(spark, folder, out: str | None = None, batch_id: int = 0):
+    """Publish the minute trend as (day, minute, orders) keyed entries; returns the stored entries."""
     path = _target(spark, "write_minute_trend", out)
     sinks.write_minute_trend(recharge_plans.orders_per_minute(spark, folder), path, batch_id)
     return sinks.read_minute_trend(spark, path)
 
 
 def write_top_provinces(spark, folder, out: str | None = None, batch_id: int = 0, as_coded: bool = False):
+    """Write the region ranking to top10 as one batch; returns the stored table."""
     path = _target(spark, "top10", out)
     success = rr.province_success(recharge_plans.facts(spark, folder))
     ranking = rr.top_provinces_as_coded(success) if as_coded else rr.top_provinces(success)
@@ -53,6 +56,7 @@ def write_top_provinces(spark, folder, out: str | None = None, batch_id: int = 0
 
 
 def write_hourly_failures(spark, folder, out: str | None = None, batch_id: int = 0):
+    """Write failures per region and hour to provinceHours as one batch; returns the stored table."""
     path = _target(spark, "provinceHours", out)
     sinks.write_hourly_failures(recharge_plans.hourly_failures(spark, folder), path, batch_id)
     return sinks.read_batches(spark, path).select("province", "times", "counts", "batch_id")
@@ -100,6 +104,7 @@ def salary_report_job(spark, folder, out: str | None = None, threshold=po.DEFAUL
 
 
 def write_salary_report(spark, folder, out: str | None = None, threshold=po.DEFAULT_THRESHOLD):
+    """Render the salary statistics as text lines and write them; returns the written lines."""
     root = _target(spark, "salary_report_text", out)
     metrics = salary_metrics(po.flag_annual(posting_plans.normalized(spark, folder)), threshold)
     write_text_lines(sinks.salary_report_lines(metrics, threshold), f"{root}/report")
@@ -108,6 +113,7 @@ def write_salary_report(spark, folder, out: str | None = None, threshold=po.DEFA
 
 def publish_lines(spark, folder, topic: str = "job_postings", out: str | None = None,
                   kafka_options: dict[str, str] | None = None):
+    """Publish every posting line as one message of ``topic``; returns the published messages."""
     path = None if kafka_options else f"{_target(spark, 'publish_lines', out)}/{topic}"
     sinks.publish_lines(posting_plans.lines(spark, folder), topic, path, kafka_options)
     if path is None:

@@ -42,38 +42,45 @@ def read_event_stream_job(spark, folder):
 
 
 def stream_totals(spark, folder):
+    """Running totals kept in streaming state; returns the final published totals."""
     root = _monitor(spark, folder, ("totals",), "stream_totals")
     return sinks.totals_row(sinks.read_totals(spark, MonitorPaths(root).out("totals")))
 
 
 def stream_minute_trend(spark, folder):
+    """Per-minute orders accumulated on the stream, late records included."""
     root = _monitor(spark, folder, ("minute_trend",), "stream_minute_trend")
     trend = sinks.read_minute_trend(spark, MonitorPaths(root).out("minute_trend"))
     return trend.select(F.col("key").alias("day"), F.col("field").alias("minute"), F.col("value").alias("orders"))
 
 
 def stream_hourly_failures(spark, folder):
+    """Failures per region and hour accumulated on the stream."""
     root = _monitor(spark, folder, ("hourly_failures",), "stream_hourly_failures")
     return read_output(spark, root, "hourly_failures", ["province", "hour"]).select("province", "hour", "failures")
 
 
 def stream_province_success(spark, folder):
+    """Running orders, successes and success percentage per region on the stream."""
     root = _monitor(spark, folder, ("province_success",), "stream_province_success")
     counts = read_output(spark, root, "province_success", ["province"])
     return counts.select("province", "orders", "successes", percent_half_up("successes", "orders").alias("success_rate"))
 
 
 def stream_batch_reports(spark, folder):
+    """Region rankings of each micro-batch alone, tagged with the batch id."""
     root = _monitor(spark, folder, ("batch_reports",), "stream_batch_reports")
     return spark.read.parquet(MonitorPaths(root).out("top10"))
 
 
 def stream_windowed_orders(spark, folder):
+    """One-minute request-time windows closed by a watermark."""
     root = _monitor(spark, folder, ("windowed_orders",), "stream_windowed_orders")
     return spark.read.parquet(MonitorPaths(root).out("windowed_orders"))
 
 
 def stream_dedup_requests(spark, folder):
+    """Accepted records per request id on the stream, with the first arrival time."""
     root = _monitor(spark, folder, ("dedup_requests",), "stream_dedup_requests")
     return read_output(spark, root, "dedup_requests", ["request_id"]).select("request_id", "copies", "first_ts")
 
@@ -86,6 +93,7 @@ def recharge_monitor_stream(spark, folder):
 
 
 def stream_latest_attributes(spark, folder):
+    """Current attributes maintained from the change-log stream."""
     root = run_folder(spark, "stream_latest_attributes")
     q = ks.start_latest_attributes(read_change_stream(spark, folder), f"{root}/out", f"{root}/checkpoint", FINITE)
     await_all([q])
@@ -93,6 +101,7 @@ def stream_latest_attributes(spark, folder):
 
 
 def stream_set_members(spark, folder, key_prefix: str = "set:"):
+    """Set memberships maintained from the change-log stream."""
     root = run_folder(spark, "stream_set_members")
     q = ks.start_set_members(read_change_stream(spark, folder), f"{root}/out", f"{root}/checkpoint", FINITE, key_prefix)
     await_all([q])
@@ -100,6 +109,7 @@ def stream_set_members(spark, folder, key_prefix: str = "set:"):
 
 
 def stream_counter_balances(spark, folder):
+    """Counter balances from the change-log stream, resets honoured by seq."""
     root = run_folder(spark, "stream_counter_balances")
     q = ks.start_change_store(read_change_stream(spark, folder), f"{root}/store", f"{root}/checkpoint", FINITE)
     await_all([q])
