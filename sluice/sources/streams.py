@@ -30,7 +30,7 @@ def read_file_stream(spark: SparkSession, folder: str, schema, glob: str | None
 
 def read_event_stream(spark: SparkSession, folder: str, topics: Sequence[str] | None = DEFAULT_TOPICS,
                       glob: str | None = "recharge_messages*.parquet",
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Landed message records as a stream, restricted to ``topics`` (None keeps every topic).
 
     A file stream starts from the earliest file; its read position is kept in the checkpoint of
@@ -61,5 +61,5 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Seque
 
 
 def read_change_stream(spark: SparkSession, folder: str, glob: str | None = "kv_changes*.parquet",
-                       max_files_per_trigger: int | None = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = 1000) -> DataFrame:
     return read_file_stream(spark, folder, CHANGES_SCHEMA, glob, max_files_per_trigger)

@@ -103,3 +103,14 @@ def test_fact_table_rejects_are_not_duplicated(spark, scratch):
         store_fact_table(messages_df(spark), dimension, scratch)
     rejects = spark.read.parquet(f"{scratch}/rejects").collect()
     assert [(r.kafka_offset, r.reason) for r in rejects] == [(7, "not_json")]
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    from sluice.sinks.tables import compact_keyed
+
+    for batch, rows in enumerate([[("a", 1, False), ("b", 2, False)], [("a", 3, False), ("b", None, True)]]):
+        df = spark.createDataFrame(rows, "key string, n int, gone boolean")
+        write_keyed_versions(df, f"{scratch}/log", batch, deleted_col="gone")
+    compact_keyed(spark, f"{scratch}/log", ["key"], f"{scratch}/compact")
+    assert sorted(map(tuple, read_keyed_current(spark, f"{scratch}/compact", ["key"]).collect())) == [("a", 3)]
+    assert spark.read.parquet(f"{scratch}/compact").select("batch_id").distinct().count() == 1
