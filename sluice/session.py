@@ -46,16 +46,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     lost executor or a restarted job finds them again. Raises when no folder is configured,
     because a machine-local temporary folder would not survive on a cluster.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = None
+    try:
+        root = spark.conf.get(CHECKPOINT_CONF, None)
+    except Exception:
+        root = None
     if not root:
         try:
-            root = spark.conf.get(CHECKPOINT_CONF)
+            sc = spark.sparkContext
+            root = sc.getConf().get(CHECKPOINT_CONF, None)
+            if not root:
+                opt = sc._jsc.sc().getCheckpointDir()
+                root = opt.get() if opt.isDefined() else None
         except Exception:
             root = None
-    if not root:
-        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if opt.isDefined():
-            root = opt.get()
     if not root:
         raise RuntimeError(
             f"no shared checkpoint folder: set {CHECKPOINT_CONF} or call sparkContext.setCheckpointDir()")

@@ -78,8 +78,14 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(table_path(folder, name))
     keys = SPREAD_KEYS.get(name)
-    if spread and keys:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    if spread and keys and _fewer_splits_than_cores(spark, df):
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
     return df
+
+
+def _fewer_splits_than_cores(spark: SparkSession, df: DataFrame) -> bool:
+    """Whether a scan yields fewer splits than the cluster has cores (False when this is unknown)."""
+    try:
+        return df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    except Exception:
+        return False

@@ -118,10 +118,16 @@ def start_stage(messages: DataFrame, dimension: DataFrame, paths: MonitorPaths,
 
 
 def staged_rows(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
-    """The staged table as a stream; only files committed by the staging query are read."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(paths.out(STAGE))
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    """The staged table as a stream; only files committed by the staging query are read.
+
+    The folder is created up front so outputs can start before the first staged batch lands.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(paths.out(STAGE))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    except Exception:
+        pass  # without JVM access the staging query creates the folder on its first batch
     return spark.readStream.schema(STAGED_SCHEMA).parquet(paths.out(STAGE))
 
 
