@@ -1,9 +1,11 @@
 """A stored current-attribute table that accepts batches of changes as upserts.
 
-The store keeps, per (key, field), the deciding change (put or delete) with its seq; deletions are
-kept as tombstones so that a late-arriving older put can never resurrect a deleted field. A merge
-writes only the pairs whose new deciding seq is higher than the stored one, as a new version under
-its batch id, so merging the same batch again rewrites the same version and changes nothing.
+The store is log-structured: a merge appends, under its batch id, the deciding change (put or
+delete, with its seq) of every (key, field) the batch touches, deletions as tombstones. Readers
+take, per pair, the stored change with the highest seq. So a merge costs only the size of its
+batch, an older change merged late never overwrites a newer one, a late-arriving older put cannot
+resurrect a deleted field, and merging the same batch again rewrites the same version and changes
+nothing. ``sinks.tables.compact_keyed`` folds old versions when they pile up.
 """
 
 from __future__ import annotations
@@ -25,27 +27,11 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
             .select(*PAIR, "w.value", "w.seq", (F.col("w.op") == kv.DELETE).alias("deleted")))
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_keyed_current(spark, path, PAIR, include_deleted=True)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
 def merge_attribute_changes(spark: SparkSession, path: str, changes: DataFrame, batch_id: int) -> None:
-    """Upsert a batch of changes into the store at ``path``; older changes never overwrite newer ones."""
-    incoming = deciding_changes(changes)
-    stored = _stored(spark, path)
-    if stored is not None:
-        touched = stored.select(*PAIR, F.col("seq").alias("_stored_seq"))
-        incoming = (incoming.join(touched, PAIR, "left")
-                    .filter(F.col("_stored_seq").isNull() | (F.col("seq") > F.col("_stored_seq")))
-                    .drop("_stored_seq"))
-    write_keyed_versions(incoming, path, batch_id, deleted_col="deleted")
+    """Upsert a batch of changes into the store at ``path`` (see the module notes)."""
+    write_keyed_versions(deciding_changes(changes), path, batch_id, deleted_col="deleted")
 
 
 def current_attributes(spark: SparkSession, path: str) -> DataFrame:
     """The stored table as latest_attributes: (key, field, value, seq) without deleted fields."""
-    return read_keyed_current(spark, path, PAIR).select(*PAIR, "value", "seq")
+    return read_keyed_current(spark, path, PAIR, newest_by="seq").select(*PAIR, "value", "seq")

@@ -35,11 +35,16 @@ def write_keyed_versions(df: DataFrame, path: str, batch_id: int, deleted_col: s
 
 
 def read_keyed_current(spark: SparkSession, path: str, key_cols: Sequence[str],
-                       include_deleted: bool = False) -> DataFrame:
-    """The newest version of each key across all batches; deleted keys are left out unless asked for."""
+                       include_deleted: bool = False, newest_by: str = BATCH) -> DataFrame:
+    """The newest version of each key; deleted keys are left out unless asked for.
+
+    Versions are ordered by ``newest_by``: the batch id by default, or a column of the rows such
+    as a change sequence number, in which case an older change written later never wins.
+    """
     versions = spark.read.parquet(path)
     values = [c for c in versions.columns if c not in set(key_cols) | {BATCH}]
-    latest = versions.groupBy(*key_cols).agg(F.max_by(F.struct(*values), BATCH).alias("v"))
+    order = F.col(BATCH) if newest_by == BATCH else F.struct(newest_by, BATCH)
+    latest = versions.groupBy(*key_cols).agg(F.max_by(F.struct(*values), order).alias("v"))
     if include_deleted:
         return latest.select(*key_cols, *[F.col(f"v.{c}").alias(c) for c in values])
     return (latest.filter(~F.col(f"v.{TOMBSTONE}"))

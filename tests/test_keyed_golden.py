@@ -63,3 +63,18 @@ def test_sets_union_and_sample(spark):
     s1 = sorted(tuple(r) for r in kv.sample_members(members, 2, seed=3).collect())
     s2 = sorted(tuple(r) for r in kv.sample_members(members, 2, seed=3).collect())
     assert s1 == s2 and len([x for x in s1 if x[0] == "set:cities"]) == 2 and len(s1) == 3
+
+
+def test_attribute_store_merges_are_order_safe_and_repeatable(spark, scratch):
+    from sluice.operators import attribute_store as store
+
+    old = changes_df(spark, [(1, "u", "a", "put", "x"), (5, "u", "b", "delete", None), (6, "u", "c", "put", "c6")])
+    late = changes_df(spark, [(3, "u", "b", "put", "resurrect?"), (2, "u", "a", "put", "older"),
+                              (9, "u", "c", "DELETE", None), (8, "v", "a", "put", "new")])
+    store.merge_attribute_changes(spark, scratch, old, 0)
+    store.merge_attribute_changes(spark, scratch, late, 1)
+    store.merge_attribute_changes(spark, scratch, late, 1)
+    got = sorted(tuple(r) for r in store.current_attributes(spark, scratch).collect())
+    both = old.unionByName(late)
+    assert got == sorted(tuple(r) for r in kv.latest_attributes(both).collect())
+    assert got == [("u", "a", "older", 2), ("v", "a", "new", 8)]
