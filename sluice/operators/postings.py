@@ -185,3 +185,15 @@ def title_salary_stats(normalized: DataFrame) -> DataFrame:
 def distinct_companies_per_city(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (postings.groupBy("city")
             .agg(F.count(F.lit(1)).alias("postings"), F.approx_count_distinct("company", rsd).alias("companies")))
+
+
+def city_group_salary_stats(normalized: DataFrame) -> DataFrame:
+    """Parsed postings and mean salary per base city, district suffixes (``东岚-南区``) folded in.
+
+    The base city is the city token up to its first '-'; ``districts`` lists the distinct city
+    tokens folded into it.
+    """
+    base = F.substring_index(F.col("city"), "-", 1)
+    return (parsed(normalized).groupBy(base.alias("city_group"))
+            .agg(F.count(F.lit(1)).alias("postings"), _mean_wan().alias("mean_wan_per_month"),
+                 F.sort_array(F.collect_set("city")).alias("districts")))

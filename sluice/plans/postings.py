@@ -110,3 +110,8 @@ def title_salary_stats(spark, folder):
 def distinct_companies_per_city(spark, folder):
     """Postings and an estimate of distinct companies per city."""
     return po.distinct_companies_per_city(po.parse_postings(lines(spark, folder)))
+
+
+def city_group_salary_stats(spark, folder):
+    """Parsed postings and mean salary per base city, with district-suffixed cities folded in."""
+    return po.city_group_salary_stats(normalized(spark, folder))

@@ -140,3 +140,10 @@ FROM salaries
 PUBLISH_LINES = POSTINGS + """
 SELECT line_no, 'job_postings' AS topic, NULL::VARCHAR AS msg_key, line AS value FROM posting_lines
 """
+
+CITY_GROUP_SALARY_STATS = POSTINGS + """
+SELECT split_part(city, '-', 1) AS city_group, CAST(count(*) AS BIGINT) AS postings,
+       CAST(sum(yuan_per_year) AS DOUBLE) / (count(*) * 120000) AS mean_wan_per_month,
+       list_sort(list_distinct(list(city))) AS districts
+FROM salaries WHERE yuan_per_year IS NOT NULL GROUP BY 1
+"""

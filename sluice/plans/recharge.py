@@ -212,3 +212,10 @@ def recharge_reject_summary(spark, folder):
     """Rejected records per topic, partition and reason, to watch the data quality of each source."""
     return (rc.recharge_rejects(messages(spark, folder))
             .groupBy("topic", "kafka_partition", "reason").agg(F.count(F.lit(1)).alias("records")))
+
+
+def orders_by_topic_daily(spark, folder):
+    """Accepted orders, successes and amount per request day and topic, to watch the share of retries."""
+    return (facts(spark, folder).groupBy("day", "topic")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("success").cast("long").alias("successes"),
+                 F.sum("amount").cast("decimal(38,3)").alias("amount")))

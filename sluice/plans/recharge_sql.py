@@ -324,3 +324,9 @@ RECHARGE_REJECT_SUMMARY = ORDERS + """
 SELECT topic, kafka_partition, reason, CAST(count(*) AS BIGINT) AS records
 FROM outcomes WHERE outcome = 'rejected' GROUP BY ALL
 """
+
+ORDERS_BY_TOPIC_DAILY = ORDERS + """
+SELECT day, topic, CAST(count(*) AS BIGINT) AS orders, CAST(sum(success) AS BIGINT) AS successes,
+       CAST(sum(amount) AS DECIMAL(38,3)) AS amount
+FROM facts GROUP BY day, topic
+"""
