@@ -1,6 +1,7 @@
 """Joins against a lookup side whose size is checked before it is broadcast.
 
-A lookup side is broadcast only after counting it and finding it within ``max_broadcast_rows``.
+A lookup side is broadcast only after counting it (up to one row past the bound) and finding it
+within ``max_broadcast_rows``.
 Beyond that the join shuffles, and the probe side is salted so that one hot key (a third of all
 rows, say) is spread over ``salt_buckets`` tasks instead of landing in one; the lookup side is
 replicated once per salt value, which is cheap because it holds at most one row per key.
@@ -13,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# About 50 MB for the narrow lookups used here (a code and a name, a key and a seq).
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 DEFAULT_SALT_BUCKETS = 16
 _SALT = "_lookup_salt"
 
@@ -27,7 +29,8 @@ def lookup_join(probe: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     probe row, so salting the probe side never changes the result.
     """
     on = list(on)
-    if lookup.count() <= max_broadcast_rows:
+    # Counting at most max + 1 rows proves the bound without scanning all of a large lookup.
+    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return probe.join(F.broadcast(lookup), on, how)
     salted_probe = probe.withColumn(_SALT, F.pmod(F.xxhash64(*[probe[c] for c in probe.columns]), F.lit(salt_buckets)))
     salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
