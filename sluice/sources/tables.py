@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from sluice.session import shuffle_partitions
 
 MESSAGES_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -79,7 +80,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     df = reader.parquet(table_path(folder, name))
     keys = SPREAD_KEYS.get(name)
     if spread and keys and _fewer_splits_than_cores(spark, df):
-        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+        df = df.repartition(shuffle_partitions(spark), *keys)
     return df
 
 
