@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+
 from sluice.session import shuffle_partitions
 
 MESSAGES_SCHEMA = T.StructType([
