@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "sluice", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "sluice", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured for these jobs.
 
@@ -19,8 +19,9 @@ def build_session(master: str = "local[*]", app_name: str = "sluice", shuffle_pa
     disk with changelog checkpoints instead of in executor memory. ``shuffle_partitions`` should be
     sized so one partition holds roughly 100-200 MB of shuffled data; AQE merges small ones.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
