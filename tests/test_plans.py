@@ -28,3 +28,15 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_partial_aggregation_before_shuffle(spark, data_root):
     plan = _plan(postings.city_salary_stats(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_spread_only_for_inputs_with_few_splits(spark, data_root, scratch):
+    from samples import messages_df
+    from sluice.sources.tables import read_table
+
+    small = read_table(spark, os.path.join(data_root, "sf0.001"), "recharge_messages")
+    assert "REPARTITION_BY_NUM" in _plan(small)
+    cores = spark.sparkContext.defaultParallelism
+    messages_df(spark).repartition(cores * 2).write.parquet(f"{scratch}/recharge_messages.parquet")
+    many = read_table(spark, scratch, "recharge_messages")
+    assert "Exchange" not in _plan(many)
