@@ -38,5 +38,12 @@ def test_spread_only_for_inputs_with_few_splits(spark, data_root, scratch):
     assert "REPARTITION_BY_NUM" in _plan(small)
     cores = spark.sparkContext.defaultParallelism
     messages_df(spark).repartition(cores * 2).write.parquet(f"{scratch}/recharge_messages.parquet")
-    many = read_table(spark, scratch, "recharge_messages")
-    assert "Exchange" not in _plan(many)
+    # Tiny files would be packed into one split; small split sizes stand in for a large input here.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        many = read_table(spark, scratch, "recharge_messages")
+        assert "Exchange" not in _plan(many)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
