@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None,
                      help="Spark master, for example local[*]; by default the one spark-submit provides")
     run.add_argument("--checkpoint-dir", default=None, help="shared checkpoint folder if the session has none")
+    run.add_argument("--shuffle-partitions", type=int, default=None,
+                     help="shuffle partition count; by default the session's own setting")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -58,10 +60,14 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see 'python -m sluice list'", file=sys.stderr)
         return 2
 
-    from sluice.session import CHECKPOINT_CONF, build_session
+    from sluice.session import build_session, checkpoint_root
 
-    extra = {CHECKPOINT_CONF: args.checkpoint_dir} if args.checkpoint_dir else None
-    spark = build_session(master=args.master, extra=extra)
+    spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    if args.checkpoint_dir:
+        try:
+            checkpoint_root(spark)
+        except RuntimeError:
+            spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = table[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -9,22 +9,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = "local[*]", app_name: str = "sluice", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "sluice", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured for these jobs.
 
     UTC clock, AQE with partition coalescing and skew-join splitting, dynamic partition overwrite
     (so rewriting a batch or a day replaces only that partition), no web UI, and the RocksDB state
     store, which keeps large streaming state (one key per record for exact de-duplication) on local
-    disk with changelog checkpoints instead of in executor memory. ``shuffle_partitions`` should be
-    sized so one partition holds roughly 100-200 MB of shuffled data; AQE merges small ones.
+    disk with changelog checkpoints instead of in executor memory. ``shuffle_partitions`` is only
+    set when given, so a cluster's own value stands; size it so one partition holds roughly
+    100-200 MB of the largest shuffle, since AQE can merge small partitions but never splits a
+    stage's partitions beyond this count (skewed join partitions excepted).
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
         builder
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -35,6 +36,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "sluice", shu
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
