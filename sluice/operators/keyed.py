@@ -68,25 +68,26 @@ def lookup_attributes(requests: DataFrame, latest: DataFrame) -> DataFrame:
 def _balances(changes: DataFrame, include_put_only: bool) -> DataFrame:
     """Per (key, field): base (last put/delete), the exact sum of numeric adds after it, and counts.
 
-    One aggregation per pair finds the base and whether the pair has adds; the adds (copies
-    removed by seq) are then joined to their pair's base seq through a size-checked, salted lookup
-    join, so a hot counter is split over many tasks, and summed with partial aggregation.
+    One aggregation per pair finds the base and counts the pair's adds; the adds (copies removed
+    by seq) are then joined to their pair's base seq through a size-checked lookup join that splits
+    only counters with many adds over several tasks, and summed with partial aggregation.
     """
     c = changes.select("seq", *PAIR, _op().alias("op"), "value")
     is_base = F.col("op").isin(PUT, DELETE)
     pairs = (c.groupBy(*PAIR)
              .agg(F.max_by(F.when(is_base, F.struct("op", "value", "seq")), F.when(is_base, F.col("seq"))).alias("b"),
-                  F.max((F.col("op") == ADD).cast("int")).alias("_has_add"))
+                  F.count_if(F.col("op") == ADD).alias("_adds"))
              .select(*PAIR, F.col("b.seq").alias("base_seq"),
                      F.when(F.col("b.op") == DELETE, F.lit(0).cast(BALANCE_TYPE))
                      .when(F.col("b.op") == PUT,
                            F.when(is_decimal_text("b.value"), F.col("b.value").try_cast(BALANCE_TYPE)))
                      .alias("base"),
-                     (F.col("_has_add") == 1).alias("has_add"), (F.col("b.op") == PUT).alias("is_put")))
+                     (F.col("_adds") > 0).alias("has_add"), (F.col("b.op") == PUT).alias("is_put"), "_adds"))
     scope = F.col("has_add") | (F.col("is_put") if include_put_only else F.lit(False))
     pairs = pairs.filter(scope)
     adds = c.filter(F.col("op") == ADD).select(*PAIR, "seq", "value").dropDuplicates(["seq"])
-    after = (lookup_join(adds, pairs.filter("has_add").select(*PAIR, "base_seq"), PAIR, "inner")
+    after = (lookup_join(adds, pairs.filter("has_add").select(*PAIR, "base_seq", "_adds"), PAIR, "inner",
+                         weight="_adds")
              .filter(F.col("base_seq").isNull() | (F.col("seq") > F.col("base_seq"))))
     numeric = is_decimal_text("value")
     summed = after.groupBy(*PAIR).agg(
@@ -130,7 +131,7 @@ def set_members(changes: DataFrame, key_prefix: str = "set:") -> DataFrame:
                .agg(F.max_by(_op(), "seq").alias("last_op")))
     members = decided.filter(F.col("last_op") == PUT).select("key", "member")
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("set_size"))
-    return lookup_join(members, sizes, ["key"], "inner").select("key", "member", "set_size")
+    return lookup_join(members, sizes, ["key"], "inner", weight="set_size").select("key", "member", "set_size")
 
 
 def set_union(members: DataFrame, source_keys: Sequence[str], target_key: str) -> DataFrame:

@@ -26,7 +26,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.monotonically_increasing_id().alias("_mid"), F.col("value").alias("line")))
     splits = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file", "_block", "_first",
+    offsets = splits.select("file", "_block", "_first", "_n",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (lookup_join(raw, offsets, ["file", "_block"], "inner")
+    return (lookup_join(raw, offsets, ["file", "_block"], "inner", weight="_n")
             .select("file", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("line_no"), "line"))
