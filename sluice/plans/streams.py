@@ -73,6 +73,17 @@ def stream_batch_reports(spark, folder):
     return spark.read.parquet(MonitorPaths(root).out("top10"))
 
 
+def stream_batch_hourly_failures(spark, folder):
+    """Failures per region and hour of each micro-batch alone, tagged with the batch id.
+
+    These are the ``provinceHours(province, times, counts)`` rows the per-batch report appends
+    next to its rankings; summed over batches they give the failures per region and hour, since
+    every distinct record lands in exactly one batch.
+    """
+    root = _monitor(spark, folder, ("batch_reports",), "stream_batch_hourly_failures")
+    return spark.read.parquet(MonitorPaths(root).out("provinceHours")).select("province", "times", "counts", "batch_id")
+
+
 def stream_windowed_orders(spark, folder):
     """One-minute request-time windows closed by a watermark."""
     root = _monitor(spark, folder, ("windowed_orders",), "stream_windowed_orders")

@@ -49,6 +49,10 @@ def test_monitor_restart_equals_batch(spark, scratch):
     assert [r.reason for r in rejects] == ["not_json"]
     top10 = spark.read.parquet(paths.out("top10"))
     assert top10.select("batch_id").distinct().count() == 2
+    hours = spark.read.parquet(paths.out("provinceHours"))
+    per_hour = {(r.province, r.times, r.counts) for r in
+                hours.groupBy("province", "times").agg(F.sum("counts").alias("counts")).collect()}
+    assert per_hour == {(r.province, r.hour, r.failures) for r in rr.hourly_failures(facts).collect()}
 
 
 def test_replayed_batch_overwrites_its_output(spark, scratch):

@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from sluice.plans import keyed, outputs, recharge, streams
 
 WS = " \t\n\r\x0b\x0c"
@@ -55,6 +57,15 @@ def test_batch_reports_rank_each_batch(spark, data_root):
     assert got == expected
 
 
+def test_batch_hourly_failures_sum_to_hourly_failures(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = streams.stream_batch_hourly_failures(spark, folder)
+    summed = {(r.province, r.times, r.counts) for r in
+              got.groupBy("province", "times").agg(F.sum("counts").alias("counts")).collect()}
+    expected = {(r.province, r.hour, r.failures) for r in recharge.hourly_failures(spark, folder).collect()}
+    assert summed == expected and got.filter(F.col("batch_id").isNull()).count() == 0
+
+
 def test_windowed_orders_close_behind_the_watermark(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     facts = recharge.facts(spark, folder).select("request_id").collect()
