@@ -3,7 +3,8 @@
     python -m sluice list
     python -m sluice run top_provinces --folder /data/landed [--out /data/reports/top] [--show 20]
 
-``run`` writes the job's result as Parquet to ``--out`` (replacing it) or prints ``--show`` rows.
+``run`` writes the job's result as Parquet to ``--out`` (a folder that must not exist yet) or prints
+``--show`` rows.
 Streaming and output jobs need ``spark.checkpoint.dir`` (``--checkpoint-dir`` sets it when the
 session has none).
 """
@@ -70,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
             spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = table[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

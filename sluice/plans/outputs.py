@@ -92,10 +92,10 @@ def salary_report_job(spark, folder, out: str | None = None, threshold=po.DEFAUL
     root = _target(spark, "salary_report", out)
     tokenized = po.tokenized_lines(posting_plans.lines(spark, folder)).persist()
     try:
-        po.posting_rejects_from_tokens(tokenized).write.mode("overwrite").parquet(f"{root}/rejects")
+        po.posting_rejects_from_tokens(tokenized).write.mode("errorifexists").parquet(f"{root}/rejects")
         postings = po.postings_from_tokens(tokenized)
         metrics = salary_metrics(po.flag_annual(po.normalize_salaries(postings)), threshold)
-        metrics.write.mode("overwrite").parquet(f"{root}/metrics")
+        metrics.write.mode("errorifexists").parquet(f"{root}/metrics")
     finally:
         tokenized.unpersist()
     stored = spark.read.parquet(f"{root}/metrics")

@@ -57,8 +57,8 @@ def compact_keyed(spark: SparkSession, path: str, key_cols: Sequence[str], into:
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column DataFrame of text lines to a text folder, replacing its previous content."""
-    lines.select(F.col(lines.columns[0]).cast("string").alias("value")).write.mode("overwrite").text(path)
+    """Write a one-column DataFrame of text lines to a new text folder; an existing folder is refused, not replaced."""
+    lines.select(F.col(lines.columns[0]).cast("string").alias("value")).write.mode("errorifexists").text(path)
 
 
 def delete_then_append_jdbc(df: DataFrame, url: str, table: str, batch_id: int,

@@ -60,8 +60,8 @@ def test_salary_report_text(spark, scratch):
     metrics = spark.createDataFrame(
         [("annual_share", None, 0.06674757281553398, 9), ("city_mean", "青岛", 1.44, 6), ("high_salary", None, 1.0, 1)],
         "metric string, city string, value double, postings long")
-    sinks.write_salary_report(metrics, scratch)
-    lines = {r.value for r in spark.read.text(scratch).collect()}
+    sinks.write_salary_report(metrics, f"{scratch}/report")
+    lines = {r.value for r in spark.read.text(f"{scratch}/report").collect()}
     assert lines == {"年薪岗位占总岗位的比例为0.06674757281553398", "青岛的平均薪资为:1.44万/月,共有6个岗位",
                      "薪资超过2万的岗位数量为:1"}
 
