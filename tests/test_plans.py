@@ -47,3 +47,9 @@ def test_spread_only_for_inputs_with_few_splits(spark, data_root, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_counter_balances_prune_columns_and_stay_in_the_jvm(spark, data_root):
+    plan = _plan(keyed.counter_balances(spark, os.path.join(data_root, "sf0.001")))
+    assert "ReadSchema: struct<seq:" in plan and "changed_at" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
