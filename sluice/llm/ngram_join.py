@@ -249,6 +249,21 @@ def similar_documents(documents: DataFrame) -> DataFrame:
                     .alias("component_id")))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows of documents with the smallest doc_id of their component, with all their columns.
+
+    Of repeated rows one stays. Other rows that share a doc_id stay or go together; they go if all have a smaller one in
+    their components. Rows without a doc_id stay.
+    """
+    rows = similar_documents(documents).where("doc_id is not null")
+    ids = stored(rows.groupBy("doc_id").agg(F.min(F.col("component_id") < F.col("doc_id")).alias("gone"),
+                                            F.count("*").alias("rows")).where("gone or rows > 1"), "ngram_decisions")
+    kept = documents.join(ids.where("gone"), "doc_id", "left_anti")
+    several = ids.where("not gone").select("doc_id")
+    once = kept.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(several, "doc_id", "left_anti").unionByName(once).select(documents.columns)
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return similar_documents(read(spark, folder, "documents"))

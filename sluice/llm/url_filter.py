@@ -24,12 +24,12 @@ RULES = (
 )
 # Hosts made up for training, with a typical path: those that a text corpus does without, and ordinary ones.
 UNWANTED = """
-casino-online.test/slots/play casino-royal-win.test/bonus best-casino.test/en/12 win-casino.test/jackpot
-free-bets.test/odds sports-bets.test/live/44 bets-today.test/en/7 poker-win.test/tables lucky-slots.test/spin
-cheap-pills.test/buy pills-store.test/order discount-pills.test/en/300 cheap-meds.test/viagra pharmacy-cheap.test/rx
-adult-video.test/watch adult-chat.test/en/5 xxx-adult.test/cams hot-adult-x.test/gallery sex-cams.test/live
-ads-server.test/click ads-track.test/pixel track-ads.test/c/99 banner-ads.test/show click-track.test/r popup-ads.test/go
-spam-mail.test/send spam-links.test/en/81 link-farm.test/seo content-farm.test/en/14 spam-farm.test/a seo-farm.test/top
+casino-online.test/slots/play casino-royal-win.test/bonus best-casino.test/en/12 casino-winner.test/jackpot
+bets-for-free.test/odds sports-bets.test/live/44 bets-today.test/en/7 poker-win.test/tables lucky-slots.test/spin
+pills-cheaper.test/buy pills-store.test/order discount-pills.test/en/300 cheap-meds.test/viagra pharmacy-cheap.test/rx
+adult-video.test/watch adult-chat.test/en/5 xxx-adult.test/cams hot-adults.test/gallery sex-cams.test/live
+ads-server.test/click tracking-ads.test/pixel track-ads.test/c/99 banner-ads.test/show click-track.test/r popup-ads.test/go
+spam-mail.test/send spam-links.test/en/81 link-farm.test/seo content-farm.test/en/14 spammy-farms.test/a seo-farm.test/top
 free-money.test/win cheap-loans.test/apply payday-loans.test/now replica-watches.test/cheap download-crack.test/free
 torrent-free.test/get fake-designer.test/sale win-prize.test/claim free-gift.test/survey crypto-win.test/double
 """.split()
@@ -39,7 +39,7 @@ www.university.test/physics/lectures docs.software.test/manual/install wiki.hist
 recipes.kitchen.test/bread www.school.test/timetable blog.travel.test/fr/alps m.trains.test/de/fahrplan
 forum.cycling.test/thread/88 www.hospital.test/departments parliament.test/en/debates blog.astronomy.test/moon
 www.theatre.test/programme journal.chemistry.test/vol/3 maps.region.test/lakes orchestra.test/es/conciertos
-blog.thermal.test/en/310 www.thornton.test/en/77 m.thesis.test/page/5 theory.test/en/640 blog.other.test/fr/19
+blog.thermal.test/en/310 www.thornton.test/en/77 weekly.test/en/9 m.thesis.test/page/5 theory.test/en/640 www.earthly.test/de/4 blog.other.test/fr/19
 www.gathering.test/en/501 m.station.test/de/825 blog.author.test/es/97 the-herald.test/en/418 www.thread.test/en/36
 archive.letters.test/1890 www.farmhouse.test/stay blog.winter.test/snow www.window-maker.test/en/6 adventure.test/trip
 open-data.test/tables blog.bookshop.test/reviews www.bakery.test/contact m.festival.test/line-up science.test/en/274
