@@ -5,7 +5,7 @@ delete, with its seq) of every (key, field) the batch touches, deletions as tomb
 take, per pair, the stored change with the highest seq. So a merge costs only the size of its
 batch, an older change merged late never overwrites a newer one, a late-arriving older put cannot
 resurrect a deleted field, and merging the same batch again rewrites the same version and changes
-nothing. ``sinks.tables.compact_keyed`` folds old versions when they pile up.
+nothing. ``sinks.tables.compact_keyed`` (with ``newest_by="seq"``) folds old versions when they pile up.
 """
 
 from __future__ import annotations

@@ -110,26 +110,36 @@ def counter_balances(changes: DataFrame) -> DataFrame:
     return _balances(changes, include_put_only=False)
 
 
-def leaderboard(changes: DataFrame, key_prefix: str = "board:") -> DataFrame:
-    """Members of keys starting with ``key_prefix`` with their score and 1-based ascending rank."""
+def board_scores(changes: DataFrame, key_prefix: str = "board:") -> DataFrame:
+    """Members of keys starting with ``key_prefix`` with their score."""
     boards = changes.filter(F.col("key").startswith(key_prefix))
-    scores = (_balances(boards, include_put_only=True).filter(F.col("balance").isNotNull())
-              .select("key", F.col("field").alias("member"), F.col("balance").alias("score")))
+    return (_balances(boards, include_put_only=True).filter(F.col("balance").isNotNull())
+            .select("key", F.col("field").alias("member"), F.col("balance").alias("score")))
+
+
+def leaderboard(changes: DataFrame, key_prefix: str = "board:") -> DataFrame:
+    """The scores of ``board_scores`` with their 1-based ascending rank in the key."""
+    scores = board_scores(changes, key_prefix)
     return rank_in_groups(scores, ["key"], [F.asc("score"), F.asc("member")], "rank").select("key", "member", "score", "rank")
 
 
-def leaderboard_top(board: DataFrame, k: int = 10) -> DataFrame:
-    top = top_k_per_group(board.drop("rank"), ["key"], [F.desc("score"), F.asc("member")], k)
+def leaderboard_top(scores: DataFrame, k: int = 10) -> DataFrame:
+    top = top_k_per_group(scores.select("key", "member", "score"), ["key"], [F.desc("score"), F.asc("member")], k)
     return top.select("key", "position", "member", "score")
 
 
-def set_members(changes: DataFrame, key_prefix: str = "set:") -> DataFrame:
-    """Current members per set key (last put or delete wins) with the set's size."""
+def current_members(changes: DataFrame, key_prefix: str = "set:") -> DataFrame:
+    """Current members per set key (last put or delete wins)."""
     sets = changes.filter(F.col("key").startswith(key_prefix))
     decided = (sets.filter(_op().isin(PUT, DELETE))
                .groupBy("key", F.col("field").alias("member"))
                .agg(F.max_by(_op(), "seq").alias("last_op")))
-    members = decided.filter(F.col("last_op") == PUT).select("key", "member")
+    return decided.filter(F.col("last_op") == PUT).select("key", "member")
+
+
+def set_members(changes: DataFrame, key_prefix: str = "set:") -> DataFrame:
+    """The members of ``current_members`` with their set's size."""
+    members = current_members(changes, key_prefix)
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("set_size"))
     return lookup_join(members, sizes, ["key"], "inner", weight="set_size").select("key", "member", "set_size")
 

@@ -63,8 +63,8 @@ def with_salary_columns(rows: DataFrame, salary: str = "salary") -> DataFrame:
     for ch, yuan in UNIT_YUAN.items():
         unit_yuan = F.when(unit == ch, F.lit(yuan)).otherwise(unit_yuan)
     months = F.when(period == YEARLY_PERIOD, F.lit(1)).otherwise(F.lit(MONTHS))
-    yuan = (F.col("_salary.number").try_cast("decimal(38,10)") * unit_yuan.cast("decimal(6,0)")
-            * months.cast("decimal(2,0)")).try_cast(YUAN_PER_YEAR_TYPE)
+    factor = (unit_yuan * months).cast("decimal(6,0)")
+    yuan = F.try_multiply(F.col("_salary.number").try_cast("decimal(38,10)"), factor).try_cast(YUAN_PER_YEAR_TYPE)
     with_yuan = staged.select("*", unit.alias("unit"), period.alias("period"), yuan.alias("yuan_per_year")).drop("_salary")
     wan = (F.col("yuan_per_year") / F.lit(WAN_PER_MONTH_YUAN_PER_YEAR).cast("decimal(6,0)")).cast("double")
     return materialize(with_yuan.select("*", wan.alias("wan_per_month")))
@@ -117,10 +117,10 @@ def posting_rejects(lines: DataFrame) -> DataFrame:
 
 
 def posting_rejects_from_tokens(t: DataFrame) -> DataFrame:
-    salary_ok = F.coalesce(F.get("tokens", 3).rlike(SALARY_PATTERN), F.lit(False))
+    t = with_salary_columns(t.withColumn("salary", F.get("tokens", 3)))
     reason = (F.when(F.col("token_count") == 0, "blank")
               .when(F.col("token_count") != 5, "token_count")
-              .when(~salary_ok, "bad_salary"))
+              .when(F.col("yuan_per_year").isNull(), "bad_salary"))
     return (t.select("line_no", "line", "token_count", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 

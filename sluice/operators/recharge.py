@@ -45,23 +45,31 @@ REJECT_REASONS = ["not_json", "missing_service", "missing_interface", "missing_b
 
 FACT_COLUMNS = RECORD_KEY + ["request_id", "amount", "success", "latency_ms", "day", "hour", "minute", "province"]
 
-_CORRUPT = "_corrupt_record"
-_JSON_SCHEMA = T.StructType([T.StructField(key, T.StringType()) for _, key in MESSAGE_FIELDS]
-                            + [T.StructField(_CORRUPT, T.StringType())])
+_JSON_SCHEMA = T.ArrayType(T.StructType([T.StructField(key, T.StringType()) for _, key in MESSAGE_FIELDS]))
+
+# A string token, a number as the value of a key, and the tokens that may stand before the next such key. \G keeps
+# the matches aligned with the message's own strings.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_KEYED_NUMBER = rf"(?s)\G((?:[^\"]|{_STRING}(?!\s*+:\s*+-?[0-9]))*+{_STRING}\s*+:\s*+)({_NUMBER})"
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` once per row into the seven top-up fields and ``is_object``.
 
     A JSON string gives its content, a JSON number its literal text, a missing key or null gives
-    NULL. Messages that are not JSON objects (null, empty, truncated, arrays) give NULL fields and
-    ``is_object = false``. The parse is wrapped in ``inline(array(...))`` so that filters on the
+    NULL. Messages that are not exactly one JSON object (null, empty, truncated, arrays, further text
+    behind the object) give NULL fields and ``is_object = false``. The parser would rewrite numbers
+    (10.50 as 10.5), so they are quoted first. The parse is wrapped in ``inline(array(...))`` so that filters on the
     fields do not make Catalyst repeat the parse.
     """
-    parsed = F.from_json(F.col("value"), _JSON_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    one = messages.select(*RECORD_KEY, *keep, F.inline(F.array(F.struct(parsed.alias("j")))))
-    is_object = F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
+    value = F.col("value")
+    quoted = F.when(value.rlike(rf'"\s*:\s*-?[0-9]'), F.regexp_replace(value, _KEYED_NUMBER, '$1"$2"')).otherwise(value)
+    # as the only element of an array, since the parser ignores what follows a top-level object
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), _JSON_SCHEMA, {"allowSingleQuotes": "false"})
+    one = messages.select(*RECORD_KEY, *keep, F.inline(F.array(F.struct(parsed.alias("all")))))
+    one = one.select(*RECORD_KEY, *keep, F.when(F.size("all") == 1, F.get("all", F.lit(0))).alias("j"))
+    is_object = F.col("j").isNotNull()
     fields = [F.when(is_object, F.col(f"j.{key}")).alias(name) for name, key in MESSAGE_FIELDS]
     return one.select(*RECORD_KEY, *keep, *fields, is_object.alias("is_object"))
 

@@ -87,12 +87,12 @@ def province_hour_report(facts: DataFrame) -> DataFrame:
 
 def daily_recharge_summary(facts: DataFrame) -> DataFrame:
     """Per request day: orders, amount, successes, and the busiest minute (earliest on ties)."""
-    per_minute = orders_per_minute(facts)
-    peak = (per_minute.groupBy("day")
-            .agg(F.min_by(F.struct("minute", "orders"), F.struct(-F.col("orders"), F.col("minute"))).alias("p"))
-            .select("day", F.col("p.minute").alias("peak_minute"), F.col("p.orders").alias("peak_orders")))
-    daily = facts.groupBy("day").agg(_orders(), _amount(), _successes())
-    return daily.join(peak, "day").select("day", "orders", "amount", "successes", "peak_minute", "peak_orders")
+    per_minute = facts.groupBy("day", "minute").agg(_orders(), _amount(), _successes())
+    peak = F.min_by(F.struct("minute", "orders"), F.struct(-F.col("orders"), F.col("minute"))).alias("p")
+    daily = per_minute.groupBy("day").agg(F.sum("orders").alias("orders"), F.sum("amount").cast(TOTAL_AMOUNT).alias("amount"),
+                                          F.sum("successes").alias("successes"), peak)
+    return daily.select("day", "orders", "amount", "successes", F.col("p.minute").alias("peak_minute"),
+                        F.col("p.orders").alias("peak_orders"))
 
 
 def latency_by_province(facts: DataFrame) -> DataFrame:

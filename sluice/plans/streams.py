@@ -24,7 +24,7 @@ FINITE = {"availableNow": True}
 def _monitor(spark: SparkSession, folder: str, outputs: tuple[str, ...], job: str,
              settings: StreamSettings | None = None) -> str:
     root = run_folder(spark, job)
-    run_monitor(spark, lambda: read_event_stream(spark, folder), region_lookup(spark, folder), root,
+    run_monitor(spark, lambda: read_event_stream(spark, folder, topics=None), region_lookup(spark, folder), root,
                 settings or StreamSettings(trigger=FINITE), outputs=outputs)
     return root
 
@@ -70,7 +70,7 @@ def stream_province_success(spark, folder):
 def stream_batch_reports(spark, folder):
     """Region rankings of each micro-batch alone, tagged with the batch id."""
     root = _monitor(spark, folder, ("batch_reports",), "stream_batch_reports")
-    return spark.read.parquet(MonitorPaths(root).out("top10"))
+    return sinks.read_batches(spark, MonitorPaths(root).out("top10"))
 
 
 def stream_batch_hourly_failures(spark, folder):
@@ -81,7 +81,7 @@ def stream_batch_hourly_failures(spark, folder):
     every distinct record lands in exactly one batch.
     """
     root = _monitor(spark, folder, ("batch_reports",), "stream_batch_hourly_failures")
-    return spark.read.parquet(MonitorPaths(root).out("provinceHours")).select("province", "times", "counts", "batch_id")
+    return sinks.read_batches(spark, MonitorPaths(root).out("provinceHours")).select("province", "times", "counts", "batch_id")
 
 
 def stream_windowed_orders(spark, folder):

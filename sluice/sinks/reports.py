@@ -62,7 +62,7 @@ def write_hourly_failures(failures: DataFrame, path: str, batch_id: int = 0) ->
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def threshold_text(threshold) -> str:

@@ -1,7 +1,7 @@
 """Repeatable writers: versioned key-value tables, batch-tagged report folders, text reports.
 
 Plain Parquet folders have no upsert, so keyed outputs are stored as versions: each write lands
-its rows in the partition ``batch_id=N`` with dynamic partition overwrite, so rewriting a batch
+its rows in the folder ``batch_id=N`` and replaces what was there, so rewriting a batch
 (a replay after a crash, or the same batch job run twice) replaces that batch instead of adding to
 it. The current table is the newest version of every key, with deletions recorded as tombstones.
 A write costs only the size of its batch; ``compact_keyed`` folds old versions when they pile up.
@@ -20,9 +20,8 @@ TOMBSTONE = "_deleted"
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write ``df`` as partition ``batch_id`` of ``path``, replacing that partition only."""
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).format(fmt).save(path))
+    # into the partition's own folder, so that an empty result replaces an earlier one as well
+    df.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH}={int(batch_id)}")
 
 
 def write_keyed_versions(df: DataFrame, path: str, batch_id: int, deleted_col: str | None = None) -> None:
@@ -51,9 +50,14 @@ def read_keyed_current(spark: SparkSession, path: str, key_cols: Sequence[str],
             .select(*key_cols, *[F.col(f"v.{c}").alias(c) for c in values if c != TOMBSTONE]))
 
 
-def compact_keyed(spark: SparkSession, path: str, key_cols: Sequence[str], into: str) -> None:
-    """Write the current table of ``path`` to ``into`` as a single version (batch 0)."""
-    write_keyed_versions(read_keyed_current(spark, path, key_cols), into, 0)
+def compact_keyed(spark: SparkSession, path: str, key_cols: Sequence[str], into: str, newest_by: str = BATCH) -> None:
+    """Write the newest version of every key in ``path`` to ``into`` as a single version (batch 0).
+
+    ``newest_by`` is the order that readers of the table use. Deleted keys stay as tombstones, so that an older
+    change that arrives later can't bring them back.
+    """
+    current = read_keyed_current(spark, path, key_cols, include_deleted=True, newest_by=newest_by)
+    write_batch_partition(current, into, 0)
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:

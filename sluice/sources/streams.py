@@ -1,7 +1,7 @@
 """Streaming readers for landed message records and change logs.
 
-Files: a folder of Parquet files (optionally narrowed by a file-name glob) read with an explicit
-schema; ``max_files_per_trigger`` bounds the intake of each micro-batch. Kafka: the same columns
+Files: a folder of Parquet files (or the files and folders in it whose names match a glob, so that a table
+may be one file or a folder of part files) read with an explicit schema; ``max_files_per_trigger`` bounds the intake of each micro-batch. Kafka: the same columns
 from a Kafka subscription, with ``startingOffsets`` and ``maxOffsetsPerTrigger``; it needs the
 Spark Kafka connector on the classpath.
 """
@@ -21,11 +21,9 @@ DEFAULT_TOPICS = ("topup_notify", "topup_retry")
 def read_file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}" if glob else folder)
 
 
 def read_event_stream(spark: SparkSession, folder: str, topics: Sequence[str] | None = DEFAULT_TOPICS,
@@ -43,7 +41,7 @@ def read_event_stream(spark: SparkSession, folder: str, topics: Sequence[str] |
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str] = DEFAULT_TOPICS,
-                      starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
+                      starting_offsets: str = "latest", max_offsets_per_trigger: int | None = 1_000_000,
                       options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to ``topics`` and expose the landed-record columns (value and key as text)."""
     reader = (spark.readStream.format("kafka")

@@ -48,21 +48,29 @@ def test_leaderboard_order(spark):
 
 
 def test_sets_union_and_sample(spark):
-    ch = changes_df(spark, [(1, "set:cities", "a", "put", "1"), (2, "set:cities", "b", "put", "1"),
-                            (3, "set:cities", "a", "put", "1"), (4, "set:cities", "c", "put", "1"),
-                            (5, "set:cities", "b", "put", "1"),
-                            (6, "set:flowers", "r", "put", "1"), (7, "set:flowers", "s", "put", "1"),
-                            (8, "set:flowers", "t", "put", "1"), (9, "set:flowers", "u", "put", "1"),
-                            (10, "set:flowers", "r", "delete", None), (11, "set:flowers", "s", "delete", None),
-                            (12, "set:flowers", "t", "DELETE", None)])
+    ch = changes_df(spark, [(1, "set:red", "oak", "put", "1"), (2, "set:red", "elm", "delete", None),
+                            (3, "set:red", "elm", "PUT", "1"), (4, "set:red", "oak", "delete", None),
+                            (5, "set:blue", "elm", "put", "1"), (6, "set:blue", "fir", "put", "1"),
+                            (7, "set:blue", "ash", "put", "1"), (8, "set:blue", "yew", "put", "1"),
+                            (9, "set:grey", "yew", "put", "1"), (10, "set:grey", "yew", "delete", None)])
     members = kv.set_members(ch)
-    sizes = {r.key: r.set_size for r in members.collect()}
-    assert sizes == {"set:cities": 3, "set:flowers": 1}
-    union = kv.set_union(members, ["set:cities", "set:flowers", "set:none"], "set:all")
-    assert union.count() == 4
-    s1 = sorted(tuple(r) for r in kv.sample_members(members, 2, seed=3).collect())
-    s2 = sorted(tuple(r) for r in kv.sample_members(members, 2, seed=3).collect())
-    assert s1 == s2 and len([x for x in s1 if x[0] == "set:cities"]) == 2 and len(s1) == 3
+    assert {(r.key, r.set_size) for r in members.collect()} == {("set:red", 1), ("set:blue", 4)}
+    union = kv.set_union(kv.current_members(ch), ["set:red", "set:blue"], "set:both")
+    assert sorted(r.member for r in union.collect()) == ["ash", "elm", "fir", "yew"]
+    picks = [sorted(tuple(r) for r in kv.sample_members(kv.current_members(ch), 3, seed=5).collect()) for _ in range(2)]
+    assert picks[0] == picks[1]
+    assert [k for k, _ in picks[0]] == ["set:blue"] * 3 + ["set:red"]
+
+
+def test_compaction_of_the_attribute_store_keeps_order_and_deletions(spark, scratch):
+    from sluice.operators import attribute_store as store
+    from sluice.sinks.tables import compact_keyed
+
+    store.merge_attribute_changes(spark, f"{scratch}/a", changes_df(spark, [(5, "u", "a", "put", "new"), (6, "u", "b", "delete", None)]), 0)
+    store.merge_attribute_changes(spark, f"{scratch}/a", changes_df(spark, [(1, "u", "a", "put", "old")]), 1)
+    compact_keyed(spark, f"{scratch}/a", ["key", "field"], f"{scratch}/b", newest_by="seq")
+    store.merge_attribute_changes(spark, f"{scratch}/b", changes_df(spark, [(2, "u", "b", "put", "late")]), 1)
+    assert [tuple(r) for r in store.current_attributes(spark, f"{scratch}/b").collect()] == [("u", "a", "new", 5)]
 
 
 def test_attribute_store_merges_are_order_safe_and_repeatable(spark, scratch):

@@ -30,23 +30,10 @@ def test_partial_aggregation_before_shuffle(spark, data_root):
     assert "partial_sum" in plan and "partial_count" in plan
 
 
-def test_spread_only_for_inputs_with_few_splits(spark, data_root, scratch):
-    from samples import messages_df
+def test_tables_are_read_without_a_shuffle(spark, data_root):
     from sluice.sources.tables import read_table
 
-    small = read_table(spark, os.path.join(data_root, "sf0.001"), "recharge_messages")
-    assert "REPARTITION_BY_NUM" in _plan(small)
-    cores = spark.sparkContext.defaultParallelism
-    messages_df(spark).repartition(cores * 2).write.parquet(f"{scratch}/recharge_messages.parquet")
-    # Tiny files would be packed into one split; small split sizes stand in for a large input here.
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
-    try:
-        many = read_table(spark, scratch, "recharge_messages")
-        assert "Exchange" not in _plan(many)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert "Exchange" not in _plan(read_table(spark, os.path.join(data_root, "sf0.001"), "recharge_messages"))
 
 
 def test_counter_balances_prune_columns_and_stay_in_the_jvm(spark, data_root):

@@ -65,3 +65,13 @@ def test_bands_are_exact(spark):
     bands = {(r.band_low, r.postings) for r in po.city_salary_bands(po.normalize_salaries(po.parse_postings(_lines(spark)))).collect()}
     assert (Decimal("2.0000"), 2) in bands  # 1.2-2万/月 and 15-24万/年 sit exactly on 2.0
     assert (Decimal("0.0000"), 1) in bands  # 150元/天
+
+
+def test_oversized_salaries_are_rejected_and_stop_nothing(spark):
+    from sluice.operators import postings as ops
+
+    lines = spark.createDataFrame([(1, f"a b c {'9' * 20}万/年 03-02"), (2, f"a b c {'9' * 28}元/月 03-02"), (3, "a b c 1-2万/月 03-02")],
+                                  "line_no long, line string")
+    amounts = {r.line_no: r.yuan_per_year for r in ops.normalize_salaries(ops.parse_postings(lines)).collect()}
+    assert amounts[1] is None and amounts[2] is None and amounts[3] == 240000
+    assert {(r.line_no, r.reason) for r in ops.posting_rejects(lines).collect()} == {(1, "bad_salary"), (2, "bad_salary")}

@@ -108,3 +108,17 @@ def test_percent_halves_up(spark):
     got = [r.r for r in df.select(percent_half_up("p", "w").alias("r")).collect()]
     assert got == [66.7, 66.7, 12.5, 0.0, None]
     assert F is not None
+
+
+def test_numbers_keep_their_text_and_only_whole_objects_count(spark):
+    from sluice.operators.recharge import decode_events
+
+    # made up for the test
+    values = ['{"chargefee": 10.50, "provinceCode":107}', '{"chargefee":12345678.90}', '{"chargefee":1e3,"memo":"a \\": 5, \\"b"}',
+              '{"chargefee":"1.0"} junk', '{"chargefee":"1"} {"chargefee":"2"}', "{'chargefee':'1'}", '{"memo":"x\\":5"}', "[]", "5", "", None,
+              '{"memo":"' + 'long "'.replace('"', "") * 3000 + '","chargefee":-7.00}']
+    rows = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)],
+                                 "topic string, kafka_partition int, kafka_offset long, value string")
+    got = {r.kafka_offset: (r.charge_fee, r.province_code, r.is_object) for r in decode_events(rows).collect()}
+    assert got == {0: ("10.50", "107", True), 1: ("12345678.90", None, True), 2: ("1e3", None, True), 6: (None, None, True),
+                   11: ("-7.00", None, True), **{i: (None, None, False) for i in (3, 4, 5, 7, 8, 9, 10)}}

@@ -58,11 +58,11 @@ def test_jdbc_delete_then_append(spark, scratch):
 
 def test_salary_report_text(spark, scratch):
     metrics = spark.createDataFrame(
-        [("annual_share", None, 0.06674757281553398, 9), ("city_mean", "青岛", 1.44, 6), ("high_salary", None, 1.0, 1)],
+        [("annual_share", None, 0.28125, 9), ("city_mean", "青岛", 1.44, 6), ("high_salary", None, 1.0, 1)],
         "metric string, city string, value double, postings long")
     sinks.write_salary_report(metrics, f"{scratch}/report")
     lines = {r.value for r in spark.read.text(f"{scratch}/report").collect()}
-    assert lines == {"年薪岗位占总岗位的比例为0.06674757281553398", "青岛的平均薪资为:1.44万/月,共有6个岗位",
+    assert lines == {"年薪岗位占总岗位的比例为0.28125", "青岛的平均薪资为:1.44万/月,共有6个岗位",
                      "薪资超过2万的岗位数量为:1"}
 
 
@@ -114,3 +114,12 @@ def test_compaction_keeps_the_current_table(spark, scratch):
     compact_keyed(spark, f"{scratch}/log", ["key"], f"{scratch}/compact")
     assert sorted(map(tuple, read_keyed_current(spark, f"{scratch}/compact", ["key"]).collect())) == [("a", 3)]
     assert spark.read.parquet(f"{scratch}/compact").select("batch_id").distinct().count() == 1
+
+
+def test_an_empty_rewrite_replaces_a_batch(spark, scratch):
+    rows = spark.createDataFrame([("a", "2026030210", 3)], "province string, hour string, failures long")
+    sinks.write_hourly_failures(rows, f"{scratch}/hours", 1)
+    sinks.write_hourly_failures(rows, f"{scratch}/hours", 2)
+    sinks.write_hourly_failures(rows.limit(0), f"{scratch}/hours", 1)
+    read = sinks.read_batches(spark, f"{scratch}/hours")
+    assert dict(read.dtypes)["batch_id"] == "bigint" and [r.batch_id for r in read.collect()] == [2]

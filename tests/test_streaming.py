@@ -119,3 +119,18 @@ def test_live_monitor_follows_the_stage(spark, scratch):
             q.stop()
     totals = sinks.totals_row(sinks.read_totals(spark, MonitorPaths(root).out("totals"))).first()
     assert (totals.orders, totals.success_count) == (5, 3)
+
+
+def test_streams_read_tables_stored_as_folders_and_all_topics(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from sluice.plans import recharge, streams
+
+    source = os.path.join(data_root, "sf0.001")
+    messages = spark.read.parquet(f"{source}/recharge_messages.parquet")
+    messages = messages.withColumn("topic", F.when(F.col("kafka_offset") % 5 == 0, "another_topic").otherwise(F.col("topic")))
+    messages.repartition(3).write.parquet(f"{scratch}/recharge_messages.parquet")
+    spark.read.parquet(f"{source}/region_code_lines.parquet").write.parquet(f"{scratch}/region_code_lines.parquet")
+    totals = recharge.recharge_totals(spark, scratch).first()
+    assert totals.orders > 0
+    assert [int(x) for x in streams.stream_totals(spark, scratch).first()] == [int(x) for x in totals]
