@@ -24,14 +24,16 @@ RULES = (
 )
 # Hosts made up for training, with a typical path: those that a text corpus does without, and ordinary ones.
 UNWANTED = """
-casino-online.test/slots/play casino-royal-win.test/bonus best-casino.test/en/12 casino-winner.test/jackpot
-bets-for-free.test/odds sports-bets.test/live/44 bets-today.test/en/7 poker-win.test/tables lucky-slots.test/spin
-pills-cheaper.test/buy pills-store.test/order discount-pills.test/en/300 cheap-meds.test/viagra pharmacy-cheap.test/rx
-adult-video.test/watch adult-chat.test/en/5 xxx-adult.test/cams hot-adults.test/gallery sex-cams.test/live
-ads-server.test/click tracking-ads.test/pixel track-ads.test/c/99 banner-ads.test/show click-track.test/r popup-ads.test/go
-spam-mail.test/send spam-links.test/en/81 link-farm.test/seo content-farm.test/en/14 spammy-farms.test/a seo-farm.test/top
-free-money.test/win cheap-loans.test/apply payday-loans.test/now replica-watches.test/cheap download-crack.test/free
-torrent-free.test/get fake-designer.test/sale win-prize.test/claim free-gift.test/survey crypto-win.test/double
+www.casino-online.test/slots/play casino-royal-win.test/bonus m.best-casino.test/en/12 casino-winner.test/jackpot
+blog.bets-for-free.test/odds www.sports-bets.test/live/44 bets-today.test/en/7 m.poker-win.test/tables
+lucky-slots.test/spin blog.pills-cheaper.test/buy www.pills-store.test/order discount-pills.test/en/300
+m.cheap-meds.test/viagra pharmacy-cheap.test/rx blog.adult-video.test/watch www.adult-chat.test/en/5
+xxx-adult.test/cams m.hot-adults.test/gallery sex-cams.test/live blog.ads-server.test/click
+www.tracking-ads.test/pixel track-ads.test/c/99 m.banner-ads.test/show click-track.test/r blog.popup-ads.test/go
+www.spam-mail.test/send spam-links.test/en/81 m.link-farm.test/seo content-farm.test/en/14 blog.spammy-farms.test/a
+www.seo-farm.test/top free-money.test/win m.cheap-loans.test/apply payday-loans.test/now
+blog.replica-watches.test/cheap www.download-crack.test/free torrent-free.test/get m.fake-designer.test/sale
+win-prize.test/claim blog.free-gift.test/survey www.crypto-win.test/double
 """.split()
 ORDINARY = """
 www.library.test/catalogue/12 blog.gardening.test/en/roses news.city.test/2024/council m.weather.test/forecast
