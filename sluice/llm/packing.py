@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ LENGTH = 2048
 TIERS = (128, 256, 512, 1024, 2048)
 END = 1
 STEP_TOKENS = 64 * LENGTH
-CACHED_WORDS = 700_000  # about 150 MB
+CACHED_WORDS = 1_000_000  # about 200 MB
 COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
            "tier int, step_group long")
 
@@ -58,11 +59,11 @@ class WordTokens(dict):
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        new = words.difference(self)
+    def learn(self, texts: list[list[str]]) -> None:
+        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
-            new = words
+            new.update(*texts)
         # a stop or comma right behind a letter is a token of its own
         marked = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()]
         parts = (new.difference(marked) | {w[:-1] for w in marked} | {".", ","}).difference(self)
@@ -75,7 +76,7 @@ class WordTokens(dict):
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split))
+        self.learn(split)
         end = np.array([END], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.__getitem__, words)) + end, "<u4") for words in split]
 
