@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
@@ -38,6 +38,7 @@ WORDS = 5
 PERCENT = 75
 # So many of the most frequent n-grams come last in the order of columns; this bounds what is broadcast (2 MB).
 FREQUENT = 1 << 18
+PARITY = ("p0", "p1", "p2", "p3")
 ORDER_KEY = np.uint64(0xA0761D6478BD642F)
 
 
@@ -69,12 +70,18 @@ def set_name(grams: np.ndarray) -> int:
 
 
 def parity_bits(grams: np.ndarray) -> bytes:
-    """At least four bits for each n-gram, a power of two of them; each n-gram flips one."""
-    size = max(64, 1 << (4 * len(grams) - 1).bit_length())
+    """At least eight bits for each n-gram, a power of two of them; each n-gram flips one."""
+    size = max(64, 1 << (8 * len(grams) - 1).bit_length())
     flips = np.bincount((grams >> np.uint64(8)) & np.uint64(size - 1), minlength=size) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
 
+def parity_words(grams: np.ndarray) -> np.ndarray:
+    """256 parity bits as four numbers, which Spark can compare within a join."""
+    flips = np.bincount((grams >> np.uint64(8)) & np.uint64(255), minlength=256) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def differing_bits(a: bytes, b: bytes) -> int:
     """A lower bound of the n-grams in one set only; the longer bits are folded to the length of the shorter."""
     x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
@@ -88,14 +95,15 @@ def _profiles(batches) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = shingle_sets(*text_bytes(batch.column("text")))
         grams, counts = np.unique(np.concatenate(sets), return_counts=True)
-        frequent = [None] * (len(sets) - 1) + [grams[counts > 2].view(np.int64)]
+        frequent = [None] * (len(sets) - 1) + [grams[counts > 1].view(np.int64)]
+        words = np.array([parity_words(s) for s in sets])
         yield pa.record_batch({
             "doc_id": batch.column("doc_id").cast(pa.int64()),
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_id": pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()),
             "bits": pa.array([parity_bits(s) if len(s) else None for s in sets], pa.binary()),
             "frequent": pa.array(frequent, pa.list_(pa.int64())),
-        })
+        } | {name: words[:, i] for i, name in enumerate(PARITY)})
 
 
 def _entries(frequent, blocks: int):
@@ -189,7 +197,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFram
     asked = near.select("a", "b", F.explode(F.array(
         F.struct(F.col("doc_a").alias("doc_id"), F.col("a").alias("set_id")),
         F.struct(F.col("doc_b").alias("doc_id"), F.col("b").alias("set_id")))).alias("x")).select("a", "b", "x.*")
-    texts = asked.join(documents, "doc_id").select("a", "b", "set_id", "text")
+    texts = asked.hint("merge").join(documents, "doc_id").select("a", "b", "set_id", "text")
     grams = texts.mapInArrow(_text_grams, "a long, b long, set_id long, grams binary")
     sides = grams.groupBy("a", "b").agg(*(F.first(F.when(F.col("set_id") == F.col(s), F.col("grams")), True)
                                           .alias(f"grams_{s}") for s in "ab"))
@@ -207,36 +215,44 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     rows = stored(documents.mapInArrow(
-        _profiles, "doc_id long, n_shingles long, set_id long, bits binary, frequent array<long>"), "ngram_sets")
+        _profiles, "doc_id long, n_shingles long, set_id long, bits binary, frequent array<long>, "
+        + ", ".join(f"{p} long" for p in PARITY)), "ngram_sets")
     frequent = (rows.select(F.explode("frequent").alias("gram")).groupBy("gram").count()
                 .orderBy(F.desc("count"), "gram").limit(FREQUENT))
     last = spark.sparkContext.broadcast(np.sort(np.array([r[0] for r in frequent.collect()], np.int64).view(np.uint64)))
     known = rows.where("doc_id is not null and set_id is not null")
     sets = stored(known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                              F.first("bits").alias("bits")), "ngram_classes")
+                                              F.first("bits").alias("bits"), *(F.first(p).alias(p) for p in PARITY)), "ngram_classes")
 
     blocks = shuffle_partitions(spark)
     entries = documents.where("doc_id is not null").mapInArrow(
         _entries(last, blocks), "block int, grams binary, owners binary, places binary")
     shared = entries.repartition(blocks, "block").mapInArrow(_shared_columns, "gram long, set_id long, place int")
-    shared = stored(shared.join(sets.select("set_id", F.col("n_shingles").alias("n")), "set_id"), "ngram_columns")
+    before = F.lag("gram").over(Window.partitionBy("set_id").orderBy("place"))  # a window holds one text's n-grams
+    shared = stored(shared.join(sets.select("set_id", F.col("n_shingles").alias("n")), "set_id")
+                    .withColumn("before", before), "ngram_columns")
 
     def enough(x: str, y: str):
         """Whether two sets can still share enough from the places of a common n-gram on."""
         rest = F.least(F.col(f"{x}.n") - F.col(f"{x}.place"), F.col(f"{y}.n") - F.col(f"{y}.place"))
         return 7 * rest >= 3 * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
-    pivots = shared.groupBy("gram").agg(F.min(F.struct("set_id", "n", "place")).alias("p")).select("gram", "p.*")
-    pairs = (shared.alias("x").join(pivots.alias("y"), "gram").where((F.col("x.set_id") > F.col("y.set_id")) & enough("x", "y"))
-             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
+    # a column's pivot is the set that has it first, so that the most others can be alike
+    pivots = shared.groupBy("gram").agg(F.min(F.struct("place", "set_id", "n")).alias("p")).select("gram", "p.*")
+    pairs = (shared.alias("x").join(pivots.alias("y"), "gram").where((F.col("x.set_id") != F.col("y.set_id")) & enough("x", "y"))
+             .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct())
     links = stored(_linked(pairs, sets, documents), "ngram_links")
 
     labels = stored(connected(links).withColumnRenamed("node", "set_id"), "ngram_labels")
-    columns = shared.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    columns = shared.join(sets.select("set_id", *PARITY), "set_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = columns.groupBy("gram").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l <> m").select("gram")
     columns = stored(columns.join(mixed, "gram"), "ngram_columns")
+    # sets that share the n-gram before, too, have met there
+    first = ~F.col("x.before").eqNullSafe(F.col("y.before")) | F.col("x.before").isNull()
+    differ = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
     pairs = (columns.alias("x").join(columns.alias("y"), "gram")
-             .where((F.col("x.set_id") > F.col("y.set_id")) & (F.col("x.label") != F.col("y.label")) & enough("x", "y"))
+             .where((F.col("x.set_id") > F.col("y.set_id")) & (F.col("x.label") != F.col("y.label")) & first & enough("x", "y")
+                    & (7 * differ <= F.col("x.n") + F.col("y.n")))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     more = stored(_linked(pairs, sets, documents), "ngram_links")
 
