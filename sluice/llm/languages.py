@@ -155,7 +155,7 @@ def _languages(model: LanguageModel, batch, data, offsets, starts, ends, first,
     letters = np.bincount(row * count + labels, ends - starts, len(batch) * count).reshape(-1, count)
     best, total = letters.argmax(axis=1), letters.sum(axis=1)
     share = letters.max(axis=1) / np.maximum(total, 1)
-    ascii_letters = np.append(0, np.cumsum((data < 0x80) & LETTERS[data]))[offsets]
+    ascii_letters = np.append(np.int32(0), np.cumsum((data < 0x80) & LETTERS[data], dtype=np.int32))[offsets]
     names = []
     for i, (some, plain) in enumerate(zip(total > 0, np.diff(ascii_letters) > 0)):
         # beyond ASCII there are signs, too

@@ -38,6 +38,7 @@ WORDS = 5
 PERCENT = 75
 # So many of the most frequent n-grams come last in the order of columns; this bounds what is broadcast (2 MB).
 FREQUENT = 1 << 18
+PROFILE_BYTES = 4 << 20  # of text in which frequent n-grams are looked for
 PARITY = ("p0", "p1", "p2", "p3")
 ORDER_KEY = np.uint64(0xA0761D6478BD642F)
 
@@ -92,7 +93,7 @@ def differing_bits(a: bytes, b: bytes) -> int:
 
 def _profiles(batches) -> Iterator[pa.RecordBatch]:
     """Size, name and bits of every row's set; a slice's last row carries the n-grams that are frequent in it."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=PROFILE_BYTES):
         sets = shingle_sets(*text_bytes(batch.column("text")))
         grams, counts = np.unique(np.concatenate(sets), return_counts=True)
         frequent = [None] * (len(sets) - 1) + [grams[counts > 1].view(np.int64)]
