@@ -31,7 +31,7 @@ def jobs() -> dict:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "folder"]:
-                found[name.removesuffix("_job")] = fn
+                found[name] = fn
     return found
 
 

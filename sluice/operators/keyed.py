@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import is_decimal_text
 from sluice.operators.joins import lookup_join
-from sluice.operators.ranking import rank_in_groups, top_k_per_group
+from sluice.operators.ranking import extreme_before, rank_in_groups, top_k_per_group
 
 PUT, ADD, DELETE = "put", "add", "delete"
 BALANCE_TYPE = "decimal(38,6)"
@@ -38,6 +38,44 @@ def attributes_as_of(changes: DataFrame, as_of) -> DataFrame:
     return latest_attributes(changes.filter(F.col("changed_at") <= F.lit(as_of).cast("timestamp")))
 
 
+def attribute_history(changes: DataFrame) -> DataFrame:
+    """Every put that was current for some time, with the time from which and until which it was.
+
+    ``valid_to`` is the earliest time of the puts and deletes with a higher seq, since change times need not follow
+    the order of seq; NULL while the value is still current. A put replaced at or before its own time has no row.
+    """
+    decisive = (changes.filter(_op().isin(PUT, DELETE)).dropDuplicates(["seq"])
+                .select(*PAIR, "value", "seq", _op().alias("op"), F.col("changed_at").alias("valid_from")))
+    ended = extreme_before(decisive, PAIR, [F.desc("seq")], F.col("valid_from"), "valid_to")
+    return (ended.filter((F.col("op") == PUT) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+            .select(*PAIR, "value", "seq", "valid_from", "valid_to"))
+
+
+def compact_change_log(changes: DataFrame) -> DataFrame:
+    """The log reduced to two changes per (key, field) at most, from which all current state follows unchanged.
+
+    The last put or delete stays as it is. All adds become one at the place of the last add, with the exact sum of the
+    numeric adds after that put or delete. Deletions stay, so that older changes that arrive later can't undo them.
+    """
+    c = changes.select("seq", *PAIR, _op().alias("op"), "value", "changed_at")
+    is_base, is_add = F.col("op").isin(PUT, DELETE), F.col("op") == ADD
+    last = (c.groupBy(*PAIR)
+            .agg(F.max_by(F.when(is_base, F.struct("seq", "op", "value", "changed_at")), F.when(is_base, F.col("seq"))).alias("base"),
+                 F.max_by(F.when(is_add, F.struct("seq", "changed_at")), F.when(is_add, F.col("seq"))).alias("add"),
+                 F.count_if(is_add).alias("_adds")))
+    adds = c.filter(is_add & is_decimal_text("value")).select(*PAIR, "seq", "value").dropDuplicates(["seq"])
+    bases = last.filter("_adds > 0").select(*PAIR, F.col("base.seq").alias("base_seq"), "_adds")
+    sums = (lookup_join(adds, bases, PAIR, "inner", weight="_adds")
+            .filter(F.col("base_seq").isNull() | (F.col("seq") > F.col("base_seq")))
+            .groupBy(*PAIR).agg(F.sum(F.col("value").try_cast(BALANCE_TYPE)).alias("total")))
+    total = F.coalesce("total", F.lit(0)).cast(BALANCE_TYPE).cast("string")
+    added = F.struct(F.col("add.seq").alias("seq"), F.lit(ADD).alias("op"),
+                     F.regexp_replace(total, "[.]?0+$", "").alias("value"), F.col("add.changed_at").alias("changed_at"))
+    rows = F.array(F.col("base"), F.when(F.col("add").isNotNull(), added))
+    return (last.join(sums, PAIR, "left").select(*PAIR, F.inline(F.filter(rows, lambda x: x.isNotNull())))
+            .select("seq", *PAIR, "op", "value", "changed_at"))
+
+
 def entity_profiles(latest: DataFrame) -> DataFrame:
     """Per key: the attribute map, field names (ascending), values in the same order and the count."""
     entries = F.sort_array(F.collect_list(F.struct("field", "value")))

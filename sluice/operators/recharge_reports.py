@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sluice.functions.numbers import integer_percent, percent_half_up
 from sluice.functions.timefmt import parse_compact_millis, parse_compact_minute
 from sluice.operators.joins import lookup_join
-from sluice.operators.ranking import top_k_per_group
+from sluice.operators.ranking import extreme_before, top_k_per_group
 
 TOTAL_AMOUNT = "decimal(38,3)"
 
@@ -208,3 +208,19 @@ def late_arrivals(facts: DataFrame, threshold_minutes: float = 5) -> DataFrame:
             .withColumn("delay_ms", delay)
             .filter(F.col("delay_ms") > F.lit(threshold_minutes * 60000))
             .select("topic", "kafka_partition", "kafka_offset", "request_time", "kafka_ts", "delay_ms", "province"))
+
+
+def failure_streaks(facts: DataFrame, min_failures: int = 5) -> DataFrame:
+    """The longest runs of at least ``min_failures`` failed orders of a province, in the order of their request ids.
+
+    Records with one request id are one order, which failed if none of them succeeded. The failed orders of a run have
+    the same last success before them, which identifies the run.
+    """
+    orders = facts.groupBy("province", "request_id").agg(F.max("success").alias("success"))
+    succeeded = F.when(F.col("success") == 1, F.col("request_id"))
+    runs = extreme_before(orders, ["province"], [F.asc("request_id")], succeeded, "last_success", largest=True)
+    return (runs.filter(F.col("success") == 0).groupBy("province", "last_success")
+            .agg(F.min("request_id").alias("first_request_id"), F.max("request_id").alias("last_request_id"),
+                 F.count(F.lit(1)).alias("failures"))
+            .filter(F.col("failures") >= min_failures)
+            .select("province", "first_request_id", "last_request_id", "failures"))

@@ -90,3 +90,19 @@ STREAM_SET_MEMBERS = SET_MEMBERS
 SET_UNION = CHANGES + """
 SELECT DISTINCT 'set:union' AS key, member FROM sets WHERE key IN ('set:active_regions', 'set:000000', 'set:000001')
 """
+
+ATTRIBUTE_HISTORY = CHANGES + """
+, ended AS (
+  SELECT *, min(changed_at) OVER (PARTITION BY key, field ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to
+  FROM c WHERE op IN ('put', 'delete'))
+SELECT key, field, value, seq, changed_at AS valid_from, valid_to
+FROM ended WHERE op = 'put' AND (valid_to IS NULL OR valid_to > changed_at)
+"""
+
+COMPACT_CHANGE_LOG = CHANGES + """
+, last_adds AS (SELECT key, field, max(seq) AS seq, arg_max(changed_at, seq) AS changed_at FROM c WHERE op = 'add' GROUP BY key, field)
+SELECT seq, key, field, op, value, changed_at FROM c WHERE seq IN (SELECT seq FROM decided)
+UNION ALL
+SELECT l.seq, l.key, l.field, 'add', rtrim(rtrim(CAST(COALESCE(a.add_sum, 0)::DECIMAL(38,6) AS VARCHAR), '0'), '.'), l.changed_at
+FROM last_adds l LEFT JOIN add_sums a ON a.key = l.key AND a.field = l.field
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import attribute_store as store
+from sluice.operators import keyed as kv
 from sluice.operators import postings as po
 from sluice.operators import recharge as rc
 from sluice.operators import recharge_reports as rr
@@ -22,7 +23,7 @@ from sluice.plans import postings as posting_plans
 from sluice.plans import recharge as recharge_plans
 from sluice.session import run_folder
 from sluice.sinks import reports as sinks
-from sluice.sinks.facts import read_fact_table, store_fact_table
+from sluice.sinks.facts import merge_into_fact_table, read_fact_table, store_fact_table
 from sluice.sinks.tables import write_text_lines
 
 DEFAULT_CUTOFF = datetime(2026, 3, 5, tzinfo=timezone.utc)
@@ -137,3 +138,20 @@ def merge_attribute_changes(spark, folder, cutoff: datetime = DEFAULT_CUTOFF, ou
     store.merge_attribute_changes(spark, path, changes.filter(F.col("changed_at") <= at), 0)
     store.merge_attribute_changes(spark, path, changes.filter(F.col("changed_at") > at), 1)
     return store.current_attributes(spark, path)
+
+
+def compact_change_log(spark, folder, out: str | None = None):
+    """Write a change log that gives the same current state with two changes per key and field at most."""
+    path = _target(spark, "compact_change_log", out)
+    kv.compact_change_log(keyed_plans.changes(spark, folder)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_new_orders(spark, folder, cutoff: datetime = DEFAULT_CUTOFF, out: str | None = None):
+    """Store the orders that arrived up to ``cutoff``, then add those that arrived later to their days."""
+    root = _target(spark, "merge_new_orders", out)
+    messages, regions = recharge_plans.messages(spark, folder), recharge_plans.region_lookup(spark, folder)
+    early = F.col("kafka_ts") <= F.lit(cutoff).cast("timestamp")
+    store_fact_table(messages.filter(early), regions, root)
+    merge_into_fact_table(messages.filter(~early), regions, root)
+    return read_fact_table(spark, root)

@@ -37,6 +37,11 @@ def load_dimension(spark, folder):
     return region_lookup(spark, folder)
 
 
+def dimension_rejects(spark, folder):
+    """Lines of the region file that give no code and name, with a reason, for its keeper to mend."""
+    return dim.dimension_rejects(dimension_lines(spark, folder)).select("line_no", "line", "reason")
+
+
 def dimension_conflicts(spark, folder):
     """Codes defined on several lines of the region file, with every name and the winner."""
     return dim.dimension_conflicts(dimension_lines(spark, folder))
@@ -219,3 +224,8 @@ def orders_by_topic_daily(spark, folder):
     return (facts(spark, folder).groupBy("day", "topic")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("success").cast("long").alias("successes"),
                  F.sum("amount").cast("decimal(38,3)").alias("amount")))
+
+
+def failure_streaks(spark, folder, min_failures: int = 5):
+    """Outages: runs of failed orders of a region without a success between them."""
+    return rr.failure_streaks(facts(spark, folder), min_failures)

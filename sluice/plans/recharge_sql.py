@@ -330,3 +330,32 @@ SELECT day, topic, CAST(count(*) AS BIGINT) AS orders, CAST(sum(success) AS BIGI
        CAST(sum(amount) AS DECIMAL(38,3)) AS amount
 FROM facts GROUP BY day, topic
 """
+
+MERGE_NEW_ORDERS = RECHARGE_FACTS
+
+DIMENSION_REJECTS = ORDERS + r"""
+SELECT t.line_no, r.line, CASE WHEN t.body = '' THEN 'blank' ELSE 'too_few_tokens' END AS reason
+FROM dim_tokens t JOIN region_code_lines r USING (line_no)
+WHERE len(string_split_regex(t.body, '[ \t\n\r\v\f]+')) < 2
+"""
+
+FAILURE_STREAKS = ORDERS + """
+, requests AS (SELECT province, request_id, max(success) AS success FROM facts GROUP BY ALL),
+runs AS (SELECT *, sum(success) OVER (PARTITION BY province ORDER BY request_id) AS run FROM requests)
+SELECT province, min(request_id) AS first_request_id, max(request_id) AS last_request_id, CAST(count(*) AS BIGINT) AS failures
+FROM runs WHERE success = 0 GROUP BY province, run HAVING count(*) >= 5
+"""
+
+RESTART_DOUBLE_COUNTS = ORDERS + """
+, positions AS (
+  SELECT group_name, topic, kafka_partition, arg_max(until_offset, (committed_at, until_offset)) AS position,
+         max(until_offset) AS highest_position
+  FROM offset_commits GROUP BY ALL)
+SELECT p.*, CAST(count(o.topic) AS BIGINT) AS records,
+       CAST(count(o.topic) FILTER (WHERE outcome = 'accepted') AS BIGINT) AS orders,
+       CAST(COALESCE(sum(o.amount) FILTER (WHERE outcome = 'accepted'), 0) AS DECIMAL(38,3)) AS amount,
+       CAST(COALESCE(sum(o.success) FILTER (WHERE outcome = 'accepted'), 0) AS BIGINT) AS successes
+FROM positions p LEFT JOIN outcomes o ON o.topic = p.topic AND o.kafka_partition = p.kafka_partition
+     AND o.kafka_offset >= p.position AND o.kafka_offset < p.highest_position
+WHERE p.position < p.highest_position GROUP BY ALL
+"""

@@ -14,7 +14,7 @@ from sluice.operators import recharge as rc
 from sluice.plans.recharge import region_lookup
 from sluice.session import run_folder
 from sluice.sinks import reports as sinks
-from sluice.sources.streams import read_change_stream, read_event_stream
+from sluice.sources.streams import read_change_stream, read_event_stream as event_stream
 from sluice.streaming import keyed as ks
 from sluice.streaming.monitor import MonitorPaths, StreamSettings, await_all, read_output, run_monitor
 
@@ -24,16 +24,16 @@ FINITE = {"availableNow": True}
 def _monitor(spark: SparkSession, folder: str, outputs: tuple[str, ...], job: str,
              settings: StreamSettings | None = None) -> str:
     root = run_folder(spark, job)
-    run_monitor(spark, lambda: read_event_stream(spark, folder, topics=None), region_lookup(spark, folder), root,
+    run_monitor(spark, lambda: event_stream(spark, folder, topics=None), region_lookup(spark, folder), root,
                 settings or StreamSettings(trigger=FINITE), outputs=outputs)
     return root
 
 
-def read_event_stream_job(spark, folder):
+def read_event_stream(spark, folder):
     """Every distinct landed record read through the stream, persisted by a file sink."""
     root = run_folder(spark, "read_event_stream")
     paths = MonitorPaths(root)
-    records = (read_event_stream(spark, folder)
+    records = (event_stream(spark, folder)
                .select(*rc.RECORD_KEY, "kafka_ts", "value").dropDuplicates(rc.RECORD_KEY))
     q = (records.writeStream.outputMode("append").trigger(**FINITE).format("parquet")
          .option("checkpointLocation", paths.checkpoint("records")).option("path", paths.out("records")).start())

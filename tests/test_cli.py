@@ -7,6 +7,7 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.splitlines()
     assert len(listed) == len(jobs()) >= 80
+    assert {"salary_report_job", "read_event_stream"} <= set(jobs())
     assert all(len(line.split(None, 1)) == 2 for line in listed)
 
 

@@ -86,3 +86,16 @@ def test_attribute_store_merges_are_order_safe_and_repeatable(spark, scratch):
     both = old.unionByName(late)
     assert got == sorted(tuple(r) for r in kv.latest_attributes(both).collect())
     assert got == [("u", "a", "older", 2), ("v", "a", "new", 8)]
+
+
+def test_a_compacted_log_gives_the_same_state(spark, data_root):
+    from sluice.operators import keyed as kv
+    from sluice.sources.tables import read_table
+
+    log = read_table(spark, f"{data_root}/odd", "kv_changes")
+    compact = kv.compact_change_log(log).cache()
+    rows = lambda df: sorted(map(repr, df.collect()))
+    for state in (kv.latest_attributes, kv.current_members, kv.board_scores,
+                  lambda c: kv.counter_balances(c).select("key", "field", "balance")):
+        assert rows(state(log)) == rows(state(compact))
+    assert rows(kv.compact_change_log(compact)) == rows(compact)

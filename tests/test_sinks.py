@@ -123,3 +123,19 @@ def test_an_empty_rewrite_replaces_a_batch(spark, scratch):
     sinks.write_hourly_failures(rows.limit(0), f"{scratch}/hours", 1)
     read = sinks.read_batches(spark, f"{scratch}/hours")
     assert dict(read.dtypes)["batch_id"] == "bigint" and [r.batch_id for r in read.collect()] == [2]
+
+
+def test_merged_orders_join_their_day_once(spark, scratch):
+    from samples import EVENT_LINES
+    from sluice.sinks.facts import merge_into_fact_table, read_fact_table, store_fact_table
+
+    dimension = dim.load_dimension(lines_df(spark, DIMENSION_LINES))
+    store_fact_table(messages_df(spark), dimension, scratch)
+    first = read_fact_table(spark, scratch).collect()
+    late = messages_df(spark, lines=[EVENT_LINES[4], "no json (made up for the test)"], first_offset=100)
+    for load in (late.unionByName(late), late, messages_df(spark)):
+        merge_into_fact_table(load, dimension, scratch)
+    after = read_fact_table(spark, scratch).collect()
+    assert sorted(r for r in after if r.kafka_offset != 100) == sorted(first) and len(after) == len(first) + 1
+    assert {r.day for r in after if r.kafka_offset == 100} == {"20240102"}
+    assert sorted(r.kafka_offset for r in spark.read.parquet(f"{scratch}/rejects").collect()) == [7, 101]

@@ -78,3 +78,17 @@ def test_weighted_split_spreads_only_hot_keys(spark):
             spark.conf.set(k, v)
     tasks = {r.grp: r.tasks for r in per_task}
     assert tasks["g1"] == 1 and tasks["hot"] > 1
+
+
+def test_looking_back_over_a_group_that_spans_pieces(spark):
+    from pyspark.sql import functions as F
+    from sluice.operators.ranking import extreme_before
+
+    rows = [(g, i, (i * 37) % 101 if i % 3 else None) for g, n in (("a", 3), ("hot", 400), (None, 50), ("z", 1)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i int, v int")
+    for largest, pick in ((False, min), (True, max)):
+        got = extreme_before(df, ["g"], [F.asc("i")], F.col("v"), "before", largest=largest, pieces=7).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            seen = [v for g, i, v in rows if g == r.g and i < r.i and v is not None]
+            assert r.before == (pick(seen) if seen else None)
