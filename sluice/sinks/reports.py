@@ -37,28 +37,38 @@ def totals_row(keyed: DataFrame) -> DataFrame:
                      F.coalesce(v["reChargeSuccessCounts"], F.lit(0)).cast("long").alias("success_count"))
 
 
-def write_minute_trend(per_minute: DataFrame, path: str, batch_id: int = 0) -> None:
-    """Publish minute counts as (key = day, field = minute, value = orders), replacing existing fields."""
-    rows = per_minute.select(F.col("day").alias("key"), F.col("minute").alias("field"),
+def minutes_as_keys(per_minute: DataFrame) -> DataFrame:
+    """Minute counts as (key = day, field = minute, value = orders)."""
+    return per_minute.select(F.col("day").alias("key"), F.col("minute").alias("field"),
                              F.col("orders").cast("long").alias("value"))
-    write_keyed_versions(rows, path, batch_id)
+
+
+def write_minute_trend(per_minute: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Publish minute counts under day and minute, replacing existing fields."""
+    write_keyed_versions(minutes_as_keys(per_minute), path, batch_id)
 
 
 def read_minute_trend(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed_current(spark, path, ["key", "field"]).select("key", "field", "value")
 
 
+def top_province_rows(ranking: DataFrame) -> DataFrame:
+    return ranking.select("province", F.col("orders").cast("long").alias("count"),
+                          F.col("success_rate").cast("double").alias("success"))
+
+
+def hourly_failure_rows(failures: DataFrame) -> DataFrame:
+    return failures.select("province", F.col("hour").alias("times"), F.col("failures").cast("long").alias("counts"))
+
+
 def write_top_provinces(ranking: DataFrame, path: str, batch_id: int = 0) -> None:
     """Append a ranking to the ``top10(province, count, success)`` folder, replacing the same batch."""
-    rows = ranking.select("province", F.col("orders").cast("long").alias("count"),
-                          F.col("success_rate").cast("double").alias("success"))
-    write_batch_partition(rows, path, batch_id)
+    write_batch_partition(top_province_rows(ranking), path, batch_id)
 
 
 def write_hourly_failures(failures: DataFrame, path: str, batch_id: int = 0) -> None:
     """Append ``provinceHours(province, times, counts)`` rows, replacing the same batch."""
-    rows = failures.select("province", F.col("hour").alias("times"), F.col("failures").cast("long").alias("counts"))
-    write_batch_partition(rows, path, batch_id)
+    write_batch_partition(hourly_failure_rows(failures), path, batch_id)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

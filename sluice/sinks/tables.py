@@ -4,7 +4,8 @@ Plain Parquet folders have no upsert, so keyed outputs are stored as versions: e
 its rows in the folder ``batch_id=N`` and replaces what was there, so rewriting a batch
 (a replay after a crash, or the same batch job run twice) replaces that batch instead of adding to
 it. The current table is the newest version of every key, with deletions recorded as tombstones.
-A write costs only the size of its batch; ``compact_keyed`` folds old versions when they pile up.
+A write costs only the size of its batch; ``compact_keyed`` folds old versions when they pile up,
+and ``publish_keyed`` does so by itself for streams that write without end.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 BATCH = "batch_id"
 TOMBSTONE = "_deleted"
+SLOT = "slot"
+FOLD_EVERY = 100
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -24,13 +27,36 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
     df.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH}={int(batch_id)}")
 
 
+def _with_tombstones(df: DataFrame, deleted_col: str | None) -> DataFrame:
+    if deleted_col is None:
+        return df.withColumn(TOMBSTONE, F.lit(False))
+    return df.withColumn(TOMBSTONE, F.coalesce(F.col(deleted_col), F.lit(False))).drop(deleted_col)
+
+
 def write_keyed_versions(df: DataFrame, path: str, batch_id: int, deleted_col: str | None = None) -> None:
     """Record new values for the keys in ``df``; rows whose ``deleted_col`` is true become tombstones."""
-    if deleted_col is None:
-        rows = df.withColumn(TOMBSTONE, F.lit(False))
-    else:
-        rows = df.withColumn(TOMBSTONE, F.coalesce(F.col(deleted_col), F.lit(False))).drop(deleted_col)
-    write_batch_partition(rows, path, batch_id)
+    write_batch_partition(_with_tombstones(df, deleted_col), path, batch_id)
+
+
+def publish_keyed(df: DataFrame, path: str, batch_id: int, key_cols: Sequence[str], deleted_col: str | None = None,
+                  fold_every: int = FOLD_EVERY) -> None:
+    """Record a micro-batch's values in a table that has at most ``2 * fold_every`` versions however long it runs.
+
+    Versions take turns in two sets of ``fold_every`` folders. The first version of a set also takes over the newest
+    version of every key from the other set, whose folders are then written over one by one. So a replayed batch finds
+    all that it folded the first time and writes the same folder again. Batch ids must follow each other, as those of
+    a streaming query do.
+    """
+    rows = _with_tombstones(df, deleted_col).withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+    slot = batch_id % (2 * fold_every)
+    if batch_id and batch_id % fold_every == 0:
+        first = (slot + fold_every) % (2 * fold_every)
+        # the filter on the folders' own column keeps the one that is written from being read
+        before = df.sparkSession.read.parquet(path).filter(F.col(SLOT).between(first, first + fold_every - 1)).drop(SLOT)
+        values = [c for c in rows.columns if c not in key_cols]
+        rows = (before.unionByName(rows).groupBy(*key_cols).agg(F.max_by(F.struct(*values), BATCH).alias("v"))
+                .select(*key_cols, "v.*"))
+    rows.write.mode("overwrite").parquet(f"{path}/{SLOT}={slot}")
 
 
 def read_keyed_current(spark: SparkSession, path: str, key_cols: Sequence[str],
@@ -40,7 +66,7 @@ def read_keyed_current(spark: SparkSession, path: str, key_cols: Sequence[str],
     Versions are ordered by ``newest_by``: the batch id by default, or a column of the rows such
     as a change sequence number, in which case an older change written later never wins.
     """
-    versions = spark.read.parquet(path)
+    versions = spark.read.parquet(path).drop(SLOT)
     values = [c for c in versions.columns if c not in set(key_cols) | {BATCH}]
     order = F.col(BATCH) if newest_by == BATCH else F.struct(newest_by, BATCH)
     latest = versions.groupBy(*key_cols).agg(F.max_by(F.struct(*values), order).alias("v"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators import keyed as kv
-from sluice.sinks.tables import read_keyed_current, write_batch_partition, write_keyed_versions
+from sluice.operators.joins import lookup_join
+from sluice.sinks.tables import publish_keyed, read_keyed_current, write_batch_partition
 
 
 def _op() -> F.Column:
@@ -38,7 +39,7 @@ def start_latest_attributes(changes: DataFrame, out: str, checkpoint: str, trigg
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("key", "field", "value", "seq", (F.col("op") == kv.DELETE).alias("_gone"))
-        write_keyed_versions(rows, out, batch_id, deleted_col="_gone")
+        publish_keyed(rows, out, batch_id, ["key", "field"], deleted_col="_gone")
 
     return _start(winners, checkpoint, trigger, "update", publish)
 
@@ -55,7 +56,7 @@ def start_set_members(changes: DataFrame, out: str, checkpoint: str, trigger: di
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("key", "member", (F.col("last_op") == kv.DELETE).alias("_gone"))
-        write_keyed_versions(rows, out, batch_id, deleted_col="_gone")
+        publish_keyed(rows, out, batch_id, ["key", "member"], deleted_col="_gone")
 
     return _start(last, checkpoint, trigger, "update", publish)
 
@@ -63,7 +64,7 @@ def start_set_members(changes: DataFrame, out: str, checkpoint: str, trigger: di
 def read_set_members(spark: SparkSession, out: str) -> DataFrame:
     members = read_keyed_current(spark, out, ["key", "member"]).select("key", "member")
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("set_size"))
-    return members.join(sizes, "key").select("key", "member", "set_size")
+    return lookup_join(members, sizes, ["key"], "inner", weight="set_size").select("key", "member", "set_size")
 
 
 def start_change_store(changes: DataFrame, store: str, checkpoint: str, trigger: dict) -> StreamingQuery:

@@ -8,9 +8,9 @@ the staged table, so each one resumes from its own saved position and a restart
 counts:
 
 * totals and region counters live in Spark's aggregation state and are published as absolute
-  values (versions keyed by batch id), so a replayed batch rewrites the same values;
-* per-batch rankings are written under ``batch_id=N`` with dynamic partition overwrite, so a
-  replayed batch replaces its own rows;
+  values, so a replayed batch rewrites the same values; old versions are folded as it runs;
+* per-batch rankings are written under ``batch_id=N``, or to a relational table if one is given,
+  and a replayed batch replaces its own rows;
 * rejects go to a Parquet file sink, whose commit log makes them exactly once.
 
 Copies of a landed record are dropped by a streaming de-duplication on the record key. Without a
@@ -32,7 +32,7 @@ from sluice.functions.timefmt import parse_compact_millis
 from sluice.operators import recharge as rc
 from sluice.operators import recharge_reports as rr
 from sluice.sinks import reports as sinks
-from sluice.sinks.tables import read_keyed_current, write_keyed_versions
+from sluice.sinks.tables import delete_then_append_jdbc, publish_keyed, read_keyed_current, write_batch_partition
 
 DEFAULT_INTERVAL = "5 seconds"
 STAGE = "records"
@@ -74,8 +74,11 @@ class MonitorPaths:
 
 @dataclass
 class StreamSettings:
+    """With ``report_url``, a JDBC address, the per-batch reports go to that database's tables instead of folders."""
     trigger: dict = field(default_factory=lambda: {"processingTime": DEFAULT_INTERVAL})
     dedupe_delay: str | None = None
+    report_url: str | None = None
+    report_properties: dict[str, str] = field(default_factory=dict)
 
 
 def stream_records(messages: DataFrame, settings: StreamSettings, keep: tuple[str, ...] = ("kafka_ts",),
@@ -122,12 +125,8 @@ def staged_rows(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
 
     The folder is created up front so outputs can start before the first staged batch lands.
     """
-    try:
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(paths.out(STAGE))
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
-    except Exception:
-        pass  # without JVM access the staging query creates the folder on its first batch
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.out(STAGE))
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return spark.readStream.schema(STAGED_SCHEMA).parquet(paths.out(STAGE))
 
 
@@ -146,27 +145,32 @@ def start_totals(facts: DataFrame, paths: MonitorPaths, settings: StreamSettings
     target = paths.out("totals")
     totals = rr.recharge_totals(facts)
     return _start(totals, "totals", paths, settings, "complete",
-                  lambda df, batch_id: sinks.write_totals(df, target, batch_id))
+                  lambda df, batch_id: publish_keyed(sinks.totals_as_keys(df), target, batch_id, ["key"]))
 
 
 def start_minute_trend(facts: DataFrame, paths: MonitorPaths, settings: StreamSettings) -> StreamingQuery:
     """Changed minutes are emitted each batch (update mode) with their cumulative counts."""
     target = paths.out("minute_trend")
     return _start(rr.orders_per_minute(facts), "minute_trend", paths, settings, "update",
-                  lambda df, batch_id: sinks.write_minute_trend(df, target, batch_id))
+                  lambda df, batch_id: publish_keyed(sinks.minutes_as_keys(df), target, batch_id, ["key", "field"]))
 
 
-def start_keyed_aggregate(rows: DataFrame, name: str, paths: MonitorPaths, settings: StreamSettings) -> StreamingQuery:
+def start_keyed_aggregate(rows: DataFrame, name: str, key_cols: list[str], paths: MonitorPaths,
+                          settings: StreamSettings) -> StreamingQuery:
     """Publish the changed rows of a keyed streaming aggregate as versions of a keyed table."""
     target = paths.out(name)
     return _start(rows, name, paths, settings, "update",
-                  lambda df, batch_id: write_keyed_versions(df, target, batch_id))
+                  lambda df, batch_id: publish_keyed(df, target, batch_id, key_cols))
 
 
 def start_batch_reports(facts: DataFrame, paths: MonitorPaths, settings: StreamSettings,
                         n: int = 10, with_hourly_failures: bool = True, as_coded: bool = False) -> StreamingQuery:
     """Rank regions within each micro-batch alone and append the ranking tagged with the batch id."""
-    top10, hours = paths.out("top10"), paths.out("provinceHours")
+    def publish(rows: DataFrame, table: str, batch_id: int) -> None:
+        if settings.report_url:
+            delete_then_append_jdbc(rows, settings.report_url, table, batch_id, settings.report_properties)
+        else:
+            write_batch_partition(rows, paths.out(table), batch_id)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -175,9 +179,9 @@ def start_batch_reports(facts: DataFrame, paths: MonitorPaths, settings: StreamS
             ranking = rr.top_provinces_as_coded(success, n) if as_coded else rr.top_provinces(success, n)
             if as_coded:
                 ranking = ranking.withColumn("success_rate", F.col("success_rate").cast("double"))
-            sinks.write_top_provinces(ranking, top10, batch_id)
+            publish(sinks.top_province_rows(ranking), "top10", batch_id)
             if with_hourly_failures:
-                sinks.write_hourly_failures(rr.hourly_failures(batch), hours, batch_id)
+                publish(sinks.hourly_failure_rows(rr.hourly_failures(batch)), "provinceHours", batch_id)
         finally:
             batch.unpersist()
 
@@ -196,7 +200,7 @@ def start_read_positions(messages: DataFrame, paths: MonitorPaths, settings: Str
     """Next offset to read per topic and partition, published as it advances."""
     positions = (messages.groupBy("topic", "kafka_partition")
                  .agg((F.max("kafka_offset") + 1).alias("until_offset"), F.max("kafka_ts").alias("last_ts")))
-    return start_keyed_aggregate(positions, "read_positions", paths, settings)
+    return start_keyed_aggregate(positions, "read_positions", ["topic", "kafka_partition"], paths, settings)
 
 
 def start_windowed_orders(facts: DataFrame, paths: MonitorPaths, settings: StreamSettings,
@@ -234,9 +238,10 @@ def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: st
     When two or more outputs need the parsed records they share a staging query. With a finite
     trigger (availableNow) it runs to completion before the outputs start; with a processing-time
     trigger all queries run side by side and the outputs follow the staged table one trigger
-    behind. A single output reads the source directly.
+    behind. A single output reads the source directly. The region dimension is loaded once.
     """
     settings = settings or StreamSettings()
+    dimension = dimension.persist()
     paths = MonitorPaths(root)
     finite = "availableNow" in settings.trigger or "once" in settings.trigger
     use_stage = sum(1 for name in outputs if name in FACT_OUTPUTS) > 1
@@ -262,15 +267,15 @@ def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: st
         elif name == "batch_reports":
             started.append(start_batch_reports(facts, paths, settings))
         elif name == "hourly_failures":
-            started.append(start_keyed_aggregate(rr.hourly_failures(facts), name, paths, settings))
+            started.append(start_keyed_aggregate(rr.hourly_failures(facts), name, ["province", "hour"], paths, settings))
         elif name == "province_success":
             counts = facts.groupBy("province").agg(F.count(F.lit(1)).alias("orders"),
                                                    F.sum("success").cast("long").alias("successes"))
-            started.append(start_keyed_aggregate(counts, name, paths, settings))
+            started.append(start_keyed_aggregate(counts, name, ["province"], paths, settings))
         elif name == "dedup_requests":
             per_request = facts.groupBy("request_id").agg(F.count(F.lit(1)).alias("copies"),
                                                           F.min("kafka_ts").alias("first_ts"))
-            started.append(start_keyed_aggregate(per_request, name, paths, settings))
+            started.append(start_keyed_aggregate(per_request, name, ["request_id"], paths, settings))
         elif name == "windowed_orders":
             started.append(start_windowed_orders(facts, paths, settings))
         else:

@@ -8,7 +8,7 @@ from samples import DIMENSION_LINES, lines_df, messages_df
 from sluice.operators import recharge as rc
 from sluice.operators import recharge_reports as rr
 from sluice.sinks import reports as sinks
-from sluice.sinks.tables import delete_then_append_jdbc, read_keyed_current, write_keyed_versions
+from sluice.sinks.tables import delete_then_append_jdbc, publish_keyed, read_keyed_current, write_keyed_versions
 from sluice.sources import dimension as dim
 from sluice.sources.lines import read_text_lines
 
@@ -44,6 +44,20 @@ def test_keyed_versions_apply_tombstones(spark, scratch):
     assert sorted(tuple(r) for r in read_keyed_current(spark, scratch, ["key"]).collect()) == [("k2", "b"), ("k3", "c")]
 
 
+def test_published_versions_stay_bounded(spark, scratch):
+    expected = {}
+    for batch in range(14):
+        rows = [("total", batch, False), (f"k{batch % 5}", batch, batch % 3 == 0)] + [("once", 0, False)] * (batch == 0)
+        df = spark.createDataFrame(rows, "key string, v long, gone boolean")
+        for _ in range(1 + (batch % 3 == 0)):  # each fold is replayed
+            publish_keyed(df, scratch, batch, ["key"], deleted_col="gone", fold_every=3)
+        expected |= {k: None if gone else v for k, v, gone in rows}
+        got = {r.key: r.v for r in read_keyed_current(spark, scratch, ["key"]).collect()}
+        assert got == {k: v for k, v in expected.items() if v is not None}
+    folders = [f for f in os.listdir(scratch.replace("file:", "")) if f.startswith("slot=")]
+    assert len(folders) == 6
+
+
 def test_jdbc_delete_then_append(spark, scratch):
     url = f"jdbc:derby:{scratch.replace('file:', '')}/derby;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
