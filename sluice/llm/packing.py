@@ -13,8 +13,10 @@ import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain, filterfalse
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ TIERS = (128, 256, 512, 1024, 2048)
 END = 1
 STEP_TOKENS = 64 * LENGTH
 CACHED_WORDS = 1_000_000  # about 200 MB
+IDLE_SECONDS = 5.0
 COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
            "tier int, step_group long")
 
@@ -87,6 +90,26 @@ def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
+_idle: list[Timer] = []
+
+
+@contextmanager
+def known_words(path: str) -> Iterator[WordTokens]:
+    """The words that this Python worker has met; forgotten once it has packed nothing for a while.
+
+    Workers outlive a job, and what they hold is missing to the jobs that they serve next.
+    """
+    while _idle:
+        _idle.pop().cancel()
+    try:
+        yield word_tokens(path)
+    finally:
+        timer = Timer(IDLE_SECONDS, word_tokens.cache_clear)
+        timer.daemon = True
+        timer.start()
+        _idle.append(timer)
+
+
 class Packer:
     """Packs pieces (tokens, key) of at most LENGTH tokens; `key` says where a piece comes from."""
 
@@ -145,7 +168,7 @@ class Packer:
 
 def _packed(vocabulary: str):
     def pack(batches) -> Iterator[pa.RecordBatch]:
-        words, packer = word_tokens(vocabulary), Packer()
+        packer = Packer()
         first = TaskContext.get().partitionId() << 33
         sequence = tokens = 0
 
@@ -164,12 +187,13 @@ def _packed(vocabulary: str):
             schema = pa.schema([(n, {"long": pa.int64(), "int": pa.int32()}[k]) for n, k in map(str.split, COLUMNS.split(", "))])
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
-        for batch in text_slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.ids(batch.column("text").to_pylist())):
-                for start in range(0, len(ids), LENGTH):
-                    packer.add((doc_id, ids), start, min(LENGTH, len(ids) - start))
-            if found := list(rows(False)):
-                yield batch_of(found)
+        with known_words(vocabulary) as words:
+            for batch in text_slices(batches):
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.ids(batch.column("text").to_pylist())):
+                    for start in range(0, len(ids), LENGTH):
+                        packer.add((doc_id, ids), start, min(LENGTH, len(ids) - start))
+                if found := list(rows(False)):
+                    yield batch_of(found)
         if found := list(rows(True)):
             yield batch_of(found)
     return pack
