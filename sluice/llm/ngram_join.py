@@ -38,7 +38,8 @@ WORDS = 5
 PERCENT = 75
 # So many of the most frequent n-grams come last in the order of columns; this bounds what is broadcast (2 MB).
 FREQUENT = 1 << 18
-PROFILE_BYTES = 4 << 20  # of text in which frequent n-grams are looked for
+PROFILE_BYTES = 2 << 20  # of text in which frequent n-grams are looked for
+ENTRY_BYTES = 1 << 20  # of text whose n-grams are held at once
 PARITY = ("p0", "p1", "p2", "p3")
 ORDER_KEY = np.uint64(0xA0761D6478BD642F)
 
@@ -111,7 +112,7 @@ def _entries(frequent, blocks: int):
     """Deals the leading n-grams of every set to blocks of columns; equal sets of one task are sent once."""
     def deal(batches) -> Iterator[pa.RecordBatch]:
         last, seen = frequent.value, set()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=ENTRY_BYTES):
             grams, owners, places = [], [], []
             for s in shingle_sets(*text_bytes(batch.column("text"))):
                 if not len(s) or (name := set_name(s)) in seen:
