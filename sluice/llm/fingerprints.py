@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -106,6 +106,17 @@ def _edited(doc_id, text: str, hashes: PrefixHashes, own: str, following: str, n
             likeness(own, next_own), hashes.common_extension(0, edited, 0))
 
 
+def _bounds_up_to(bounds: list[int]) -> Column:
+    """How many of the sorted bounds are at or below the row's doc_id."""
+    known = np.unique(np.array(bounds, np.int64))
+
+    @F.pandas_udf(IntegerType())
+    def count(doc_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(known, doc_id.to_numpy(np.int64), "right"), dtype="int32")
+
+    return count(F.coalesce("doc_id", F.lit(0)))  # with a null among them, pandas would make the ids doubles
+
+
 def compare_with_next(documents: DataFrame) -> DataFrame:
     """Fingerprints of every text, of the text with its last quarter replaced, and how alike they are.
 
@@ -119,24 +130,20 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     parts = shuffle_partitions(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     shares = [i / parts for i in range(parts)]
-    found = rows.agg(F.percentile_approx("doc_id", shares, 100 * parts).alias("q"), F.min("doc_id").alias("least"),
+    found = rows.agg(F.percentile_approx("doc_id", shares, 100 * parts).alias("q"),
                      F.count(F.when(F.col("doc_id").isNull(), 1)).alias("missing")).first()
-    bounds = sorted({*(found["q"] or []), *([] if found["least"] is None else [found["least"]])})
-    if found["missing"] or not bounds:
-        bounds = [None, *bounds]
-    known = np.array([b for b in bounds if b is not None], np.int64)
-    missing = len(bounds) - len(known)
-
-    @F.pandas_udf(IntegerType())
-    def part(doc_id: pd.Series) -> pd.Series:
-        place = np.searchsorted(known, doc_id.fillna(0).to_numpy(np.int64), "right") - 1 + missing
-        return pd.Series(np.where(doc_id.isna(), 0, place), dtype="int32")
-
-    first = rows.where(F.col("doc_id").isin(known.tolist()) | F.col("doc_id").isNull())
+    # quantiles are computed as doubles, which don't hold every id; a range begins at the least id that is in it
+    ranges = rows.where("doc_id is not null").groupBy(_bounds_up_to(found["q"] or [])).agg(F.min("doc_id").alias("least"))
+    known = sorted(r["least"] for r in ranges.collect())
+    missing = int(found["missing"] > 0 or not known)
+    bounds = len(known) + missing
+    part = F.when(F.col("doc_id").isNull(), 0).otherwise(_bounds_up_to(known) - 1 + missing)
+
+    first = rows.where(F.col("doc_id").isin(known) | F.col("doc_id").isNull())
     heads = first.groupBy("doc_id").agg(F.min("text").alias("text"))
-    dealt = rows.withColumns({"part": part("doc_id"), "head": F.lit(False)}).unionByName(
-        heads.withColumns({"part": F.pmod(part("doc_id") - 1, F.lit(len(bounds))), "head": F.lit(True)}))
-    return (dealt.repartitionById(len(bounds), "part").sortWithinPartitions("head", "doc_id", "text")
+    dealt = rows.withColumns({"part": part, "head": F.lit(False)}).unionByName(
+        heads.withColumns({"part": F.pmod(part - 1, F.lit(bounds)), "head": F.lit(True)}))
+    return (dealt.repartitionById(bounds, "part").sortWithinPartitions("head", "doc_id", "text")
             .mapInArrow(_compared, COLUMNS))
 
 

@@ -51,6 +51,22 @@ def test_fingerprints_of_edited_texts(documents, empty):
     assert compare_with_next(empty).count() == 0 and compare_with_next(documents.where("doc_id = 7")).count() == 1
 
 
+def test_documents_with_ids_beyond_doubles_are_all_compared(spark):
+    rng = random.Random(5)
+    ids = sorted(rng.sample(range(1 << 62, (1 << 62) + 5000), 1000))
+    rows = [(None, "none"), *((i, f"text of {i}") for i in ids)]
+    expected = []
+    for (doc_id, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
+        cut = len(text) // 4
+        expected.append((doc_id, hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest()))
+    for skipped in (0, 1):  # with and without a missing id
+        if skipped:
+            doc_id, text = rows[-1]
+            expected = [*expected[1:-1], (doc_id, hashlib.sha256((text[:len(text) - len(text) // 4] + rows[1][1][:len(text) // 4]).encode()).hexdigest())]
+        got = compare_with_next(spark.createDataFrame(rng.sample(rows[skipped:], len(rows) - skipped), "doc_id long, text string")).collect()
+        assert sorted(map(repr, expected)) == sorted(repr((r.doc_id, r.edited_sha256)) for r in got)
+
+
 def test_packing_holds_every_token_once_without_padding(documents, empty):
     from tokenizers import Tokenizer
 
