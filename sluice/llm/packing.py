@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain, filterfalse
 from threading import Timer
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,11 @@ COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens lon
            "tier int, step_group long")
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether the vocabulary sees a letter at the end; it splits some letters into a letter and a mark."""
+    return word[-1].isascii() or normalize("NFC", word[-1]).lower()[-1].isalpha()
+
+
 class WordTokens(dict):
     """The ids of a word as little-endian 32-bit numbers; words are tokenised when first met.
 
@@ -68,7 +74,7 @@ class WordTokens(dict):
             self.clear()
             new.update(*texts)
         # a stop or comma right behind a letter is a token of its own
-        marked = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()]
+        marked = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha() and _ends_in_letter(w[:-1])]
         parts = (new.difference(marked) | {w[:-1] for w in marked} | {".", ","}).difference(self)
         letters = [w for w in parts if w.isalpha()]
         self._learn_others(list(parts.difference(letters)))

@@ -67,12 +67,14 @@ def test_documents_with_ids_beyond_doubles_are_all_compared(spark):
         assert sorted(map(repr, expected)) == sorted(repr((r.doc_id, r.edited_sha256)) for r in got)
 
 
-def test_packing_holds_every_token_once_without_padding(documents, empty):
+def test_packing_holds_every_token_once_without_padding(spark, documents, empty):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = documents.where("doc_id is not null").dropDuplicates(["doc_id"]).cache()
+    # in lower case or composed, some letters end in a mark, which the vocabulary joins with a stop
+    marks = spark.createDataFrame([(900, "ALİ. ALİ, ALİ \u0958. É."), (901, "ali. É,")], "doc_id long, text string")
+    texts = documents.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text").unionByName(marks).cache()
     pieces = {}
     sequences = {}
     for r in pack_documents(texts, path).collect():
