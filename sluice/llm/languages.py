@@ -8,8 +8,11 @@ The text's language is the one that labels most of its letters.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from unicodedata import name, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,26 @@ def _script_table() -> np.ndarray:
 SCRIPT = _script_table()
 
 
+@lru_cache(maxsize=1)
+def letter_scripts() -> np.ndarray:
+    """A number for the script of each code point, after the first word of its name; 0 for all that isn't a letter.
+
+    SCRIPT is coarser, since it has to choose among learned languages only.
+    """
+    numbers: dict[str, int] = {}
+    table = np.zeros(sys.maxunicode + 1, np.uint16)
+    for code in range(len(table)):
+        if chr(code).isalpha():
+            plain = normalize("NFKC", chr(code))[0]
+            table[code] = numbers.setdefault(name(plain, "").split(" ")[0], len(numbers) + 1)
+    return table
+
+
+def scripts_of(data: np.ndarray) -> np.ndarray:
+    """The script number of every code point in UTF-8 bytes."""
+    return letter_scripts()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")]
+
+
 def trigrams(data: np.ndarray) -> np.ndarray:
     """A feature number for the three bytes around each place, in lower case; all that isn't a letter is alike."""
     folded = np.where(LETTERS[data], LOWER[data], 0x20).astype(np.uint32)
@@ -58,6 +81,7 @@ class LanguageModel:
     languages: list[str]
     chances: np.ndarray  # log chance by feature and language
     scripts: np.ndarray  # whether a language is written in a script, by script and language
+    written: np.ndarray  # whether any language is written in a script, by its number in letter_scripts
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A score for each word and language; a longer word counts more, as the root of its length."""
@@ -104,19 +128,21 @@ def viterbi(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -> np
 
 def _counts(batches) -> Iterator[pa.RecordBatch]:
     """Trigram and script counts of each language in the task's texts."""
-    found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    found: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+    numbers = int(letter_scripts().max()) + 1
     for batch in text_slices(batches):
         data, offsets = text_bytes(batch.column("text"))
         for lang, low, high in zip(batch.column("lang").to_pylist(), offsets.tolist(), offsets[1:].tolist()):
             text = data[low:high]
             letters = LETTERS[text]
             starts = letters & ~np.append(False, letters[:-1])[:len(letters)]
-            grams, scripts = found.setdefault(lang, (np.zeros(FEATURES, np.int64), np.zeros(len(SCRIPTS), np.int64)))
+            grams, scripts, signs = found.setdefault(lang, tuple(np.zeros(n, np.int64) for n in (FEATURES, len(SCRIPTS), numbers)))
             np.add.at(grams, trigrams(text)[letters], 1)
             np.add.at(scripts, SCRIPT[text[starts]], 1)
+            signs += np.bincount(scripts_of(text), minlength=numbers)
     if found:
-        yield pa.record_batch({"lang": pa.array(found), "grams": pa.array([g.tobytes() for g, _ in found.values()], pa.binary()),
-                               "scripts": pa.array([s.tobytes() for _, s in found.values()], pa.binary())})
+        columns = zip(("grams", "scripts", "signs"), zip(*found.values()))
+        yield pa.record_batch({"lang": pa.array(found)} | {c: pa.array([n.tobytes() for n in counts], pa.binary()) for c, counts in columns})
 
 
 def fit_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
@@ -124,17 +150,21 @@ def fit_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageM
     labelled = labelled.select("text", "lang").dropna()
     shares = {r["lang"]: texts / r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not shares:
-        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros((len(SCRIPTS), 0), bool))
+        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros((len(SCRIPTS), 0), bool),
+                             np.zeros(int(letter_scripts().max()) + 1, bool))
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).repartition(8)
     total: dict[str, list[np.ndarray]] = {}
-    for lang, *counts in chosen.mapInArrow(_counts, "lang string, grams binary, scripts binary").collect():
+    for lang, *counts in chosen.mapInArrow(_counts, "lang string, grams binary, scripts binary, signs binary").collect():
         parts = [np.frombuffer(c, np.int64) for c in counts]
         total[lang] = [a + b for a, b in zip(total[lang], parts)] if lang in total else parts
     languages = sorted(total)
     grams = np.column_stack([total[lang][0] for lang in languages]) + 0.5
     scripts = np.column_stack([total[lang][1] for lang in languages])
-    return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), scripts >= 0.01 * scripts.sum(axis=0))
+    letters = np.column_stack([total[lang][2] for lang in languages])
+    letters[0] = 0
+    return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), scripts >= 0.01 * scripts.sum(axis=0),
+                         (letters > 0.01 * letters.sum(axis=0)).any(axis=1))
 
 
 def _labelled(model: LanguageModel, batches) -> Iterator[tuple]:
@@ -198,14 +228,27 @@ def text_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         label, "doc_id long, lang_pred string, score double, spans array<struct<lang:string,start:long,end:long>>")
 
 
+def _readable(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether at least half of each row's letters are of scripts that the model's languages are written in."""
+    scripts = scripts_of(data)
+    places = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
+    letters, known = (np.diff(np.append(0, np.cumsum(x))[places]) for x in (scripts > 0, model.written[scripts]))
+    return 2 * known >= letters
+
+
 def with_language(documents: DataFrame, model: LanguageModel, least: float = 0.0) -> DataFrame:
-    """The rows in a known language, with all their columns; at least that share of a row's letters must be in it."""
+    """The rows in a known language, with all their columns; at least that share of a row's letters must be in it.
+
+    Every text with letters is labelled with the likeliest known language. So rows also go if most of their letters are
+    of scripts that no known language is written in.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches) -> Iterator[pa.RecordBatch]:
         for parts in _labelled(shared.value, batches):
             names, share = _languages(shared.value, *parts)
-            yield parts[0].filter(pa.array([n != "und" and s >= least for n, s in zip(names, share)], pa.bool_()))
+            readable = _readable(shared.value, *parts[1:3])
+            yield parts[0].filter(pa.array([n != "und" and s >= least and r for n, s, r in zip(names, share, readable.tolist())], pa.bool_()))
     return documents.mapInArrow(keep, documents.schema)
 
 

@@ -118,6 +118,14 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert len(nothing) == 20 and {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_texts_in_scripts_of_no_known_language_go(spark):
+    labelled = spark.createDataFrame([("the cat sat on the mat", "en"), ("кот сидел на ковре", "ru")], "text string, lang string")
+    rows = [(0, "a dog ran"), (1, "собака бежала"), (2, "狗在跑步"), (3, "สุนัขกำลังวิ่ง"), (4, "ძაღლი გარბის"), (5, "շունը վազում է"),
+            (6, "the word 狗 means dog"), (7, "狗在公园里跑步 dog"), (8, "ｆｕｌｌ ｗｉｄｔｈ"), (9, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in with_language(documents, fit_languages(labelled)).collect()) == [0, 1, 6, 8]
+
+
 def test_preference_records(spark):
     # chat turns made up for the test
     schema = "conv_id long, turn long, role string, text string, prompt string"
