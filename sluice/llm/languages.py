@@ -146,14 +146,15 @@ def _counts(batches) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """A model of the languages in labelled texts (text, lang), from about `texts` of each, chosen by a hash."""
+    """A model of the languages in labelled texts (text, lang), from about `texts` different ones of each, chosen by a hash."""
     labelled = labelled.select("text", "lang").dropna()
-    shares = {r["lang"]: texts / r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("different"))
+    shares = {r["lang"]: texts / r["different"] for r in different.collect()}
     if not shares:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros((len(SCRIPTS), 0), bool),
                              np.zeros(int(letter_scripts().max()) + 1, bool))
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).repartition(8)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct().repartition(8)
     total: dict[str, list[np.ndarray]] = {}
     for lang, *counts in chosen.mapInArrow(_counts, "lang string, grams binary, scripts binary, signs binary").collect():
         parts = [np.frombuffer(c, np.int64) for c in counts]

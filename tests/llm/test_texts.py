@@ -126,6 +126,13 @@ def test_texts_in_scripts_of_no_known_language_go(spark):
     assert sorted(r.doc_id for r in with_language(documents, fit_languages(labelled)).collect()) == [0, 1, 6, 8]
 
 
+def test_copies_of_training_texts_count_once(spark):
+    texts = [(f"{a}{b} text", lang) for lang, a in (("aa", "x"), ("bb", "y")) for b in "abcdefghij"]
+    once = fit_languages(spark.createDataFrame(texts, "text string, lang string"), 20)
+    copied = fit_languages(spark.createDataFrame(texts[:10] * 400 + texts[10:] + texts[10:11] * 100, "text string, lang string"), 20)
+    assert copied.languages == once.languages == ["aa", "bb"] and np.array_equal(copied.chances, once.chances)
+
+
 def test_preference_records(spark):
     # chat turns made up for the test
     schema = "conv_id long, turn long, role string, text string, prompt string"
