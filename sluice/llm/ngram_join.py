@@ -268,18 +268,21 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows of documents with the smallest doc_id of their component, with all their columns.
+    """One row of each component of copies and near copies, with all its columns.
 
-    Of repeated rows one stays. Other rows that share a doc_id stay or go together; they go if all have a smaller one in
-    their components. Rows without a doc_id stay.
+    Every row is compared, also those that share a doc_id or have none. The row with the smallest doc_id stays, one
+    without a doc_id only if no other has one; ties are decided by a hash. Of rows with equal doc_id and text one stays.
     """
-    rows = similar_documents(documents).where("doc_id is not null")
-    ids = stored(rows.groupBy("doc_id").agg(F.min(F.col("component_id") < F.col("doc_id")).alias("gone"),
-                                            F.count("*").alias("rows")).where("gone or rows > 1"), "ngram_decisions")
-    kept = documents.join(ids.where("gone"), "doc_id", "left_anti")
-    several = ids.where("not gone").select("doc_id")
-    once = kept.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(several, "doc_id", "left_anti").unionByName(once).select(documents.columns)
+    row = F.xxhash64("doc_id", "text")
+    ids = documents.select(row.alias("row"), "doc_id").groupBy("row").agg(F.first("doc_id").alias("own"), F.count("*").alias("rows"))
+    found = similar_documents(documents.select(row.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row"))
+    rows = stored(found.agg(F.first("component_id").alias("component")).join(ids, "row"), "ngram_rows")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("own").isNull(), "own", "row")).alias("least")).select("least.row")
+    gone = stored(rows.join(first, "row", "left_anti").select("row"), "ngram_decisions")
+    several = rows.where("rows > 1").join(gone, "row", "left_anti").select("row")
+    kept = documents.join(gone, row == gone["row"], "left_anti")
+    once = kept.join(several, row == several["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(several, row == several["row"], "left_anti").unionByName(once)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,14 @@ def test_one_document_of_each_component_stays(documents):
     assert got.count(3) == 1 and got.count(5) == 2  # repeated rows; another text under a known id
 
 
+def test_near_copies_go_whatever_their_ids(spark):
+    text = lambda name, last: " ".join(f"{name}{i}" for i in range(60)) + f" {last}"
+    rows = [(1, text("a", "x")), (1, text("a", "y")), (2, text("b", "x")), (3, text("b", "y")), (3, text("c", "x")),
+            (None, text("c", "y")), (None, text("d", "x")), (None, text("d", "y")), (None, None), (4, None), (5, "")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0, (r.text or "")[:1]) for r in kept)) == [(0, ""), (0, "d"), (1, "a"), (2, "b"), (3, "c"), (4, ""), (5, "")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (2, 1)]
     got = {r.node: r.label for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
