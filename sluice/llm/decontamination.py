@@ -94,6 +94,23 @@ def _reported(shared):
     return scan
 
 
+def _merged(batches) -> Iterator[pa.RecordBatch]:
+    """Joins each row's spans that overlap or touch, as a single automaton does, and counts their words."""
+    for batch in batches:
+        rows = []
+        for spans in batch.column("spans").to_pylist():
+            runs = []
+            for span in sorted(spans, key=lambda s: s["first_word"]):
+                if not runs or span["first_word"] > runs[-1]["last_word"] + 1:
+                    runs.append(span)
+                elif span["last_word"] > runs[-1]["last_word"]:
+                    runs[-1] |= {"last_word": span["last_word"], "end": span["end"]}
+            rows.append(runs)
+        hit = [sum(s["last_word"] + 1 - s["first_word"] for s in runs) for runs in rows]
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": batch.column("n_words"), "n_hit": pa.array(hit, pa.int64()),
+                               "items": batch.column("items"), "spans": pa.array(rows, SPANS)})
+
+
 def _automata(benchmark: DataFrame) -> Iterator:
     """Broadcast automata, each over a bounded share of the items; almost always one."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
@@ -125,12 +142,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    words = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("spans")),
-                                                   lambda s: F.sequence(s.first_word, s.last_word))))
     every = every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.size(words).cast("long").alias("n_hit"),
+        F.max("n_words").alias("n_words"), F.sum("n_hit").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
+        F.flatten(F.collect_list("spans")).alias("spans")).mapInArrow(_merged, schema)
     return every.withColumnRenamed("doc_id", "row_key").join(keyed.select("row_key", "own"), "row_key").select(
         F.col("own").alias("doc_id"), "n_words", "n_hit", "items", "spans")
 
