@@ -85,8 +85,9 @@ def prefix_sums(data: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
     return sums
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word, with A-Z hashed as a-z, and no word reaching over a row's end.
+def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray,
+               fold: np.ndarray | None = LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word, with A-Z hashed as a-z by default, and no word reaching over a row's end.
 
     Equal words have equal hashes wherever they stand.
     """
@@ -106,7 +107,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
     while at < len(starts):  # block by block, so that the sums stay in the processor's cache
         begin = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, "right")))
-        sums = prefix_sums(data[begin:ends[to - 1]], LOWER)
+        sums = prefix_sums(data[begin:ends[to - 1]], fold)
         s, e = starts[at:to] - begin, ends[at:to] - begin
         hashes[at:to] = (sums[e] - sums[s]) * powers(BASE_INVERSE, len(sums))[s]
         at = to
