@@ -14,6 +14,7 @@ from collections import deque
 from collections.abc import Sequence
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +87,16 @@ def _path(flow: dict, members: dict, spare: dict, wanted: dict) -> list | None:
     return None
 
 
+def _small_table(session: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    """A table of rows from Spark's driver, of a size that Spark knows; so it is broadcast to joins if small enough."""
+    return session.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)] if rows else
+                                            [pa.array([], f.type) for f in schema], schema=schema))
+
+
+def _longs(*names: str) -> pa.Schema:
+    return pa.schema([(names[0], pa.string()), *((n, pa.int64()) for n in names[1:])])
+
+
 def _cuts(texts: DataFrame, needed: dict[str, int]) -> list[tuple]:
     """(key, hash, words, tied): the texts of `key` below the hash, and `words` of the `tied` ones at it, are as many
     words as needed."""
@@ -96,7 +107,7 @@ def _cuts(texts: DataFrame, needed: dict[str, int]) -> list[tuple]:
     for shift in range(HASH_BITS - STEP_BITS, -1, -STEP_BITS):
         if not ranges:
             break
-        plan = session.createDataFrame(ranges, "key string, low long, high long, needed long")
+        plan = _small_table(session, ranges, _longs("key", "low", "high", "needed"))
         sums = texts.join(plan, "key").where("hash >= low and hash < high").groupBy(
             "key", "needed", F.shiftright("hash", shift).alias("part")).agg(
             F.sum("size").alias("size"), F.min("hash").alias("first"), F.max("hash").alias("last"))
@@ -129,8 +140,8 @@ def mix(texts: DataFrame, quotas: dict[str | None, int], copies: int = COPIES, s
     sizes = {key: (size, json.loads(key)) for key, size in sums}
     taken = {key: sum(to.values()) for key, to in route(sizes, quotas, copies).items() if sizes[key][0]}
     cuts = _cuts(rows, {key: words % sizes[key][0] for key, words in taken.items()})
-    plan = texts.sparkSession.createDataFrame(
-        [(key, taken[key] // sizes[key][0], *rest) for key, *rest in cuts], "key string, whole long, cut long, words long, tied long")
+    plan = _small_table(texts.sparkSession, [(key, taken[key] // sizes[key][0], *rest) for key, *rest in cuts],
+                        _longs("key", "whole", "cut", "words", "tied"))
     part = F.expr("case when hash < cut then size when hash = cut then cast(size as decimal(19,0)) * words div tied else 0 end")
     return rows.join(plan, "key", "left").select(
         "doc_id", "size", "sources", F.coalesce(F.col("whole") * F.col("size") + part, F.lit(0)).alias("taken"))
@@ -149,7 +160,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     sizes = {r["source"]: r["size"] for r in documents.groupBy(F.col("sources")[0].alias("source")).agg(
         F.sum("size").alias("size")).collect()}
     targets = shared_out(sizes, WEIGHTS, TOTAL * sum(sizes.values()), COPIES)
-    known = spark.createDataFrame([(s, sizes[s], float(t)) for s, t in targets.items()], "source string, source_size long, target double")
+    known = _small_table(spark, [(s, sizes[s], float(t)) for s, t in targets.items()],
+                         _longs("source", "source_size").append(pa.field("target", pa.float64())))
     mixed = mix(documents, {s: int(t) for s, t in targets.items()})
     return mixed.join(known, F.col("sources")[0].eqNullSafe(F.col("source")), "left").select(
         "doc_id", "size", "source_size", "target", "taken")
