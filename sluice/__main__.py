@@ -43,7 +43,7 @@ def jobs() -> dict:
 def start_monitor(args: argparse.Namespace) -> None:
     from sluice.plans.recharge import region_lookup
     from sluice.session import build_session
-    from sluice.sources.streams import read_event_stream, read_kafka_stream
+    from sluice.sources.streams import follow_records, read_event_stream, read_kafka_stream
     from sluice.streaming.monitor import StreamSettings, run_monitor
 
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
@@ -51,12 +51,15 @@ def start_monitor(args: argparse.Namespace) -> None:
     def messages():
         if args.kafka:
             return read_kafka_stream(spark, args.kafka, args.topics.split(","), args.starting, args.max_records)
-        return read_event_stream(spark, args.landing, topics=args.topics.split(","))
+        if args.once:
+            return read_event_stream(spark, args.landing, topics=args.topics.split(","))
+        return follow_records(spark, args.landing, args.topics.split(","), args.starting, args.max_records)
 
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     settings = StreamSettings(trigger, report_url=args.reports,
                               report_properties=dict(p.split("=", 1) for p in args.reports_option))
-    run_monitor(spark, messages, region_lookup(spark, args.regions), args.root, settings, wait=args.once)
+    run_monitor(spark, messages, region_lookup(spark, args.regions), args.root, settings, tuple(args.outputs.split(",")),
+                wait=args.once)
     if not args.once:
         spark.streams.awaitAnyTermination()  # raises if a query fails
 
@@ -76,15 +79,17 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--landing", help="folder where recharge_messages*.parquet files land")
     source.add_argument("--kafka", help="bootstrap servers of a message queue")
     monitor.add_argument("--topics", default=",".join(DEFAULT_TOPICS), help="topics to follow, comma-separated")
-    monitor.add_argument("--starting", default="latest", help="first start on a queue: earliest, latest or offsets as JSON")
-    monitor.add_argument("--max-records", type=int, default=1_000_000, help="records a micro-batch takes from a queue")
+    monitor.add_argument("--starting", default="latest", help="where the first start begins: earliest or latest")
+    monitor.add_argument("--max-records", type=int, default=1_000_000, help="records that a micro-batch takes at most")
+    monitor.add_argument("--outputs", default="published,batch_reports,rejects,read_positions",
+                         help="outputs to keep; `published` is one table of totals and minute trend, replaced in place")
     monitor.add_argument("--regions", required=True, help="folder holding the region_code_lines table")
     monitor.add_argument("--root", required=True, help="shared folder for outputs and checkpoints")
     monitor.add_argument("--reports", help="JDBC address of a database that takes the per-batch reports")
     monitor.add_argument("--reports-option", action="append", default=[], metavar="NAME=VALUE",
                          help="JDBC connection property, for example driver=...; may be repeated")
     monitor.add_argument("--interval", default="5 seconds", help="time between micro-batches")
-    monitor.add_argument("--once", action="store_true", help="take what is there, then end")
+    monitor.add_argument("--once", action="store_true", help="take all files that are there, then end")
     for command in (run, monitor):
         command.add_argument("--master", default=None,
                              help="Spark master, for example local[*]; by default the one spark-submit provides")

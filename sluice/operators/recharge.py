@@ -152,6 +152,11 @@ def recharge_facts(messages: DataFrame, dimension: DataFrame, keep: tuple[str, .
     return enrich_province(rows, dimension).select(*FACT_COLUMNS, *keep)
 
 
+def accepted_orders(messages: DataFrame) -> DataFrame:
+    """The orders without their regions: one row per accepted distinct record."""
+    return classified_records(messages, keep=(), outcomes=(ACCEPTED,))
+
+
 def recharge_rejects(messages: DataFrame) -> DataFrame:
     """Distinct records that cannot become orders, with the raw value and the first failing reason."""
     rows = classified_records(messages, keep=("value",), outcomes=(REJECTED,))

@@ -40,6 +40,11 @@ def orders_per_minute(facts: DataFrame) -> DataFrame:
     return facts.groupBy("day", "minute").agg(_orders())
 
 
+def minute_values(orders: DataFrame) -> DataFrame:
+    """Orders and their amount per day, minute and success; their sums are the totals."""
+    return orders.groupBy("day", "minute", "success").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
+
+
 def hourly_failures(facts: DataFrame) -> DataFrame:
     """Failures (orders minus successes) per (province, hour), keeping groups with 0 failures."""
     return (facts.groupBy("province", "hour")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import attribute_store as store
 from sluice.operators import keyed as kv
+from sluice.operators import offsets
 from sluice.operators import postings as po
 from sluice.operators import recharge as rc
 from sluice.operators import recharge_reports as rr
@@ -24,7 +25,9 @@ from sluice.plans import recharge as recharge_plans
 from sluice.session import run_folder
 from sluice.sinks import reports as sinks
 from sluice.sinks.facts import merge_into_fact_table, read_fact_table, store_fact_table
+from sluice.sinks.snapshots import publish_snapshot, read_snapshot
 from sluice.sinks.tables import write_text_lines
+from sluice.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2026, 3, 5, tzinfo=timezone.utc)
 
@@ -40,6 +43,18 @@ def write_totals(spark, folder, out: str | None = None, batch_id: int = 0):
     return sinks.read_totals(spark, path)
 
 
+def restore_published_store(spark, folder, out: str | None = None, group_name: str = "topup-monitor"):
+    """Publish totals and minute trend of the messages below a group's saved positions, in place of what was there.
+
+    A monitor that goes on from these positions then neither counts an order twice nor misses one.
+    """
+    path = _target(spark, "restore_published_store", out)
+    messages = offsets.processed_messages(read_table(spark, folder, "offset_commits"), recharge_plans.messages(spark, folder),
+                                          group_name)
+    publish_snapshot(sinks.published_values(rr.minute_values(rc.accepted_orders(messages))), path)
+    return read_snapshot(spark, path)
+
+
 def write_minute_trend(spark, folder, out: str | None = None, batch_id: int = 0):
     """Publish the minute trend as (day, minute, orders) keyed entries; returns the stored entries."""
     path = _target(spark, "write_minute_trend", out)

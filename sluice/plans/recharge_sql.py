@@ -296,6 +296,31 @@ WRITE_MINUTE_TREND = ORDERS + """
 SELECT day AS key, minute AS field, CAST(count(*) AS BIGINT) AS value FROM facts GROUP BY day, minute
 """
 
+# Totals and minute trend in one table, from the orders of a table or subquery.
+PUBLISHED_VALUES = """
+SELECT unnest(['orders', 'reChargeAmount', 'reChargeSuccessCounts']) AS key, CAST(NULL AS VARCHAR) AS field,
+       unnest([CAST(count(*) AS DECIMAL(38,3)), COALESCE(sum(amount), 0), COALESCE(sum(success), 0)]) AS value FROM {orders}
+UNION ALL SELECT day, minute, CAST(count(*) AS DECIMAL(38,3)) FROM {orders} GROUP BY day, minute
+"""
+
+STREAM_PUBLISHED_STORE = ORDERS + PUBLISHED_VALUES.format(orders="facts")
+
+RESTORE_PUBLISHED_STORE = ORDERS + """
+, positions AS (SELECT topic, kafka_partition, max_by(until_offset, (committed_at, until_offset)) AS position
+                FROM offset_commits WHERE group_name = 'topup-monitor' GROUP BY ALL)
+, processed AS (SELECT facts.* FROM facts JOIN positions USING (topic, kafka_partition) WHERE kafka_offset < position)
+""" + PUBLISHED_VALUES.format(orders="processed")
+
+MONITOR_STATE_AUDIT = ORDERS + f"""
+, early AS (SELECT facts.* FROM facts SEMI JOIN (FROM recharge_messages WHERE kafka_ts <= TIMESTAMPTZ '2026-03-05 00:00:00+00')
+            USING (topic, kafka_partition, kafka_offset))
+, state AS ({PUBLISHED_VALUES.format(orders="facts")})
+, published AS ({PUBLISHED_VALUES.format(orders="early")})
+SELECT COALESCE(s.key, p.key) AS key, COALESCE(s.field, p.field) AS field, s.value AS state_value, p.value AS published_value
+FROM state s FULL JOIN published p ON s.key = p.key AND s.field IS NOT DISTINCT FROM p.field
+WHERE s.value IS DISTINCT FROM p.value
+"""
+
 WRITE_TOP_PROVINCES = ORDERS + f"""
 SELECT province, count, success, CAST(0 AS BIGINT) AS batch_id FROM (
   SELECT province, CAST(count(*) AS BIGINT) AS count, {_rate('sum(success)', 'count(*)')} AS success

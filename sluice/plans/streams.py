@@ -6,17 +6,25 @@ Every job keeps its checkpoints and outputs in a fresh folder below the shared c
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.numbers import percent_half_up
 from sluice.operators import recharge as rc
-from sluice.plans.recharge import region_lookup
+from sluice.operators import recharge_reports as rr
+from sluice.plans.outputs import DEFAULT_CUTOFF
+from sluice.plans.recharge import messages, region_lookup
 from sluice.session import run_folder
 from sluice.sinks import reports as sinks
-from sluice.sources.streams import read_change_stream, read_event_stream as event_stream
+from sluice.sinks.snapshots import publish_snapshot, read_snapshot
+from sluice.sources.landed import EARLIEST
+from sluice.sources.streams import DEFAULT_TOPICS, follow_records, read_change_stream
+from sluice.sources.streams import read_event_stream as event_stream
 from sluice.streaming import keyed as ks
-from sluice.streaming.monitor import MonitorPaths, StreamSettings, await_all, read_output, run_monitor
+from sluice.streaming.monitor import (MonitorPaths, StreamSettings, await_all, finish, read_output, run_monitor,
+                                      state_differences)
 
 FINITE = {"availableNow": True}
 
@@ -29,18 +37,44 @@ def _monitor(spark: SparkSession, folder: str, outputs: tuple[str, ...], job: st
     return root
 
 
-def read_event_stream(spark, folder):
+def read_event_stream(spark, folder, topics=DEFAULT_TOPICS, starting: str = EARLIEST, max_records: int | None = 1_000_000):
     """Every distinct landed record read through the stream, persisted by a file sink."""
     root = run_folder(spark, "read_event_stream")
     paths = MonitorPaths(root)
-    records = (event_stream(spark, folder)
+    records = (follow_records(spark, folder, topics, starting, max_records)
                .select(*rc.RECORD_KEY, "kafka_ts", "value").dropDuplicates(rc.RECORD_KEY))
-    q = (records.writeStream.outputMode("append").trigger(**FINITE).format("parquet")
+    q = (records.writeStream.outputMode("append").format("parquet")
          .option("checkpointLocation", paths.checkpoint("records")).option("path", paths.out("records")).start())
-    await_all([q])
+    finish([q])
     return spark.read.parquet(paths.out("records"))
 
 
+def stream_published_store(spark, folder, out: str | None = None, starting: str = EARLIEST,
+                           max_records: int | None = 1_000_000):
+    """The live monitor's totals and minute trend, published as one table that is replaced in place.
+
+    Returns what a reader finds once all records are read. With an ``out`` of an earlier run, that run goes on.
+    """
+    root = out or run_folder(spark, "stream_published_store")
+    finish(run_monitor(spark, lambda: follow_records(spark, folder, None, starting, max_records),
+                       region_lookup(spark, folder), root, StreamSettings(trigger={"processingTime": "0 seconds"}),
+                       outputs=("published",), wait=False))
+    return read_snapshot(spark, MonitorPaths(root).out("published"))
+
+
+def monitor_state_audit(spark, folder, cutoff: datetime = DEFAULT_CUTOFF):
+    """Values in which a published table put back from a backup differs from the stopped monitor's saved state.
+
+    The backup holds the values of the messages that had arrived by ``cutoff``.
+    """
+    root = run_folder(spark, "monitor_state_audit")
+    stream_published_store(spark, folder, out=root)
+    early = messages(spark, folder).filter(F.col("kafka_ts") <= F.lit(cutoff).cast("timestamp"))
+    backup = f"{root}/restored"
+    publish_snapshot(sinks.published_values(rr.minute_values(rc.accepted_orders(early))), backup)
+    return state_differences(spark, root, backup)
+
+
 def stream_totals(spark, folder):
     """Running totals kept in streaming state; returns the final published totals."""
     root = _monitor(spark, folder, ("totals",), "stream_totals")

@@ -52,6 +52,19 @@ def read_minute_trend(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed_current(spark, path, ["key", "field"]).select("key", "field", "value")
 
 
+def published_values(minutes: DataFrame) -> DataFrame:
+    """Totals and minute trend as (key, field, value), from orders and their amount per day, minute and success.
+
+    The totals have no field.
+    """
+    successes = F.when(F.col("success") == 1, F.col("orders"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    totals = minutes.agg(total("orders").alias("orders"), total("amount").alias("amount"), total(successes).alias("success_count"))
+    totals = totals_as_keys(totals).select("key", F.lit(None).cast("string").alias("field"), "value")
+    trend = minutes.groupBy("day", "minute").agg(F.sum("orders").alias("orders"))
+    return totals.unionByName(minutes_as_keys(trend).withColumn("value", F.col("value").cast(VALUE_TYPE)))
+
+
 def top_province_rows(ranking: DataFrame) -> DataFrame:
     return ranking.select("province", F.col("orders").cast("long").alias("count"),
                           F.col("success_rate").cast("double").alias("success"))

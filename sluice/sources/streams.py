@@ -1,7 +1,8 @@
 """Streaming readers for landed message records and change logs.
 
 Files: a folder of Parquet files (or the files and folders in it whose names match a glob, so that a table
-may be one file or a folder of part files) read with an explicit schema; ``max_files_per_trigger`` bounds the intake of each micro-batch. Kafka: the same columns
+may be one file or a folder of part files) read with an explicit schema; ``max_files_per_trigger`` bounds the intake of
+each micro-batch. ``follow_records`` counts it in records and can start behind what has landed. Kafka: the same columns
 from a Kafka subscription, with ``startingOffsets`` and ``maxOffsetsPerTrigger``; it needs the
 Spark Kafka connector on the classpath.
 """
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sources.landed import LATEST, LandedRecords
 from sluice.sources.tables import CHANGES_SCHEMA, MESSAGES_SCHEMA
 
 DEFAULT_TOPICS = ("topup_notify", "topup_retry")
@@ -40,6 +42,21 @@ def read_event_stream(spark: SparkSession, folder: str, topics: Sequence[str] |
     return stream
 
 
+def follow_records(spark: SparkSession, folder: str, topics: Sequence[str] | None = DEFAULT_TOPICS,
+                   starting: str = LATEST, max_records: int | None = 1_000_000,
+                   pattern: str = "recharge_messages*.parquet") -> DataFrame:
+    """Landed message records as a stream that takes at most ``max_records`` in a micro-batch.
+
+    ``starting`` counts on the first start only: ``latest`` leaves out the records that are there already, ``earliest``
+    reads them, too. Later starts go on from the position in the query's checkpoint. With an availableNow trigger a start
+    takes one micro-batch; run to the end with ``processAllAvailable`` instead.
+    """
+    spark.dataSource.register(LandedRecords)
+    reader = spark.readStream.format(LandedRecords.name()).option("pattern", pattern).option("starting", starting)
+    stream = reader.option("maxRecords", max_records or 0).load(folder)
+    return stream.filter(F.col("topic").isin(list(topics))) if topics else stream
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str] = DEFAULT_TOPICS,
                       starting_offsets: str = "latest", max_offsets_per_trigger: int | None = 1_000_000,
                       options: dict[str, str] | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ counts:
 
 * totals and region counters live in Spark's aggregation state and are published as absolute
   values, so a replayed batch rewrites the same values; old versions are folded as it runs;
+* `published` is one table of the totals and the trend that is replaced as a whole, so its storage stays that of a few
+  versions and its values always belong together;
 * per-batch rankings are written under ``batch_id=N``, or to a relational table if one is given,
   and a replayed batch replaces its own rows;
 * rejects go to a Parquet file sink, whose commit log makes them exactly once.
@@ -32,6 +34,7 @@ from sluice.functions.timefmt import parse_compact_millis
 from sluice.operators import recharge as rc
 from sluice.operators import recharge_reports as rr
 from sluice.sinks import reports as sinks
+from sluice.sinks.snapshots import publish_snapshot, read_snapshot
 from sluice.sinks.tables import delete_then_append_jdbc, publish_keyed, read_keyed_current, write_batch_partition
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -57,7 +60,7 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 FACT_OUTPUTS = ("totals", "minute_trend", "batch_reports", "hourly_failures", "province_success",
-                "dedup_requests", "windowed_orders", "rejects")
+                "dedup_requests", "windowed_orders", "rejects", "published")
 
 
 @dataclass
@@ -155,6 +158,15 @@ def start_minute_trend(facts: DataFrame, paths: MonitorPaths, settings: StreamSe
                   lambda df, batch_id: publish_keyed(sinks.minutes_as_keys(df), target, batch_id, ["key", "field"]))
 
 
+def start_published(facts: DataFrame, paths: MonitorPaths, settings: StreamSettings) -> StreamingQuery:
+    """Replace the published totals and minute trend by those of all records so far, both from the same micro-batch.
+
+    State and table hold one or two rows for each minute that has orders, whatever the number of records and micro-batches.
+    """
+    return _start(rr.minute_values(facts), "published", paths, settings, "complete",
+                  lambda df, batch_id: publish_snapshot(sinks.published_values(df), paths.out("published")))
+
+
 def start_keyed_aggregate(rows: DataFrame, name: str, key_cols: list[str], paths: MonitorPaths,
                           settings: StreamSettings) -> StreamingQuery:
     """Publish the changed rows of a keyed streaming aggregate as versions of a keyed table."""
@@ -229,6 +241,16 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(str(q.exception()))
 
 
+def finish(queries: list[StreamingQuery]) -> None:
+    """Let running queries read all that has landed, then stop them."""
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: str,
                 settings: StreamSettings | None = None, outputs: tuple[str, ...] = (
                     "totals", "minute_trend", "batch_reports", "rejects", "read_positions"),
@@ -264,6 +286,8 @@ def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: st
             started.append(start_totals(facts, paths, settings))
         elif name == "minute_trend":
             started.append(start_minute_trend(facts, paths, settings))
+        elif name == "published":
+            started.append(start_published(facts, paths, settings))
         elif name == "batch_reports":
             started.append(start_batch_reports(facts, paths, settings))
         elif name == "hourly_failures":
@@ -287,3 +311,20 @@ def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: st
 
 def read_output(spark: SparkSession, root: str, name: str, key_cols: list[str]) -> DataFrame:
     return read_keyed_current(spark, MonitorPaths(root).out(name), key_cols)
+
+
+def state_differences(spark: SparkSession, root: str, published: str) -> DataFrame:
+    """Values of a stopped monitor's saved state that the table at ``published`` lacks or has otherwise, and the reverse.
+
+    One row per key and field with ``state_value`` and ``published_value``; none if all is well. Both are only read.
+    """
+    state = spark.read.format("statestore").load(MonitorPaths(root).checkpoint("published")).select("key.*", "value.*")
+    # the state of a decimal sum has a second column
+    minutes = state.toDF("day", "minute", "success", "orders", "amount", "amount_empty")
+    truth = sinks.published_values(minutes).withColumnRenamed("value", "state_value")
+    found = read_snapshot(spark, published).toDF("_key", "_field", "published_value")
+    same_place = (F.col("key") == F.col("_key")) & F.col("field").eqNullSafe(F.col("_field"))
+    # a joined row has the key of one side at least, and the field of that side
+    either = truth.join(found, same_place, "full_outer").filter(~F.col("state_value").eqNullSafe(F.col("published_value")))
+    return either.select(F.coalesce("key", "_key").alias("key"), F.coalesce("field", "_field").alias("field"),
+                         "state_value", "published_value")
