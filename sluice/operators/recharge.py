@@ -45,13 +45,22 @@ REJECT_REASONS = ["not_json", "missing_service", "missing_interface", "missing_b
 
 FACT_COLUMNS = RECORD_KEY + ["request_id", "amount", "success", "latency_ms", "day", "hour", "minute", "province"]
 
-_JSON_SCHEMA = T.ArrayType(T.StructType([T.StructField(key, T.StringType()) for _, key in MESSAGE_FIELDS]))
-
-# A string token, a number as the value of a key, and the tokens that may stand before the next such key. \G keeps
-# the matches aligned with the message's own strings.
+_END = "end of message"
+_JSON_SCHEMA = T.ArrayType(T.StructType([T.StructField(key, T.StringType()) for key in [*(k for _, k in MESSAGE_FIELDS), _END]]))
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Numbers that the parser would write in another way: 10.50 as 10.5, 1e3 as 1000.0, -0 as 0.
+_REWRITTEN = r":\s*-?(?:0\s*[,}]|[0-9]+[.eE])"
+# Such a number as the value of a key, and the tokens that may stand before it. \G keeps the matches aligned with the
+# message's own strings. What isn't a JSON number stays as it is, for the parser to reject.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NUMBER = r"-?[0-9][0-9.eE+-]*+"
-_KEYED_NUMBER = rf"(?s)\G((?:[^\"]|{_STRING}(?!\s*+:\s*+-?[0-9]))*+{_STRING}\s*+:\s*+)({_NUMBER})"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
+_KEYED_NUMBER = rf"(?s)\G((?:[^\"]|{_STRING}(?!\s*+:\s*+{_NUMBER}))*+{_STRING}\s*+:\s*+)({_NUMBER})"
+
+
+def _parse(message: Column) -> Column:
+    # The parser ignores what follows the value that it reads. So the message is put before an object that must come second.
+    return F.from_json(F.concat(F.lit("["), message, F.lit(f',{{"{_END}":""}}]')), _JSON_SCHEMA, _JSON_OPTIONS)
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -59,19 +68,23 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     A JSON string gives its content, a JSON number its literal text, a missing key or null gives
     NULL. Messages that are not exactly one JSON object (null, empty, truncated, arrays, further text
-    behind the object) give NULL fields and ``is_object = false``. The parser would rewrite numbers
-    (10.50 as 10.5), so they are quoted first. The parse is wrapped in ``inline(array(...))`` so that filters on the
-    fields do not make Catalyst repeat the parse.
+    behind the object) give NULL fields and ``is_object = false``. The parse is wrapped in ``inline(array(...))`` so
+    that filters on the fields do not make Catalyst repeat the parse. Only where a field looks like a number that the
+    parser may have rewritten is the message parsed again, with its numbers quoted.
     """
-    value = F.col("value")
-    quoted = F.when(value.rlike(rf'"\s*:\s*-?[0-9]'), F.regexp_replace(value, _KEYED_NUMBER, '$1"$2"')).otherwise(value)
-    # as the only element of an array, since the parser ignores what follows a top-level object
-    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), _JSON_SCHEMA, {"allowSingleQuotes": "false"})
-    one = messages.select(*RECORD_KEY, *keep, F.inline(F.array(F.struct(parsed.alias("all")))))
-    one = one.select(*RECORD_KEY, *keep, F.when(F.size("all") == 1, F.get("all", F.lit(0))).alias("j"))
-    is_object = F.col("j").isNotNull()
-    fields = [F.when(is_object, F.col(f"j.{key}")).alias(name) for name, key in MESSAGE_FIELDS]
-    return one.select(*RECORD_KEY, *keep, *fields, is_object.alias("is_object"))
+    columns = dict.fromkeys([*RECORD_KEY, *keep, "value"])
+    one = messages.select(*columns, F.inline(F.array(F.struct(_parse(F.col("value")).alias("_all")))))
+    whole = (F.size("_all") == 2) & F.get("_all", F.lit(1))[_END].isNotNull()
+    one = one.select(*columns, F.when(whole, F.get("_all", F.lit(0))).alias("_json"))
+    quoted = F.get(_parse(F.regexp_replace("value", _KEYED_NUMBER, '$1"$2"')), F.lit(0))
+
+    def literal(key: str) -> Column:
+        text = F.col("_json")[key]
+        suspect = (text.contains(".") | text.contains("E") | (text == "0")) & F.col("value").rlike(_REWRITTEN)
+        return F.when(suspect, quoted[key]).otherwise(text)
+
+    return one.select(*RECORD_KEY, *keep, *[literal(key).alias(name) for name, key in MESSAGE_FIELDS],
+                      F.col("_json").isNotNull().alias("is_object"))
 
 
 def is_notification(service_name: Column | None = None, interface_result: Column | None = None) -> Column:

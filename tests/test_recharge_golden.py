@@ -122,3 +122,31 @@ def test_numbers_keep_their_text_and_only_whole_objects_count(spark):
     got = {r.kafka_offset: (r.charge_fee, r.province_code, r.is_object) for r in decode_events(rows).collect()}
     assert got == {0: ("10.50", "107", True), 1: ("12345678.90", None, True), 2: ("1e3", None, True), 6: (None, None, True),
                    11: ("-7.00", None, True), **{i: (None, None, False) for i in (3, 4, 5, 7, 8, 9, 10)}}
+
+
+def test_only_json_counts_as_an_object(spark):
+    import json
+
+    from sluice.operators.recharge import decode_events
+
+    # made up for the test
+    numbers = ["0", "-0", "7", "10.50", "-1.0", "1e3", "1E-2", "2.50e+1", "007", "-01", "1.2.3", "1-2", "1.", ".5", "+1", "1e", "--1",
+               "0x1", "NaN", "-Infinity", "1 2", "1_0", "12345678901234567890123", "0.10 ", " 5.0"]
+    values = [f'{{"chargefee":{n},"memo":"a"}}' for n in numbers] + [f'{{"memo":{{"x":[{n}]}},"chargefee":{n}}}' for n in numbers]
+    one = '{"chargefee":"1"}'
+    values += [one + rest for rest in ("", " \n", "]", "],[", f"],[{one}", f",{one}", f",{one}],", "}", ",", "x", "{", f" {one}")]
+    values += ["[" + one, "[" + one + "]", '{"chargefee":"1","a":tru}', '{"a":"\n"}', '{"a":1,}', '{"chargefee":1.50,"b":"\\": 1.50"}']
+
+    def expected(text):
+        def refuse(name):
+            raise ValueError(name)
+        try:
+            found = json.loads(text, parse_float=str, parse_int=str, parse_constant=refuse)
+        except ValueError:
+            return None, False
+        return (found.get("chargefee"), True) if isinstance(found, dict) else (None, False)
+
+    rows = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)],
+                                 "topic string, kafka_partition int, kafka_offset long, value string")
+    got = {r.kafka_offset: (r.charge_fee, r.is_object) for r in decode_events(rows).collect()}
+    assert {values[i]: v for i, v in got.items()} == {v: expected(v) for v in values}
