@@ -4,6 +4,9 @@ Rows with the same seq are one change (copies are identical), ``op`` is compared
 and the change with the highest seq decides. ``max_by`` over seq is order-independent and
 aggregates partially inside each task, so neither arrival order, copies nor a hot key (one key
 taking a third of all changes) concentrate work in one task.
+
+What is aggregated from the log and used several times (for a size check and in joins) is checkpointed, so that the log is
+aggregated once.
 """
 
 from __future__ import annotations
@@ -62,7 +65,8 @@ def compact_change_log(changes: DataFrame) -> DataFrame:
     last = (c.groupBy(*PAIR)
             .agg(F.max_by(F.when(is_base, F.struct("seq", "op", "value", "changed_at")), F.when(is_base, F.col("seq"))).alias("base"),
                  F.max_by(F.when(is_add, F.struct("seq", "changed_at")), F.when(is_add, F.col("seq"))).alias("add"),
-                 F.count_if(is_add).alias("_adds")))
+                 F.count_if(is_add).alias("_adds"))
+            .checkpoint())
     adds = c.filter(is_add & is_decimal_text("value")).select(*PAIR, "seq", "value").dropDuplicates(["seq"])
     bases = last.filter("_adds > 0").select(*PAIR, F.col("base.seq").alias("base_seq"), "_adds")
     sums = (lookup_join(adds, bases, PAIR, "inner", weight="_adds")
@@ -88,16 +92,19 @@ def entity_profiles(latest: DataFrame) -> DataFrame:
 
 
 def lookup_attributes(requests: DataFrame, latest: DataFrame) -> DataFrame:
-    """Answer (key, field) lookups; a NULL field asks for the key's whole attribute map."""
-    field_req = requests.filter(F.col("field").isNotNull())
-    key_req = requests.filter(F.col("field").isNull())
-    by_field = (field_req.join(latest.select(*PAIR, "value", F.lit(True).alias("_hit")), PAIR, "left")
-                .select("request_id", "key", "field", "value",
-                        F.lit(None).cast("map<string,string>").alias("attributes"),
+    """Answer (key, field) lookups; a NULL field asks for the key's whole attribute map.
+
+    Only requested keys are looked up, each once, and requests for a hot key are spread over several tasks.
+    """
+    asked = requests.groupBy("key").agg(F.max(F.col("field").isNull()).alias("_whole"))
+    current = latest.join(asked, "key").select(*PAIR, "value", "_whole").checkpoint()
+    empty = F.lit(None).cast("map<string,string>")
+    by_field = (lookup_join(requests.filter(F.col("field").isNotNull()),
+                            current.select(*PAIR, "value", F.lit(True).alias("_hit")), PAIR, "left")
+                .select("request_id", "key", "field", "value", empty.alias("attributes"),
                         F.coalesce("_hit", F.lit(False)).alias("found")))
-    asked = key_req.select("key").distinct()
-    profiles = entity_profiles(latest.join(asked, "key", "left_semi")).select("key", "attributes")
-    by_key = (key_req.join(profiles, "key", "left")
+    profiles = entity_profiles(current.filter("_whole")).select("key", "attributes").checkpoint()
+    by_key = (lookup_join(requests.filter(F.col("field").isNull()), profiles, ["key"], "left")
               .select("request_id", "key", "field", F.lit(None).cast("string").alias("value"), "attributes",
                       F.col("attributes").isNotNull().alias("found")))
     return by_field.unionByName(by_key)
@@ -122,7 +129,7 @@ def _balances(changes: DataFrame, include_put_only: bool) -> DataFrame:
                      .alias("base"),
                      (F.col("_adds") > 0).alias("has_add"), (F.col("b.op") == PUT).alias("is_put"), "_adds"))
     scope = F.col("has_add") | (F.col("is_put") if include_put_only else F.lit(False))
-    pairs = pairs.filter(scope)
+    pairs = pairs.filter(scope).checkpoint()
     adds = c.filter(F.col("op") == ADD).select(*PAIR, "seq", "value").dropDuplicates(["seq"])
     after = (lookup_join(adds, pairs.filter("has_add").select(*PAIR, "base_seq", "_adds"), PAIR, "inner",
                          weight="_adds")
@@ -177,7 +184,7 @@ def current_members(changes: DataFrame, key_prefix: str = "set:") -> DataFrame:
 
 def set_members(changes: DataFrame, key_prefix: str = "set:") -> DataFrame:
     """The members of ``current_members`` with their set's size."""
-    members = current_members(changes, key_prefix)
+    members = current_members(changes, key_prefix).checkpoint()
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("set_size"))
     return lookup_join(members, sizes, ["key"], "inner", weight="set_size").select("key", "member", "set_size")
 

@@ -58,33 +58,24 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])
 _KEYED_NUMBER = rf"(?s)\G((?:[^\"]|{_STRING}(?!\s*+:\s*+{_NUMBER}))*+{_STRING}\s*+:\s*+)({_NUMBER})"
 
 
-def _parse(message: Column) -> Column:
-    # The parser ignores what follows the value that it reads. So the message is put before an object that must come second.
-    return F.from_json(F.concat(F.lit("["), message, F.lit(f',{{"{_END}":""}}]')), _JSON_SCHEMA, _JSON_OPTIONS)
-
-
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` once per row into the seven top-up fields and ``is_object``.
 
     A JSON string gives its content, a JSON number its literal text, a missing key or null gives
     NULL. Messages that are not exactly one JSON object (null, empty, truncated, arrays, further text
-    behind the object) give NULL fields and ``is_object = false``. The parse is wrapped in ``inline(array(...))`` so
-    that filters on the fields do not make Catalyst repeat the parse. Only where a field looks like a number that the
-    parser may have rewritten is the message parsed again, with its numbers quoted.
+    behind the object) give NULL fields and ``is_object = false``. Numbers that the parser would rewrite are quoted
+    first, if there are any. The parse is wrapped in ``inline(array(...))`` so that filters on the fields do not make
+    Catalyst repeat the parse.
     """
-    columns = dict.fromkeys([*RECORD_KEY, *keep, "value"])
-    one = messages.select(*columns, F.inline(F.array(F.struct(_parse(F.col("value")).alias("_all")))))
-    whole = (F.size("_all") == 2) & F.get("_all", F.lit(1))[_END].isNotNull()
-    one = one.select(*columns, F.when(whole, F.get("_all", F.lit(0))).alias("_json"))
-    quoted = F.get(_parse(F.regexp_replace("value", _KEYED_NUMBER, '$1"$2"')), F.lit(0))
-
-    def literal(key: str) -> Column:
-        text = F.col("_json")[key]
-        suspect = (text.contains(".") | text.contains("E") | (text == "0")) & F.col("value").rlike(_REWRITTEN)
-        return F.when(suspect, quoted[key]).otherwise(text)
-
-    return one.select(*RECORD_KEY, *keep, *[literal(key).alias(name) for name, key in MESSAGE_FIELDS],
-                      F.col("_json").isNotNull().alias("is_object"))
+    value = F.col("value")
+    quoted = F.when(value.rlike(_REWRITTEN), F.regexp_replace(value, _KEYED_NUMBER, '$1"$2"')).otherwise(value)
+    # The parser ignores what follows the value that it reads. So the message is put before an object that must come second.
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',{{"{_END}":""}}]')), _JSON_SCHEMA, _JSON_OPTIONS)
+    one = messages.select(*RECORD_KEY, *keep, F.inline(F.array(F.struct(parsed.alias("all")))))
+    whole = (F.size("all") == 2) & F.get("all", F.lit(1))[_END].isNotNull()
+    one = one.select(*RECORD_KEY, *keep, F.when(whole, F.get("all", F.lit(0))).alias("j"))
+    fields = [F.col(f"j.{key}").alias(name) for name, key in MESSAGE_FIELDS]
+    return one.select(*RECORD_KEY, *keep, *fields, F.col("j").isNotNull().alias("is_object"))
 
 
 def is_notification(service_name: Column | None = None, interface_result: Column | None = None) -> Column:

@@ -141,7 +141,8 @@ def publish_lines(spark, folder, topic: str = "job_postings", out: str | None =
 def recharge_fact_table(spark, folder, out: str | None = None):
     """Store the fact table partitioned by request day (only the written days are replaced) and its rejects."""
     root = _target(spark, "recharge_fact_table", out)
-    store_fact_table(recharge_plans.messages(spark, folder), recharge_plans.region_lookup(spark, folder), root)
+    store_fact_table(recharge_plans.messages(spark, folder), recharge_plans.region_lookup(spark, folder), root,
+                     complete=True)
     return read_fact_table(spark, root)
 
 

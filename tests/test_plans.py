@@ -40,3 +40,25 @@ def test_counter_balances_prune_columns_and_stay_in_the_jvm(spark, data_root):
     plan = _plan(keyed.counter_balances(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<seq:" in plan and "changed_at" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_change_log_is_aggregated_once(spark, data_root, scratch):
+    """Rows read from the log while a job is built and run: once for what is aggregated, once more for single adds."""
+    from sluice.operators import keyed as kv
+    from sluice.sources.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    log, requests = read_table(spark, folder, "kv_changes"), read_table(spark, folder, "kv_requests")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    jobs = {"balances": (kv.counter_balances, 2), "scores": (kv.board_scores, 2), "compaction": (kv.compact_change_log, 2),
+            "sets": (kv.set_members, 1), "lookups": (lambda c: kv.lookup_attributes(requests, kv.latest_attributes(c)), 1)}
+    for name, (job, reads) in jobs.items():
+        before = seen.value
+        job(log.mapInArrow(counted, log.schema)).collect()
+        assert seen.value - before == reads * log.count(), name

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from samples import DIMENSION_LINES, lines_df, messages_df
+from samples import DIMENSION_LINES, EVENT_LINES, lines_df, messages_df
 from sluice.operators import recharge as rc
 from sluice.operators import recharge_reports as rr
 from sluice.sinks import reports as sinks
@@ -153,3 +153,25 @@ def test_merged_orders_join_their_day_once(spark, scratch):
     assert sorted(r for r in after if r.kafka_offset != 100) == sorted(first) and len(after) == len(first) + 1
     assert {r.day for r in after if r.kafka_offset == 100} == {"20240102"}
     assert sorted(r.kafka_offset for r in spark.read.parquet(f"{scratch}/rejects").collect()) == [7, 101]
+
+
+def test_fact_table_loses_days_without_orders(spark, scratch):
+    from pathlib import Path
+
+    from sluice.sinks.facts import read_fact_table, store_fact_table
+
+    dimension = dim.load_dimension(lines_df(spark, DIMENSION_LINES))
+    odd_ids = [EVENT_LINES[2].replace("20240101100100000003", f"no day {i} 12345") for i in range(5)]  # made-up broken ids
+    store_fact_table(messages_df(spark, lines=EVENT_LINES + odd_ids), dimension, scratch, complete=True)
+    assert read_fact_table(spark, scratch).groupBy("day").count().count() == 7
+    days = lambda: {p.name: {f.name for f in p.glob("*.parquet")} for p in Path(scratch.replace("file:", "")).glob("facts/request_day=*")}
+    before = days()
+    assert set(before) == {"request_day=20240101", "request_day=20240102", "request_day=none"}
+
+    bad = [line[:40] if '"requestId":"20240101' in line else line for line in EVENT_LINES]  # the first day's messages are cut off
+    store_fact_table(messages_df(spark, lines=bad), dimension, scratch, complete=True)
+    assert {r.day for r in read_fact_table(spark, scratch).collect()} == {"20240102"}
+    after = days()
+    store_fact_table(messages_df(spark, lines=EVENT_LINES[:3]), dimension, scratch)
+    assert {r.day for r in read_fact_table(spark, scratch).collect()} == {"20240101", "20240102"}
+    assert days()["request_day=20240102"] == after["request_day=20240102"]
