@@ -33,7 +33,7 @@ SCRIPTS = {
 FEATURES = 1 << 16
 SWITCH = 12.0
 ABSENT = -20.0  # score of a language that isn't written in the word's script
-SEGMENT = 2048  # words that a Viterbi pass takes at once; longer texts are several passages
+SEGMENT = 512  # words of a text that are labelled one after the other; its segments are labelled side by side
 LETTERS = byte_table(lambda b: b >= 0x80 or chr(b).isalpha())
 
 
@@ -100,29 +100,75 @@ class LanguageModel:
         return np.where(self.scripts[SCRIPT[data[starts]]], scores, np.float32(ABSENT) + scores.min(axis=1, keepdims=True))
 
 
-def viterbi(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -> np.ndarray:
-    """The best language of each word; `first` are the bounds of the passages, which are labelled side by side."""
-    sizes = np.diff(first)
-    order = np.argsort(-sizes, kind="stable")
-    begins, sizes = first[:-1][order], sizes[order]
-    labels = np.zeros(len(scores), np.int64)
-    if not len(scores):
+class Segments:
+    """Stretches of words whose steps are taken side by side, the longest first."""
+
+    def __init__(self, begins: np.ndarray, sizes: np.ndarray):
+        self.order = np.argsort(-sizes, kind="stable")
+        self.begins, sizes = begins[self.order], sizes[self.order]
+        longest = int(sizes[0]) if len(sizes) else 0
+        self.live = np.searchsorted(-sizes, -np.arange(longest), "left").tolist()  # segments with more words than the step's number
+
+    def forward(self, scores: np.ndarray, switch: float, best: np.ndarray, came: np.ndarray | None = None) -> np.ndarray:
+        """Scores by language behind each segment, from those before it; `came` takes each word's language before."""
+        best = best[self.order]
+        own = np.arange(scores.shape[1], dtype=np.uint8)
+        for step, count in enumerate(self.live):
+            now, score = best[:count], scores[self.begins[:count] + step]
+            most = now.max(axis=-1, keepdims=True) - switch
+            if came is not None:
+                came[self.begins[:count] + step] = np.where(now >= most, own, now.argmax(axis=1)[:, None])
+            best[:count] = np.maximum(now, most) + (score if now.ndim == 2 else score[:, None])
+        found = np.empty_like(best)
+        found[self.order] = best
+        return found
+
+    def backward(self, came: np.ndarray, label: np.ndarray, labels: np.ndarray | None = None) -> np.ndarray:
+        """The language before each segment, from that of its last word; `labels` takes all on the way."""
+        label = label[self.order]
+        for step in range(len(self.live) - 1, -1, -1):
+            now, at = label[:self.live[step]], self.begins[:self.live[step]] + step
+            if labels is not None:
+                labels[at] = now
+            label[:self.live[step]] = came[at, now] if now.ndim == 1 else np.take_along_axis(came[at], now, 1)
+        found = np.empty_like(label)
+        found[self.order] = label
+        return found
+
+
+def viterbi(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH, segment: int = SEGMENT) -> np.ndarray:
+    """The best language of each word; `first` are the bounds of the texts, each of which is labelled as a whole.
+
+    Long texts are cut into segments that are worked on side by side. What a segment makes of each language before it is
+    found first; chained, this gives the true scores at each cut. In the same way the labels are traced back.
+    """
+    count, labels = scores.shape[1], np.zeros(len(scores), np.int64)
+    texts = first[:-1][np.diff(first) > 0]
+    cuts = np.unique(np.concatenate([texts, [len(scores)], *(np.arange(a, z, segment) for a, z in zip(first, first[1:]) if z - a > segment)]))
+    begins, sizes = cuts[:-1].astype(np.int64), np.diff(cuts)
+    if not len(begins):
         return labels
-    live = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")  # passages with more words than the step's number
-    came = np.zeros(scores.shape, np.uint8)
-    best = np.zeros((len(begins), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
-    for step, count in enumerate(live.tolist()):
-        at, now = begins[:count] + step, best[:count]
-        top = now.argmax(axis=1)
-        most = now[np.arange(count), top][:, None] - switch
-        came[at] = np.where(now >= most, own, top[:, None])
-        best[:count] = np.maximum(now, most) + scores[at]
-    label = best.argmax(axis=1)
-    for step in range(len(live) - 1, -1, -1):
-        at = begins[:live[step]] + step
-        labels[at] = label[:live[step]]
-        label[:live[step]] = came[at, label[:live[step]]]
+    number = np.arange(len(begins)) - np.repeat(np.searchsorted(begins, texts), np.diff(np.append(np.searchsorted(begins, texts), len(begins))))
+    later = np.flatnonzero(number)  # segments that go on a text
+    rounds = [later[number[later] == k] for k in range(1, number.max() + 1)]
+    before = np.zeros((len(begins), count), np.float32)
+    if len(later):
+        start = np.full((len(later), count, count), -np.inf, np.float32)
+        start[:, np.arange(count), np.arange(count)] = 0
+        through = np.empty((len(begins), count, count), np.float32)
+        through[later - 1] = Segments(begins[later - 1], sizes[later - 1]).forward(scores, switch, start)
+        for at in rounds:
+            reached = (before[at - 1][:, :, None] + through[at - 1]).max(axis=1)
+            before[at] = reached - reached.max(axis=1, keepdims=True)
+    came = np.empty(scores.shape, np.uint8)
+    every = Segments(begins, sizes)
+    last = every.forward(scores, switch, before, came).argmax(axis=1)
+    if len(later):
+        back = np.empty((len(begins), count), np.int64)
+        back[later] = Segments(begins[later], sizes[later]).backward(came, np.tile(np.arange(count), (len(later), 1)))
+        for at in reversed(rounds):
+            last[at - 1] = back[at, last[at]]
+    every.backward(came, last, labels)
     return labels
 
 
@@ -174,8 +220,7 @@ def _labelled(model: LanguageModel, batches) -> Iterator[tuple]:
         data, offsets = text_bytes(batch.column("text"))
         starts, ends, _ = find_words(data, offsets, LETTERS)
         first = words_before(starts, offsets)
-        cuts = np.unique(np.concatenate([first, *(np.arange(a, z, SEGMENT) for a, z in zip(first, first[1:]) if z - a > SEGMENT)]))
-        labels = viterbi(model.word_scores(data, starts, ends), cuts) if model.languages and len(starts) else np.zeros(len(starts), np.int64)
+        labels = viterbi(model.word_scores(data, starts, ends), first) if model.languages and len(starts) else np.zeros(len(starts), np.int64)
         yield batch, data, offsets, starts, ends, first, labels
 
 

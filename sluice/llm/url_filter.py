@@ -1,7 +1,7 @@
 """URL filters: rules for hosts and paths, and a logistic regression for urls that no rule fits.
 
-The regression sees hashed character n-grams of host and path. It is fitted on the labelled urls below when a job starts,
-which takes well under a second.
+The regression sees hashed character n-grams of host and path. It is fitted on a table of labelled urls when a job starts.
+A small table for a start is below; give your own for real work.
 """
 
 from __future__ import annotations
@@ -22,30 +22,28 @@ RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-# Hosts made up for training, with a typical path: those that a text corpus does without, and ordinary ones.
+# Words that are common in urls of kinds that a text corpus does without (gambling, drug sales, pornography, loans, fakes,
+# piracy, fraud), and in those of kinds that it wants.
 UNWANTED = """
-www.casino-online.test/slots/play casino-royal-win.test/bonus m.best-casino.test/en/12 casino-winner.test/jackpot
-blog.bets-for-free.test/odds www.sports-bets.test/live/44 bets-today.test/en/7 m.poker-win.test/tables
-lucky-slots.test/spin blog.pills-cheaper.test/buy www.pills-store.test/order discount-pills.test/en/300
-m.cheap-meds.test/viagra pharmacy-cheap.test/rx blog.adult-video.test/watch www.adult-chat.test/en/5
-xxx-adult.test/cams m.hot-adults.test/gallery sex-cams.test/live blog.ads-server.test/click
-www.tracking-ads.test/pixel track-ads.test/c/99 m.banner-ads.test/show click-track.test/r blog.popup-ads.test/go
-www.spam-mail.test/send spam-links.test/en/81 m.link-farm.test/seo content-farm.test/en/14 blog.spammy-farms.test/a
-www.seo-farm.test/top free-money.test/win m.cheap-loans.test/apply payday-loans.test/now
-blog.replica-watches.test/cheap www.download-crack.test/free torrent-free.test/get m.fake-designer.test/sale
-win-prize.test/claim blog.free-gift.test/survey www.crypto-win.test/double
+casino roulette blackjack jackpot slots poker betting bookmaker bingo lottery gambling wager odds
+viagra cialis pharmacy pills tramadol xanax steroids meds rx prescription dietpills
+porn xxx sex nude escort webcam milf hardcore hookup adult erotic fetish cams
+payday loans cash credit forex bitcoin doubler profit millionaire debt
+replica rolex fake counterfeit outlet cheap discount bonus free win winner prize giftcard claim
+warez keygen crack torrent serials pirated download cracked
+phishing infected popunder adserver banner clicks traffic backlinks spam followers
 """.split()
 ORDINARY = """
-www.library.test/catalogue/12 blog.gardening.test/en/roses news.city.test/2024/council m.weather.test/forecast
-www.university.test/physics/lectures docs.software.test/manual/install wiki.history.test/wiki/rome museum.test/visit
-recipes.kitchen.test/bread www.school.test/timetable blog.travel.test/fr/alps m.trains.test/de/fahrplan
-forum.cycling.test/thread/88 www.hospital.test/departments parliament.test/en/debates blog.astronomy.test/moon
-www.theatre.test/programme journal.chemistry.test/vol/3 maps.region.test/lakes orchestra.test/es/conciertos
-blog.thermal.test/en/310 www.thornton.test/en/77 weekly.test/en/9 m.thesis.test/page/5 theory.test/en/640 www.earthly.test/de/4 blog.other.test/fr/19
-www.gathering.test/en/501 m.station.test/de/825 blog.author.test/es/97 the-herald.test/en/418 www.thread.test/en/36
-archive.letters.test/1890 www.farmhouse.test/stay blog.winter.test/snow www.window-maker.test/en/6 adventure.test/trip
-open-data.test/tables blog.bookshop.test/reviews www.bakery.test/contact m.festival.test/line-up science.test/en/274
+library university faculty physics lectures museum history exhibition archive letters
+weather forecast news politics parliament council minutes gazette wiki encyclopedia dictionary
+recipes kitchen bread garden roses hiking routes birds species travel temples ferries railway timetable station
+tutorial docs manual forum thread maths geometry chemistry biology fossils climate research papers journal astronomy
+hospital health vaccines dentist school curriculum lessons language theatre orchestra poetry film reviews
+football fixtures chess running cycling swimming carpentry bakery bookshop market vegetables restoration knitting
+radio podcasts science philosophy court rulings ministry farm harbour village church bridge river
 """.split()
+MODEL_BLOCKS = 0.7  # chance from which the model blocks; most of the web is wanted, while half of the labelled urls are not
+TRAINING_URLS = 100_000  # labelled urls that the model is fitted on at most, chosen by a hash
 SIZES = (3, 4, 5)
 FEATURES = 1 << 15
 STEPS, RATE, DECAY = 400, 2.0, 1e-4
@@ -74,6 +72,9 @@ class UrlModel:
     """Logistic regression; a url's n-grams share a weight of one."""
 
     def __init__(self, urls: list[str], unwanted: list[bool]):
+        if not urls:  # nothing is known to be unwanted
+            self.weights, self.bias = np.zeros(FEATURES), -1.0
+            return
         rows, features = ngram_features(pd.Series(urls))
         target, size = np.array(unwanted, float), np.maximum(1, np.bincount(rows, minlength=len(urls)))
         self.weights, self.bias = np.zeros(FEATURES), 0.0
@@ -101,21 +102,45 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2)
 
 
-def url_verdicts(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
+def _site(url: pd.Series) -> pd.Series:
+    """Host and path without the registry's suffix, which says nothing about a site."""
+    found = url.str.extract(r"^([^/?#]*)(.*)$")
+    return found[0].str.replace(r"(\.example)?\.[^.]*$", "", regex=True) + found[1]
+
+
+def fit_urls(labelled: DataFrame, most: int = TRAINING_URLS) -> UrlModel:
+    """A model of labelled urls (url, unwanted), without scheme; of larger tables about `most` rows are taken."""
+    rows = labelled.select("url", "unwanted").dropna()
+    share = min(1.0, most / max(1, rows.count()))
+    chosen = rows.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("url").toPandas()
+    return UrlModel(list(_site(chosen["url"])) if len(chosen) else [], list(chosen["unwanted"]))
+
+
+def starting_urls(spark: SparkSession) -> DataFrame:
+    """Labelled urls made of this module's words: each word with several others of its kind, in host and path."""
+    rows = []
+    for words, unwanted in ((UNWANTED, True), (ORDINARY, False)):
+        for step in (1, 7, 18):
+            for i, word in enumerate(words):
+                other, third = words[(i + step) % len(words)], words[(i + 2 * step + 1) % len(words)]
+                rows.append((f"{word}{'-' * (i % 2)}{other}.test/{third}", unwanted))
+    return spark.createDataFrame(rows, "url string, unwanted boolean")
+
+
+def url_verdicts(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, unwanted) for every row of pages (page_id, url).
 
     The longest rule that fits decides; `rule` is null where none fits, and the model's verdict stands. `unwanted` is the
     model's chance that the url is to be blocked. A null url, or one without ://, has no host and path and is allowed.
-    Repeated rows are rows of their own. Other columns are ignored.
+    Repeated rows are rows of their own. Other columns are ignored. `labelled` has the urls to learn from (url without
+    scheme, unwanted), by default those of this module.
     """
-    urls = UNWANTED + ORDINARY
-    model = pages.sparkSession.sparkContext.broadcast(UrlModel(
-        [u.replace(".test", "", 1) for u in urls], [True] * len(UNWANTED) + [False] * len(ORDINARY)))
+    session = pages.sparkSession
+    model = session.sparkContext.broadcast(fit_urls(starting_urls(session) if labelled is None else labelled))
 
     @F.pandas_udf(DoubleType())
     def unwanted(host: pd.Series, path: pd.Series) -> pd.Series:
-        # the registry's suffix says nothing about a site
-        return pd.Series(model.value.unwanted(host.str.replace(r"(\.example)?\.[^.]*$", "", regex=True) + path))
+        return pd.Series(model.value.unwanted(_site(host + path)))
 
     host, path = url_parts(F.col("url"))
     rows = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
@@ -123,7 +148,7 @@ def url_verdicts(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RUL
                    F.struct(F.lit(h + p).alias("rule"), F.lit(v).alias("verdict")))
             for h, p, v in sorted(rules, key=lambda r: -len(r[0] + r[1]))]
     rows = rows.withColumns({"fit": F.coalesce(*fits), "unwanted": unwanted("host", "path")})
-    judged = F.when((F.col("unwanted") > 0.5) & (F.col("host") != ""), "block").otherwise("allow")
+    judged = F.when((F.col("unwanted") > MODEL_BLOCKS) & (F.col("host") != ""), "block").otherwise("allow")
     return rows.select("page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", judged).alias("verdict"), "unwanted")
 
 

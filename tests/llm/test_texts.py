@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sluice.llm.fingerprints import PrefixHashes, compare_with_next
-from sluice.llm.languages import fit_languages, text_languages, with_language
+from sluice.llm.languages import fit_languages, text_languages, viterbi, with_language
 from sluice.llm.packing import pack_documents
 from sluice.llm.preferences import preference_records
 from sluice.llm.words import SPACED, find_words
@@ -118,6 +118,29 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert len(nothing) == 20 and {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_labels_are_the_best_of_all():
+    rng = np.random.default_rng(1)
+
+    def value(scores, path, switch):
+        return scores[np.arange(len(path)), path].sum() - switch * np.count_nonzero(np.diff(path))
+
+    for _ in range(60):
+        first = np.cumsum([0, *rng.integers(0, 8, 4)])
+        scores = rng.standard_normal((first[-1], 3)).astype(np.float32) * 3
+        labels = viterbi(scores, first, 2.0, segment=int(rng.integers(1, 5)))
+        for a, z in zip(first, first[1:]):
+            every = np.stack(np.meshgrid(*[range(3)] * (z - a)), -1).reshape(-1, z - a) if z > a else np.empty((1, 0), int)
+            assert value(scores[a:z], labels[a:z], 2.0) > max(value(scores[a:z], p, 2.0) for p in every) - 1e-4
+
+
+def test_long_texts_are_labelled_as_a_whole():
+    rng = np.random.default_rng(2)
+    languages = np.repeat(rng.integers(0, 4, 100), rng.integers(1, 250, 100))
+    scores = (rng.standard_normal((len(languages), 4)) * 4 + 3 * np.eye(4)[languages]).astype(np.float32)
+    first = np.array([0, 10_000, 10_000, len(scores)])
+    assert np.array_equal(viterbi(scores, first, 12.0), viterbi(scores, first, 12.0, segment=len(scores)))
+
+
 def test_texts_in_scripts_of_no_known_language_go(spark):
     labelled = spark.createDataFrame([("the cat sat on the mat", "en"), ("кот сидел на ковре", "ru")], "text string, lang string")
     rows = [(0, "a dog ran"), (1, "собака бежала"), (2, "狗在跑步"), (3, "สุนัขกำลังวิ่ง"), (4, "ძაღლი გარბის"), (5, "շունը վազում է"),
