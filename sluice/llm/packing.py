@@ -15,7 +15,7 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse
 from threading import Timer
 from unicodedata import normalize
 
@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.llm.tables import read
-from sluice.llm.words import text_slices
+from sluice.llm.words import text_bytes, text_slices
 
 LENGTH = 2048
 TIERS = (128, 256, 512, 1024, 2048)
@@ -68,11 +68,11 @@ class WordTokens(dict):
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
 
-    def learn(self, texts: list[list[str]]) -> None:
-        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
+    def learn(self, words: list[str]) -> None:
+        new = set(filterfalse(self.__contains__, words))
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
-            new.update(*texts)
+            new.update(words)
         # a stop or comma right behind a letter is a token of its own
         marked = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha() and _ends_in_letter(w[:-1])]
         parts = (new.difference(marked) | {w[:-1] for w in marked} | {".", ","}).difference(self)
@@ -83,11 +83,25 @@ class WordTokens(dict):
         for word in marked:
             self[word] = self[word[:-1]] + self[word[-1]]
 
-    def ids(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(split)
-        end = np.array([END], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)) + end, "<u4") for words in split]
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's ids with END behind them. Only the different words of all texts become Python strings."""
+        data, offsets = text_bytes(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:] = (data == 0x20) | (data == 0x0A)  # a word holds the space behind it
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        different = [w.rstrip(" \n") for w in words.dictionary.to_numpy(zero_copy_only=False)]
+        self.learn(different)
+        known = [*map(self.__getitem__, different), np.array([END], "<u4").tobytes()]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        first = np.searchsorted(cuts, offsets)
+        order = np.insert(words.indices.to_numpy(), first[1:], len(different))
+        ends = np.append(0, np.cumsum(sizes[order]))
+        shift = (np.cumsum(sizes) - sizes)[order] - ends[:-1]
+        found = np.frombuffer(b"".join(known), "<u4")[np.repeat(shift, sizes[order]) + np.arange(ends[-1])]
+        rows = ends[first + np.arange(len(first))].tolist()
+        return [found[a:z].copy() for a, z in zip(rows, rows[1:])]  # copies, since some wait for long
 
 
 @lru_cache(maxsize=1)
@@ -195,7 +209,7 @@ def _packed(vocabulary: str):
 
         with known_words(vocabulary) as words:
             for batch in text_slices(batches):
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.ids(batch.column("text").to_pylist())):
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.ids(batch.column("text"))):
                     for start in range(0, len(ids), LENGTH):
                         packer.add((doc_id, ids), start, min(LENGTH, len(ids) - start))
                 if found := list(rows(False)):
