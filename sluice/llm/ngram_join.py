@@ -175,7 +175,7 @@ def _text_grams(batches) -> Iterator[pa.RecordBatch]:
         wanted = batch.column("set_id").to_pylist()
         keep = pa.array([len(s) > 0 and set_name(s) == w for s, w in zip(sets, wanted)], pa.bool_())
         yield pa.record_batch({
-            "a": batch.column("a"), "b": batch.column("b"), "set_id": batch.column("set_id"),
+            **{c: batch.column(c) for c in ("a", "b", "doc_a", "doc_b")}, "set_id": batch.column("set_id"),
             "grams": pa.array([s.tobytes() for s in sets], pa.binary()),
         }).filter(keep)
 
@@ -190,20 +190,21 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of set names that are alike."""
+    """Those of the pairs (a, b) of set names that are alike, with the smallest doc_id of either (doc_a, doc_b)."""
     for side in "ab":
         pairs = pairs.join(sets.select(*(F.col(c).alias(c2) for c, c2 in (
             ("set_id", side), ("doc_id", f"doc_{side}"), ("n_shingles", f"n_{side}"), ("bits", f"bits_{side}")))), side)
     near = stored(pairs.where(7 * _differing("bits_a", "bits_b") <= F.col("n_a") + F.col("n_b"))
                   .select("a", "b", "doc_a", "doc_b"), "ngram_pairs")
-    asked = near.select("a", "b", F.explode(F.array(
+    pair = ["a", "b", "doc_a", "doc_b"]
+    asked = near.select(*pair, F.explode(F.array(
         F.struct(F.col("doc_a").alias("doc_id"), F.col("a").alias("set_id")),
-        F.struct(F.col("doc_b").alias("doc_id"), F.col("b").alias("set_id")))).alias("x")).select("a", "b", "x.*")
-    texts = asked.hint("merge").join(documents, "doc_id").select("a", "b", "set_id", "text")
-    grams = texts.mapInArrow(_text_grams, "a long, b long, set_id long, grams binary")
-    sides = grams.groupBy("a", "b").agg(*(F.first(F.when(F.col("set_id") == F.col(s), F.col("grams")), True)
+        F.struct(F.col("doc_b").alias("doc_id"), F.col("b").alias("set_id")))).alias("x")).select(*pair, "x.*")
+    texts = asked.hint("merge").join(documents, "doc_id").select(*pair, "set_id", "text")
+    grams = texts.mapInArrow(_text_grams, "a long, b long, doc_a long, doc_b long, set_id long, grams binary")
+    sides = grams.groupBy(*pair).agg(*(F.first(F.when(F.col("set_id") == F.col(s), F.col("grams")), True)
                                           .alias(f"grams_{s}") for s in "ab"))
-    return sides.where(_alike("grams_a", "grams_b")).select("a", "b")
+    return sides.where(_alike("grams_a", "grams_b")).select(*pair)
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -245,7 +246,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
              .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct())
     links = stored(_linked(pairs, sets, documents), "ngram_links")
 
-    labels = stored(connected(links).withColumnRenamed("node", "set_id"), "ngram_labels")
+    labels = stored(connected(links.select("a", "b")).withColumnRenamed("node", "set_id"), "ngram_labels")
     columns = shared.join(sets.select("set_id", *PARITY), "set_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = columns.groupBy("gram").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l <> m").select("gram")
     columns = stored(columns.join(mixed, "gram"), "ngram_columns")
@@ -258,10 +259,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     more = stored(_linked(pairs, sets, documents), "ngram_links")
 
-    labels = connected(links.unionByName(more)).withColumnRenamed("node", "set_id")
-    named = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    least = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "label").select("set_id", "component_id")
+    # a set's smallest doc_id comes first in its node, so a component's label begins with the result
+    node = lambda side: F.struct(F.col(f"doc_{side}").alias("doc_id"), F.col(side).alias("set_id")).alias(side)
+    labels = connected(links.unionByName(more).select(node("a"), node("b")))
+    labels = labels.select("node.set_id", F.col("label.doc_id").alias("component_id"))
+    named = sets.select("set_id", "doc_id").join(labels, "set_id", "left").select(
+        "set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     return (rows.join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
                     .alias("component_id")))

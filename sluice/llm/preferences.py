@@ -40,9 +40,8 @@ def preference_records(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     Returns conv_id, prompt_turns, prompt, chosen, rejected, chosen_mask and rejected_mask. A mask lists the stretches of
     its completion to train on, in code points, the end exclusive: the assistant's texts and the line ends behind them.
     Turns are equal if role and text are. Turns come by number, equal numbers by role and text; repeated rows count once.
-    A missing role is `user`, a missing text empty. If one side is the other's begin, its completion is empty, as both
-    are if the sides are equal. Rows without conv_id, and conversations of one side only, are left out. Other columns are
-    ignored.
+    A missing role is `user`, a missing text empty. If one side is the other's begin, its completion is empty. Rows
+    without conv_id, conversations of one side only, and pairs whose sides are equal are left out. Other columns are ignored.
 
     A result row holds one pair of conversations, and no task gathers more than that.
     """
@@ -56,6 +55,7 @@ def preference_records(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     same = F.zip_with("a", "b", lambda x, y: F.coalesce(x == y, F.lit(False)))
     differs = F.array_position(same, False)
     pairs = pairs.withColumn("prompt_turns", F.when(differs > 0, differs - 1).otherwise(F.size("a")).cast("int"))
+    pairs = pairs.where("prompt_turns < greatest(size(a), size(b))")  # equal sides prefer nothing
     rest = lambda side: F.slice(side, F.col("prompt_turns") + 1, F.greatest(F.size(side) - F.col("prompt_turns"), F.lit(0)))
     pairs = pairs.withColumns({"prompt": F.slice("a", F.lit(1), F.col("prompt_turns")), "a": rest("a"), "b": rest("b")})
     text = lambda turns: F.array_join(F.transform(turns, _rendered), "")

@@ -161,9 +161,9 @@ def test_preference_records(spark):
     schema = "conv_id long, turn long, role string, text string, prompt string"
     start = [(1, 0, "user", "Hi", ""), (1, 1, "assistant", "Hello", "")]
     chosen = spark.createDataFrame(start + start[:1] + [(1, 2, "user", "Bye", ""), (1, 3, "assistant", "See you", ""), (1, 4, "user", None, ""),
-                                                        (2, 0, "user", "a", ""), (3, 0, "user", "only here", ""), (None, 0, "user", "x", ""), (4, 0, None, "q", "")], schema)
+                                                        (2, 0, "user", "a", ""), (3, 0, "user", "only here", ""), (None, 0, "user", "x", ""), (4, 0, None, "q", ""), (5, 0, "user", "same", "")], schema)
     rejected = spark.createDataFrame(start + [(1, 2, "user", "Bye", ""), (1, 3, "assistant", "No", ""), (2, 0, "user", "a", ""), (2, 1, "assistant", "é", ""),
-                                              (4, 0, "assistant", "q", "")], schema)
+                                              (4, 0, "assistant", "q", ""), (5, 0, "user", "same", ""), (5, 0, None, "same", "")], schema)
     got = {r.conv_id: r for r in preference_records(chosen, rejected).collect()}
     assert sorted(got) == [1, 2, 4]
     one = got[1]
