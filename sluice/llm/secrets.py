@@ -9,6 +9,7 @@ leftmost first and without overlaps within a rule.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from re import _constants as op
@@ -23,6 +24,9 @@ from sluice.llm.tables import read
 from sluice.llm.words import text_bytes, text_slices
 
 
+BLOCK = 1 << 16  # bytes of text whose places are Python numbers at once
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret. Matches whose `group` has fewer than `least` bytes are found, but not kept."""
@@ -116,15 +120,16 @@ class Automaton:
     rules: list[tuple[int, ...]]
     start: int
 
-    def begins(self, data: bytes) -> list[tuple[int, int]]:
-        """(place, state) for all places where a match begins, from the last to the first."""
-        table, accepting, state, found, at = self.table, self.accepting, self.start, [], len(data)
+    def begins(self, data: bytes) -> np.ndarray:
+        """For each place, 1 + state - accepting if a match begins there, else 0; two bytes a place."""
+        table, accepting, state, at = self.table, self.accepting, self.start, len(data)
+        found = array("H", bytes(2 * at))
         for byte in reversed(data):
             state = table[state][byte]
             at -= 1
             if state >= accepting:
-                found.append((at, state))
-        return found
+                found[at] = state - accepting + 1
+        return np.frombuffer(found, np.uint16)
 
 
 def compile_rules(rules: tuple[Rule, ...] = RULES) -> Automaton:
@@ -174,16 +179,27 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Automaton:
 def find_secrets(data: bytes, automaton: Automaton, rules: tuple[Rule, ...], regexes: list[re.Pattern]) -> list[tuple[int, int, int]]:
     """(start, rule, end) of all secrets in order."""
     free, found = [0] * len(rules), []
-    for at, state in reversed(automaton.begins(data)):
-        for i in automaton.rules[state - automaton.accepting]:
-            if at >= free[i]:
-                match = regexes[i].match(data, at)
-                free[i] = match.end()
-                if match.end(rules[i].group) - match.start(rules[i].group) >= rules[i].least:
-                    found.append((at, i, match.end()))
+    begins = automaton.begins(data)
+    for block in range(0, len(data), BLOCK):
+        for at in (np.flatnonzero(begins[block:block + BLOCK]) + block).tolist():
+            for i in automaton.rules[begins[at] - 1]:
+                if at >= free[i]:
+                    match = regexes[i].match(data, at)
+                    free[i] = match.end()
+                    if match.end(rules[i].group) - match.start(rules[i].group) >= rules[i].least:
+                        found.append((at, i, match.end()))
     return sorted(found)
 
 
+def _characters_before(data: np.ndarray, places: set[int]) -> dict[int, int]:
+    """How many code points begin before each place."""
+    counts, at, total = {}, 0, 0
+    for place in sorted(places):
+        total += sum(int(np.count_nonzero((data[i:min(i + BLOCK, place)] & 0xC0) != 0x80)) for i in range(at, place, BLOCK))
+        counts[place], at = total, place
+    return counts
+
+
 def _scan(rules: tuple[Rule, ...], batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list]]:
     automaton, regexes = compile_rules(rules), [re.compile(r.regex) for r in rules]
     for batch in text_slices(batches):
@@ -197,9 +213,8 @@ def _spans(rules: tuple[Rule, ...]):
         for batch, data, offsets, found in _scan(rules, batches):
             rows = []
             for low, high, secrets in zip(offsets.tolist(), offsets[1:].tolist(), found):
-                # places in code points: bytes that don't continue a character
-                chars = np.append(0, np.cumsum((data[low:high] & 0xC0) != 0x80)) if secrets else None
-                rows.append([{"kind": rules[i].kind, "start": int(chars[a]), "end": int(chars[z])} for a, i, z in secrets])
+                chars = _characters_before(data[low:high], {x for a, _, z in secrets for x in (a, z)})
+                rows.append([{"kind": rules[i].kind, "start": chars[a], "end": chars[z]} for a, i, z in secrets])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "spans": pa.array(rows, kind)})
     return scan
