@@ -26,7 +26,8 @@ from sluice.session import run_folder
 from sluice.sinks import reports as sinks
 from sluice.sinks.facts import merge_into_fact_table, read_fact_table, store_fact_table
 from sluice.sinks.snapshots import publish_snapshot, read_snapshot
-from sluice.sinks.tables import write_text_lines
+from sluice.sinks.tables import delete_then_append_jdbc, write_batch_partition, write_text_lines
+from sluice.sources import dimension as dim
 from sluice.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2026, 3, 5, tzinfo=timezone.utc)
@@ -146,6 +147,42 @@ def recharge_fact_table(spark, folder, out: str | None = None):
     return read_fact_table(spark, root)
 
 
+def recharge_report_job(spark, folder, out: str | None = None, batch_id: int = 0, report_url: str | None = None,
+                        report_properties: dict[str, str] | None = None):
+    """Rebuild every output of the monitor from all landed messages in one run; returns the published values.
+
+    Orders and rejected messages are stored first, so messages are parsed once. Totals and minute trend are published as one
+    table. The region ranking and the hourly failures go to the tables ``top10`` and ``provinceHours`` of the database at
+    ``report_url``, a JDBC address, or else to folders of these names. A rerun replaces what an earlier run with the same
+    ``batch_id`` wrote.
+    """
+    root = _target(spark, "recharge_report_job", out)
+    lines = recharge_plans.dimension_lines(spark, folder)
+    store_fact_table(recharge_plans.messages(spark, folder), dim.load_dimension(lines), root, complete=True)
+    write_batch_partition(dim.dimension_rejects(lines), f"{root}/region_rejects", batch_id)
+    facts = read_fact_table(spark, root)
+    publish_snapshot(sinks.published_values(rr.minute_values(facts)), f"{root}/published")
+    reports = {"top10": sinks.top_province_rows(rr.top_provinces(rr.province_success(facts))),
+               "provinceHours": sinks.hourly_failure_rows(rr.hourly_failures(facts))}
+    stored = {}
+    for table, rows in reports.items():
+        if report_url:
+            delete_then_append_jdbc(rows, report_url, table, batch_id, report_properties)
+            found = spark.read.jdbc(report_url, table, properties=report_properties)
+        else:
+            write_batch_partition(rows, f"{root}/{table}", batch_id)
+            # with the rows' own schema, since a report may be empty
+            found = spark.read.schema(rows.schema.add("batch_id", "long")).parquet(f"{root}/{table}")
+        stored[table] = found.filter(F.col("batch_id") == batch_id)
+    value = lambda c: F.col(c).cast(sinks.VALUE_TYPE).alias("value")
+    published = read_snapshot(spark, f"{root}/published")
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), value(c)) for c in ("count", "success")]))
+    return (published.select(F.when(F.col("field").isNull(), "totals").otherwise("trend").alias("report"), "key", "field", "value")
+            .unionByName(stored["top10"].select(F.lit("top10").alias("report"), F.col("province").alias("key"), pairs))
+            .unionByName(stored["provinceHours"].select(F.lit("provinceHours").alias("report"), F.col("province").alias("key"),
+                                                        F.col("times").alias("field"), value("counts"))))
+
+
 def merge_attribute_changes(spark, folder, cutoff: datetime = DEFAULT_CUTOFF, out: str | None = None):
     """Store latest attributes up to ``cutoff``, then merge the later changes in as a second batch."""
     path = _target(spark, "attribute_store", out)

@@ -384,3 +384,13 @@ FROM positions p LEFT JOIN outcomes o ON o.topic = p.topic AND o.kafka_partition
      AND o.kafka_offset >= p.position AND o.kafka_offset < p.highest_position
 WHERE p.position < p.highest_position GROUP BY ALL
 """
+
+RECHARGE_REPORT_JOB = ORDERS + f"""
+, ranked AS (SELECT province, count(*) AS orders, {_rate('sum(success)', 'count(*)')} AS success
+             FROM facts GROUP BY province ORDER BY orders DESC, province LIMIT 10)
+, published AS ({PUBLISHED_VALUES.format(orders="facts")})
+SELECT CASE WHEN field IS NULL THEN 'totals' ELSE 'trend' END AS report, key, field, value FROM published
+UNION ALL SELECT 'top10', province, 'count', CAST(orders AS DECIMAL(38,3)) FROM ranked
+UNION ALL SELECT 'top10', province, 'success', CAST(success AS DECIMAL(38,3)) FROM ranked
+UNION ALL SELECT 'provinceHours', province, hour, CAST(count(*) - sum(success) AS DECIMAL(38,3)) FROM facts GROUP BY province, hour
+"""

@@ -93,27 +93,29 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
 
 def delete_then_append_jdbc(df: DataFrame, url: str, table: str, batch_id: int,
                             properties: dict[str, str] | None = None) -> None:
-    """Replace one batch of a relational report table: delete its rows, then append the new ones.
+    """Replace one batch of a relational report table in one transaction, so readers see the old rows or the new ones.
 
-    The DELETE runs through a JDBC connection opened on the Spark driver; the rows themselves are
-    written in parallel by Spark's JDBC writer.
+    Spark's JDBC writer first writes the rows in parallel to ``{table}_staging``. The batch is then exchanged inside the
+    database through a connection opened on the Spark driver. A failure before the commit leaves the old rows.
     """
     props = dict(properties or {})
     rows = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+    staging = f"{table}_staging"
+    rows.write.mode("overwrite").option("truncate", True).jdbc(url, staging, properties=props)
+    rows.limit(0).write.mode("append").jdbc(url, table, properties=props)  # makes the table on the first run
     jvm = df.sparkSession.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
         jprops.setProperty(k, v)
+    quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    columns = ", ".join(quote(c) for c in rows.columns)
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
-        meta = conn.getMetaData()
-        found = meta.getTables(None, None, table.upper(), None).next() or meta.getTables(None, None, table, None).next()
-        if found:
-            column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(BATCH)
-            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {column} = ?")
-            stmt.setLong(1, int(batch_id))
-            stmt.executeUpdate()
-            stmt.close()
+        conn.setAutoCommit(False)
+        statement = conn.createStatement()
+        statement.executeUpdate(f"DELETE FROM {table} WHERE {quote(BATCH)} = {int(batch_id)}")
+        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+        conn.commit()
     finally:
+        conn.rollback()  # undoes what a failure left open
         conn.close()
-    rows.write.mode("append").jdbc(url, table, properties=props)

@@ -109,3 +109,23 @@ def test_starting_position_counts_on_the_first_start_only(spark, scratch):
     land(10, 15)
     assert offsets("latest", "latest", 2) == list(range(10, 15))
     assert offsets("earliest", "latest", 4) == list(range(15))
+
+
+def test_report_job_replaces_its_batch_in_a_database(spark, scratch):
+    from sluice.plans.outputs import recharge_report_job
+
+    tables = f"{scratch}/tables"
+    os.makedirs(local(scratch))
+    # a database that only this process sees
+    where = {"report_url": f"jdbc:derby:{local(scratch)}/derby;create=true",
+             "report_properties": {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}}
+    lines_df(spark, DIMENSION_LINES).write.parquet(f"{tables}/region_code_lines.parquet")
+    run = lambda batch: sorted(recharge_report_job(spark, tables, f"{scratch}/out", batch, **where).collect(), key=repr)
+    messages_df(spark).write.parquet(f"{tables}/recharge_messages.parquet")
+    first = run(0)
+    assert {r.report for r in first} == {"totals", "trend", "top10", "provinceHours"}
+    assert run(0) == first and run(1) == first
+    messages_df(spark, lines=["[]"]).write.mode("overwrite").parquet(f"{tables}/recharge_messages.parquet")
+    assert [(r.report, r.value) for r in run(0)] == [("totals", 0)] * 3
+    left = spark.read.jdbc(where["report_url"], "top10", properties=where["report_properties"])
+    assert {r.batch_id for r in left.collect()} == {1}
