@@ -173,6 +173,26 @@ def leaderboard_top(scores: DataFrame, k: int = 10) -> DataFrame:
     return top.select("key", "position", "member", "score")
 
 
+def member_standings(requests: DataFrame, changes: DataFrame, key_prefix: str = "board:", n: int = 2) -> DataFrame:
+    """Answer each request for a member (``field``) of a leaderboard: score, rank, and the members up to ``n`` ranks away.
+
+    Only requested boards are ranked. Each requested member is answered once, by looking up the ranks around its own, so
+    neither a large board nor a popular member gathers in one task. Unknown and NULL members get the board's size alone.
+    """
+    requests = requests.filter(F.col("key").startswith(key_prefix)).select("request_id", "key", F.col("field").alias("member"))
+    boards = lookup_join(changes, requests.select("key").distinct(), ["key"], "left_semi")
+    board = leaderboard(boards, key_prefix).checkpoint()
+    asked = board.join(requests.select("key", "member").distinct(), ["key", "member"])
+    places = asked.select("*", F.explode(F.sequence(F.col("rank") - n, F.col("rank") + n)).alias("_place"))
+    neighbours = board.select("key", F.col("rank").alias("_place"), F.col("member").alias("_neighbour"))
+    around = F.transform(F.sort_array(F.collect_list(F.struct("_place", "_neighbour"))), lambda x: x["_neighbour"])
+    standings = (places.join(neighbours, ["key", "_place"])
+                 .groupBy("key", "member", "score", "rank").agg(around.alias("around")).checkpoint())
+    sizes = board.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+    answered = lookup_join(lookup_join(requests, standings, ["key", "member"], "left"), sizes, ["key"], "left")
+    return answered.select("request_id", "key", "member", "score", "rank", F.coalesce("members", F.lit(0)).alias("members"), "around")
+
+
 def current_members(changes: DataFrame, key_prefix: str = "set:") -> DataFrame:
     """Current members per set key (last put or delete wins)."""
     sets = changes.filter(F.col("key").startswith(key_prefix))

@@ -75,6 +75,32 @@ def normalize_salaries(postings: DataFrame) -> DataFrame:
     return with_salary_columns(postings)
 
 
+def recover_postings(lines: DataFrame) -> DataFrame:
+    """Postings with a usable salary that ``parse_postings`` drops or garbles.
+
+    Read from the end of the line: date, salary (one token or two), city, company; all before is the title. Any Unicode
+    white space separates tokens here, U+3000 included.
+    """
+    def with_yuan(rows: DataFrame, salary: str, name: str) -> DataFrame:
+        return (with_salary_columns(rows, salary).withColumnRenamed("yuan_per_year", name)
+                .drop("unit", "period", "wan_per_month"))
+
+    plain = split_tokens("line")
+    t = lines.select("line_no", F.when(F.size(plain) == 5, F.get(plain, F.lit(3))).alias("_usual"),
+                     F.regexp_extract_all("line", F.lit(r"\P{IsWhite_Space}+"), F.lit(0)).alias("t"))
+    t = with_yuan(t, "_usual", "_usual_yuan").filter(F.col("_usual_yuan").isNull() & (F.size("t") >= 5))
+    n = F.size("t")
+    t = t.select("line_no", "t", F.get("t", n - 2).alias("_one"), F.concat(F.get("t", n - 3), F.get("t", n - 2)).alias("_two"))
+    t = with_yuan(with_yuan(t, "_one", "_one_yuan"), "_two", "_two_yuan")
+    single = F.col("_one_yuan").isNotNull()
+    city = n - F.when(single, 3).otherwise(4)
+    return (t.select("line_no", F.array_join(F.slice("t", 1, F.greatest(city - 1, F.lit(0))), " ").alias("title"),
+                     F.get("t", city - 1).alias("company"), F.get("t", city).alias("city"),
+                     F.when(single, F.col("_one")).otherwise(F.col("_two")).alias("salary"), F.get("t", n - 1).alias("posted"),
+                     F.coalesce("_one_yuan", "_two_yuan").alias("yuan_per_year"))
+            .filter(F.col("yuan_per_year").isNotNull() & (F.col("title") != "")))
+
+
 def flag_annual(postings: DataFrame) -> DataFrame:
     """is_annual: the salary token contains 年 anywhere, parsed or not."""
     return postings.select("*", F.col("salary").contains(YEARLY_PERIOD).alias("is_annual"))

@@ -63,6 +63,19 @@ def _ranked(rows: DataFrame, order: list, n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def retry_outcomes(facts: DataFrame, first_topic: str = "topup_notify", retry_topic: str = "topup_retry") -> DataFrame:
+    """Per request id with a retry: first attempts and retries, and whether any of each kind succeeded.
+
+    Holds no order of arrival, so it works on a stream, where a retry may come before its first attempt.
+    """
+    first, retry = F.col("topic") == first_topic, F.col("topic") == retry_topic
+    succeeded = F.col("success") == 1
+    return (facts.groupBy("request_id")
+            .agg(F.count_if(first).alias("attempts"), F.count_if(retry).alias("retries"),
+                 F.max(F.when(first, succeeded)).alias("first_success"), F.max(F.when(retry, succeeded)).alias("retry_success"))
+            .filter(F.col("retries") > 0))
+
+
 def top_provinces(success: DataFrame, n: int = 10) -> DataFrame:
     """The n provinces with the most orders (ties by province), with their success percentage."""
     ranked = _ranked(success, [F.desc("orders"), F.asc("province")], n)

@@ -73,6 +73,17 @@ SELECT key, field AS member, balance AS score,
 FROM balances WHERE starts_with(key, 'board:') AND balance IS NOT NULL
 """
 
+MEMBER_STANDINGS = CHANGES + """
+, board AS (
+  SELECT key, field AS member, balance AS score, CAST(row_number() OVER (PARTITION BY key ORDER BY balance, field) AS INTEGER) AS rank
+  FROM balances WHERE balance IS NOT NULL)
+SELECT r.request_id, r.key, r.field AS member, b.score, b.rank,
+       (SELECT count(*) FROM board o WHERE o.key = r.key) AS members,
+       CASE WHEN b.rank IS NOT NULL THEN
+         (SELECT list(o.member ORDER BY o.rank) FROM board o WHERE o.key = r.key AND abs(o.rank - b.rank) <= 2) END AS around
+FROM kv_requests r LEFT JOIN board b ON b.key = r.key AND b.member = r.field WHERE starts_with(r.key, 'board:')
+"""
+
 LEADERBOARD_TOP = CHANGES + """
 SELECT key, position, member, score FROM (
   SELECT key, field AS member, balance AS score,

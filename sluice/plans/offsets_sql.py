@@ -33,3 +33,25 @@ WHERE r.kafka_offset >= p.position
 """
 
 READ_EVENT_STREAM = POSITIONS + "SELECT topic, kafka_partition, kafka_offset, kafka_ts, value FROM records"
+
+LANDING_GAPS = POSITIONS + """
+, islands AS (
+  SELECT *, kafka_offset - row_number() OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS island FROM records),
+stretches AS (
+  SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+         arg_min(kafka_ts, kafka_offset) AS first_ts, arg_max(kafka_ts, kafka_offset) AS last_ts
+  FROM islands GROUP BY topic, kafka_partition, island)
+SELECT topic, kafka_partition, first_offset, last_offset, first_ts, last_ts,
+       COALESCE(first_offset - 1 - lag(last_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY first_offset), 0) AS missing_before
+FROM stretches
+"""
+
+PROCESSING_DELAY = POSITIONS + """
+, firsts AS (
+  SELECT g.group_name, r.topic, r.kafka_partition, r.kafka_offset, r.kafka_ts,
+         min(g.committed_at) FILTER (WHERE g.until_offset > r.kafka_offset) AS done
+  FROM records r JOIN (SELECT DISTINCT * FROM offset_commits) g USING (topic, kafka_partition) GROUP BY ALL)
+SELECT group_name, date_trunc('hour', kafka_ts) AS hour, count(*) AS records, count(*) FILTER (WHERE done IS NULL) AS pending,
+       max(epoch_us(done) // 1000 - epoch_us(kafka_ts) // 1000) AS max_delay_ms, avg(epoch_us(done) // 1000 - epoch_us(kafka_ts) // 1000) AS mean_delay_ms
+FROM firsts GROUP BY ALL
+"""

@@ -24,7 +24,7 @@ from sluice.plans import postings as posting_plans
 from sluice.plans import recharge as recharge_plans
 from sluice.session import run_folder
 from sluice.sinks import reports as sinks
-from sluice.sinks.facts import merge_into_fact_table, read_fact_table, store_fact_table
+from sluice.sinks.facts import merge_into_fact_table, read_fact_table, rename_regions, store_fact_table
 from sluice.sinks.snapshots import publish_snapshot, read_snapshot
 from sluice.sinks.tables import delete_then_append_jdbc, write_batch_partition, write_text_lines
 from sluice.sources import dimension as dim
@@ -208,3 +208,15 @@ def merge_new_orders(spark, folder, cutoff: datetime = DEFAULT_CUTOFF, out: str
     store_fact_table(messages.filter(early), regions, root)
     merge_into_fact_table(messages.filter(~early), regions, root)
     return read_fact_table(spark, root)
+
+
+def apply_region_changes(spark, folder, known_lines: int = 20, out: str | None = None):
+    """Store the orders under the names in the first lines of the region file, then correct them by the whole file.
+
+    Returns the orders whose region name changed, with both names.
+    """
+    root = _target(spark, "apply_region_changes", out)
+    lines = recharge_plans.dimension_lines(spark, folder)
+    known = dim.load_dimension(lines.filter(F.col("line_no") <= known_lines))
+    store_fact_table(recharge_plans.messages(spark, folder), known, root, complete=True)
+    return rename_regions(dim.load_dimension(lines), root)

@@ -62,6 +62,11 @@ def posting_rejects(spark, folder):
     return po.posting_rejects(lines(spark, folder))
 
 
+def recover_postings(spark, folder):
+    """Postings that state a usable salary but don't have five plain tokens."""
+    return po.recover_postings(lines(spark, folder))
+
+
 def salary_period_mix(spark, folder):
     """Postings per salary unit and period, unparsed ones included."""
     return po.salary_period_mix(normalized(spark, folder))

@@ -147,3 +147,25 @@ SELECT split_part(city, '-', 1) AS city_group, CAST(count(*) AS BIGINT) AS posti
        list_sort(list_distinct(list(city))) AS districts
 FROM salaries WHERE yuan_per_year IS NOT NULL GROUP BY 1
 """
+
+RECOVER_POSTINGS = POSTINGS + r"""
+, words AS (
+  SELECT line_no, regexp_extract_all(line, '[^\t\n\v\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+') AS t
+  FROM posting_lines WHERE line_no NOT IN (SELECT line_no FROM salaries WHERE yuan_per_year IS NOT NULL)
+),
+stated AS (
+  SELECT line_no, t, 1 AS used, t[-2] AS salary FROM words WHERE len(t) >= 2
+  UNION ALL SELECT line_no, t, 2, t[-3] || t[-2] FROM words WHERE len(t) >= 3
+),
+amounts AS (
+  SELECT *, regexp_extract(salary, '(?s)^(?:[^-/]*-)?([0-9]+(?:[.][0-9]+)?)([^0-9./])/(.*)$', ['number', 'unit', 'period']) AS p
+  FROM stated WHERE regexp_full_match(salary, '(?s)(?:[^-/]*-)?([0-9]+(?:[.][0-9]+)?)([^0-9./])/(.*)')
+),
+first_stated AS (
+  SELECT DISTINCT ON (line_no) *, len(t) - used - 1 AS city_at FROM amounts ORDER BY line_no, used
+)
+SELECT line_no, array_to_string(t[1:city_at - 2], ' ') AS title, t[city_at - 1] AS company, t[city_at] AS city, salary, t[-1] AS posted,
+       CAST(CAST(p.number AS DECIMAL(20,4)) * CASE p.unit WHEN '千' THEN 1000 WHEN '元' THEN 1 ELSE 10000 END
+            * CASE WHEN p.period = '年' THEN 1 ELSE 12 END AS DECIMAL(24,4)) AS yuan_per_year
+FROM first_stated WHERE city_at >= 3
+"""

@@ -345,6 +345,21 @@ STREAM_DEDUP_REQUESTS = ORDERS + """
 SELECT request_id, CAST(count(*) AS BIGINT) AS copies, min(kafka_ts) AS first_ts FROM facts GROUP BY request_id
 """
 
+APPLY_REGION_CHANGES = ORDERS + """
+, known AS (
+  SELECT tokens[1] AS code, arg_max(tokens[2], line_no) AS name
+  FROM dim_lines WHERE len(tokens) >= 2 AND line_no <= 20 GROUP BY tokens[1])
+SELECT f.topic, f.kafka_partition, f.kafka_offset, f.day, COALESCE(k.name, 'UnknowCity') AS old_province, f.province AS new_province
+FROM facts f LEFT JOIN known k ON k.code = f.province_code WHERE COALESCE(k.name, 'UnknowCity') <> f.province
+"""
+
+STREAM_RETRY_OUTCOMES = ORDERS + """
+SELECT request_id, count(*) FILTER (WHERE topic = 'topup_notify') AS attempts, count(*) FILTER (WHERE topic = 'topup_retry') AS retries,
+       bool_or(success = 1) FILTER (WHERE topic = 'topup_notify') AS first_success,
+       bool_or(success = 1) FILTER (WHERE topic = 'topup_retry') AS retry_success
+FROM facts GROUP BY request_id HAVING count(*) FILTER (WHERE topic = 'topup_retry') > 0
+"""
+
 RECHARGE_REJECT_SUMMARY = ORDERS + """
 SELECT topic, kafka_partition, reason, CAST(count(*) AS BIGINT) AS records
 FROM outcomes WHERE outcome = 'rejected' GROUP BY ALL

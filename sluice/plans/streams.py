@@ -130,6 +130,16 @@ def stream_dedup_requests(spark, folder):
     return read_output(spark, root, "dedup_requests", ["request_id"]).select("request_id", "copies", "first_ts")
 
 
+def stream_retry_outcomes(spark, folder):
+    """Requests that were retried: whether the first attempt had failed and whether the retry succeeded.
+
+    However late a record arrives, it counts, so the state keeps a row for every request id.
+    """
+    root = _monitor(spark, folder, ("retry_outcomes",), "stream_retry_outcomes")
+    return (read_output(spark, root, "retry_outcomes", ["request_id"])
+            .select("request_id", "attempts", "retries", "first_success", "retry_success"))
+
+
 def recharge_monitor_stream(spark, folder):
     """The whole monitor; returns its final running totals."""
     root = _monitor(spark, folder, ("totals", "minute_trend", "batch_reports", "rejects", "read_positions"),

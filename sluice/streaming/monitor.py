@@ -60,7 +60,7 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 FACT_OUTPUTS = ("totals", "minute_trend", "batch_reports", "hourly_failures", "province_success",
-                "dedup_requests", "windowed_orders", "rejects", "published")
+                "dedup_requests", "retry_outcomes", "windowed_orders", "rejects", "published")
 
 
 @dataclass
@@ -300,6 +300,8 @@ def run_monitor(spark: SparkSession, messages_fn, dimension: DataFrame, root: st
             per_request = facts.groupBy("request_id").agg(F.count(F.lit(1)).alias("copies"),
                                                           F.min("kafka_ts").alias("first_ts"))
             started.append(start_keyed_aggregate(per_request, name, ["request_id"], paths, settings))
+        elif name == "retry_outcomes":
+            started.append(start_keyed_aggregate(rr.retry_outcomes(facts), name, ["request_id"], paths, settings))
         elif name == "windowed_orders":
             started.append(start_windowed_orders(facts, paths, settings))
         else:

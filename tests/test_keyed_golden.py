@@ -99,3 +99,14 @@ def test_a_compacted_log_gives_the_same_state(spark, data_root):
                   lambda c: kv.counter_balances(c).select("key", "field", "balance")):
         assert rows(state(log)) == rows(state(compact))
     assert rows(kv.compact_change_log(compact)) == rows(compact)
+
+
+def test_member_standings(spark):
+    scores = [("e", 5), ("d", 1), ("c", 3), ("b", 3), ("a", 9)]
+    ch = changes_df(spark, [(i, "board:z", m, "put", str(s)) for i, (m, s) in enumerate(scores)] + [(9, "user", "a", "put", "1")])
+    asked = [(1, "board:z", "c"), (2, "board:z", "c"), (3, "board:z", "d"), (4, "board:z", None), (5, "board:z", "x"),
+             (6, "board:none", "a"), (7, "user", "a")]
+    req = spark.createDataFrame(asked, "request_id long, key string, field string")
+    got = {r.request_id: (r.score and int(r.score), r["rank"], r.members, r.around) for r in kv.member_standings(req, ch, n=1).collect()}
+    assert got == {1: (3, 3, 5, ["b", "c", "e"]), 2: (3, 3, 5, ["b", "c", "e"]), 3: (1, 1, 5, ["d", "b"]),
+                   4: (None, None, 5, None), 5: (None, None, 5, None), 6: (None, None, 0, None)}

@@ -75,3 +75,11 @@ def test_oversized_salaries_are_rejected_and_stop_nothing(spark):
     amounts = {r.line_no: r.yuan_per_year for r in ops.normalize_salaries(ops.parse_postings(lines)).collect()}
     assert amounts[1] is None and amounts[2] is None and amounts[3] == 240000
     assert {(r.line_no, r.reason) for r in ops.posting_rejects(lines).collect()} == {(1, "bad_salary"), (2, "bad_salary")}
+
+
+def test_recovered_postings(spark):
+    lines = ["Big Data Engineer 甲公司 东岚 1-1.5 万/月 11-22", "甲 乙 丙 1-2万/月 11-22", "甲　乙　丙　丁 1-2万/月 11-22",
+             "a b 甲 乙 丙 面议 11-22", "甲 乙 1-2 万/月 11-22", "", " a b 甲 丙 15-24万/年 11-22 "]
+    got = [tuple(r)[:6] for r in po.recover_postings(lines_df(spark, lines)).orderBy("line_no").collect()]
+    assert got == [(1, "Big Data Engineer", "甲公司", "东岚", "1-1.5万/月", "11-22"), (3, "甲 乙", "丙", "丁", "1-2万/月", "11-22"),
+                   (7, "a b", "甲", "丙", "15-24万/年", "11-22")]

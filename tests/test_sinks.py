@@ -175,3 +175,20 @@ def test_fact_table_loses_days_without_orders(spark, scratch):
     store_fact_table(messages_df(spark, lines=EVENT_LINES[:3]), dimension, scratch)
     assert {r.day for r in read_fact_table(spark, scratch).collect()} == {"20240101", "20240102"}
     assert days()["request_day=20240102"] == after["request_day=20240102"]
+
+
+def test_renamed_regions_rewrite_their_days_alone(spark, scratch):
+    from sluice.sinks.facts import read_fact_table, rename_regions, store_fact_table
+
+    messages, folder = messages_df(spark), f"{scratch}/facts".replace("file:", "")
+    files = lambda: {day: sorted(os.listdir(f"{folder}/{day}")) for day in os.listdir(folder) if "=" in day}
+    store_fact_table(messages, dim.load_dimension(lines_df(spark, DIMENSION_LINES)), scratch)
+    before = files()
+    renamed = dim.load_dimension(lines_df(spark, [*DIMENSION_LINES, "999 新名", "100 北京"]))
+    changed = [(r.kafka_offset, r.day, r.old_province, r.new_province) for r in rename_regions(renamed, scratch).collect()]
+    assert changed == [(4, "20240102", "UnknowCity", "新名")]
+    after = files()
+    assert [day for day in before if before[day] != after[day]] == ["request_day=20240102"]
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(read_fact_table(spark, scratch)) == rows(rc.recharge_facts(messages, renamed))
+    assert rename_regions(renamed, scratch).count() == 0 and files() == after

@@ -134,3 +134,20 @@ def test_streams_read_tables_stored_as_folders_and_all_topics(spark, data_root,
     totals = recharge.recharge_totals(spark, scratch).first()
     assert totals.orders > 0
     assert [int(x) for x in streams.stream_totals(spark, scratch).first()] == [int(x) for x in totals]
+
+
+def test_retries_meet_late_first_attempts_after_a_restart(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/monitor"
+    dimension = dim.load_dimension(lines_df(spark, DIMENSION_LINES))
+    retries = messages_df(spark, topic="topup_retry", copies=(0,)).filter("kafka_offset in (0, 2)")
+    firsts = messages_df(spark).filter("kafka_offset in (1, 2)")
+
+    def run():
+        run_monitor(spark, lambda: read_event_stream(spark, landing, glob="*.parquet"), dimension, root, ONCE, outputs=("retry_outcomes",))
+        rows = read_output(spark, root, "retry_outcomes", ["request_id"]).collect()
+        return {r.request_id[-1]: (r.attempts, r.retries, r.first_success, r.retry_success) for r in rows}
+
+    _land(retries, landing)
+    assert run() == {"1": (0, 1, None, True), "3": (0, 1, None, False)}
+    _land(firsts.unionByName(retries), landing)
+    assert run() == {"1": (0, 1, None, True), "3": (1, 1, False, False)}
