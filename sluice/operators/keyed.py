@@ -110,6 +110,37 @@ def lookup_attributes(requests: DataFrame, latest: DataFrame) -> DataFrame:
     return by_field.unionByName(by_key)
 
 
+def _add_counts(changes: DataFrame) -> list[F.Column]:
+    """How many numeric and other adds a row stands for: what ``fold_counter_changes`` recorded, or the row itself."""
+    numeric = is_decimal_text("value")
+    counts = {"adds": numeric.cast("long"), "bad_adds": (~numeric).cast("long")}
+    return [F.col(name) if name in changes.columns else one.alias(name) for name, one in counts.items()]
+
+
+def fold_counter_changes(changes: DataFrame, settled_seq: int) -> DataFrame:
+    """The changes that can still matter to ``counter_balances``, whatever arrives later.
+
+    These are each counter's last put or delete, the adds after it, and its last add. Adds up to ``settled_seq``, below which
+    nothing new arrives, become one row for each counter.
+    """
+    c = changes.select("seq", *PAIR, _op().alias("op"), "value", *_add_counts(changes)).dropDuplicates(["seq"])
+    is_add = F.col("op") == ADD
+    pairs = (c.groupBy(*PAIR)
+             .agg(F.max(F.when(F.col("op").isin(PUT, DELETE), F.col("seq"))).alias("_base"), F.max(F.when(is_add, F.col("seq"))).alias("_add"),
+                  F.count(F.lit(1)).alias("_changes"))
+             .checkpoint())
+    counts = is_add & (F.col("_base").isNull() | (F.col("seq") > F.col("_base")))
+    live = (lookup_join(c, pairs, PAIR, "inner", weight="_changes").withColumn("_counts", counts)
+            .filter(F.col("_counts") | (F.col("seq") == F.col("_base")) | (F.col("seq") == F.col("_add"))))
+    settled = is_add & (F.col("seq") <= settled_seq)
+    number = F.when(F.col("_counts") & is_decimal_text("value"), F.col("value").try_cast(BALANCE_TYPE))
+    total = lambda name: F.sum(F.when(F.col("_counts"), F.col(name)).otherwise(0)).alias(name)
+    sums = (live.filter(settled).groupBy(*PAIR)
+            .agg(F.max("seq").alias("seq"), F.lit(ADD).alias("op"), F.coalesce(F.sum(number), F.lit(0)).cast("string").alias("value"),
+                 total("adds"), total("bad_adds")))
+    return live.filter(~settled).select(*c.columns).unionByName(sums)
+
+
 def _balances(changes: DataFrame, include_put_only: bool) -> DataFrame:
     """Per (key, field): base (last put/delete), the exact sum of numeric adds after it, and counts.
 
@@ -117,7 +148,7 @@ def _balances(changes: DataFrame, include_put_only: bool) -> DataFrame:
     by seq) are then joined to their pair's base seq through a size-checked lookup join that splits
     only counters with many adds over several tasks, and summed with partial aggregation.
     """
-    c = changes.select("seq", *PAIR, _op().alias("op"), "value")
+    c = changes.select("seq", *PAIR, _op().alias("op"), "value", *_add_counts(changes))
     is_base = F.col("op").isin(PUT, DELETE)
     pairs = (c.groupBy(*PAIR)
              .agg(F.max_by(F.when(is_base, F.struct("op", "value", "seq")), F.when(is_base, F.col("seq"))).alias("b"),
@@ -130,15 +161,13 @@ def _balances(changes: DataFrame, include_put_only: bool) -> DataFrame:
                      (F.col("_adds") > 0).alias("has_add"), (F.col("b.op") == PUT).alias("is_put"), "_adds"))
     scope = F.col("has_add") | (F.col("is_put") if include_put_only else F.lit(False))
     pairs = pairs.filter(scope).checkpoint()
-    adds = c.filter(F.col("op") == ADD).select(*PAIR, "seq", "value").dropDuplicates(["seq"])
+    adds = c.filter(F.col("op") == ADD).select(*PAIR, "seq", "value", "adds", "bad_adds").dropDuplicates(["seq"])
     after = (lookup_join(adds, pairs.filter("has_add").select(*PAIR, "base_seq", "_adds"), PAIR, "inner",
                          weight="_adds")
              .filter(F.col("base_seq").isNull() | (F.col("seq") > F.col("base_seq"))))
-    numeric = is_decimal_text("value")
     summed = after.groupBy(*PAIR).agg(
-        F.sum(F.when(numeric, F.col("value").try_cast(BALANCE_TYPE))).alias("add_sum"),
-        F.count_if(numeric).alias("adds"),
-        F.count_if(~numeric).alias("bad_adds"))
+        F.sum(F.when(is_decimal_text("value"), F.col("value").try_cast(BALANCE_TYPE))).alias("add_sum"),
+        F.sum("adds").alias("adds"), F.sum("bad_adds").alias("bad_adds"))
     base_value = F.when(F.col("base_seq").isNull(), F.lit(0).cast(BALANCE_TYPE)).otherwise(F.col("base"))
     return (pairs.join(summed, PAIR, "left")
             .select(*PAIR,

@@ -166,7 +166,7 @@ def stream_set_members(spark, folder, key_prefix: str = "set:"):
 def stream_counter_balances(spark, folder):
     """Counter balances from the change-log stream, resets honoured by seq."""
     root = run_folder(spark, "stream_counter_balances")
-    q = ks.start_change_store(read_change_stream(spark, folder), f"{root}/store", f"{root}/checkpoint", FINITE)
+    q = ks.start_counter_store(read_change_stream(spark, folder), f"{root}/store", f"{root}/checkpoint", FINITE)
     await_all([q])
     return ks.read_counter_balances(spark, f"{root}/store")
 

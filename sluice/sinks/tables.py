@@ -10,7 +10,7 @@ and ``publish_keyed`` does so by itself for streams that write without end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,27 +38,35 @@ def write_keyed_versions(df: DataFrame, path: str, batch_id: int, deleted_col: s
     write_batch_partition(_with_tombstones(df, deleted_col), path, batch_id)
 
 
-def publish_keyed(df: DataFrame, path: str, batch_id: int, key_cols: Sequence[str], deleted_col: str | None = None,
+def write_folding(rows: DataFrame, path: str, batch_id: int, fold: Callable[[DataFrame], DataFrame],
                   fold_every: int = FOLD_EVERY) -> None:
-    """Record a micro-batch's values in a table that has at most ``2 * fold_every`` versions however long it runs.
+    """Record a micro-batch's ``rows`` in a table that has at most ``2 * fold_every`` versions however long it runs.
 
-    Versions take turns in two sets of ``fold_every`` folders. The first version of a set also takes over the newest
-    version of every key from the other set, whose folders are then written over one by one. So a replayed batch finds
-    all that it folded the first time and writes the same folder again. Batch ids must follow each other, as those of
-    a streaming query do.
+    Versions take turns in two sets of ``fold_every`` folders. The first version of a set also takes over the other set:
+    ``fold`` gets the rows of both and returns what is still needed. The folders of the other set are then written over one
+    by one. So a replayed batch finds all that it folded the first time and writes the same folder again. Batch ids must
+    follow each other, as those of a streaming query do.
     """
-    rows = _with_tombstones(df, deleted_col).withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+    rows = rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
     slot = batch_id % (2 * fold_every)
     if batch_id and batch_id % fold_every == 0:
         first = (slot + fold_every) % (2 * fold_every)
         # the filter on the folders' own column keeps the one that is written from being read
-        before = df.sparkSession.read.parquet(path).filter(F.col(SLOT).between(first, first + fold_every - 1)).drop(SLOT)
-        values = [c for c in rows.columns if c not in key_cols]
-        rows = (before.unionByName(rows).groupBy(*key_cols).agg(F.max_by(F.struct(*values), BATCH).alias("v"))
-                .select(*key_cols, "v.*"))
+        before = rows.sparkSession.read.parquet(path).filter(F.col(SLOT).between(first, first + fold_every - 1)).drop(SLOT)
+        rows = fold(before.unionByName(rows))
     rows.write.mode("overwrite").parquet(f"{path}/{SLOT}={slot}")
 
 
+def publish_keyed(df: DataFrame, path: str, batch_id: int, key_cols: Sequence[str], deleted_col: str | None = None,
+                  fold_every: int = FOLD_EVERY) -> None:
+    """Record a micro-batch's values with ``write_folding``, which keeps the newest version of every key."""
+    def newest(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in key_cols]
+        return rows.groupBy(*key_cols).agg(F.max_by(F.struct(*values), BATCH).alias("v")).select(*key_cols, "v.*")
+
+    write_folding(_with_tombstones(df, deleted_col), path, batch_id, newest, fold_every)
+
+
 def read_keyed_current(spark: SparkSession, path: str, key_cols: Sequence[str],
                        include_deleted: bool = False, newest_by: str = BATCH) -> DataFrame:
     """The newest version of each key; deleted keys are left out unless asked for.

@@ -5,10 +5,11 @@ Spark's aggregation state (``max_by`` does not depend on arrival order or copies
 micro-batch publishes its changed pairs as a new version of a keyed table, deletions as
 tombstones.
 
-Counter balances cannot be folded into a fixed-size state: a reset that arrives late with a high
-seq must discard adds already seen with lower seqs. The stream therefore appends each batch's
-changes to a change store (one partition per batch id, replaced on replay) and balances are
-computed from the store with the batch operator, which de-duplicates by seq.
+Counter balances need more: a reset that arrives late with a high seq must discard adds already seen
+with lower seqs. The stream therefore keeps changes in a store, from which the batch operator
+computes the balances. The store is folded as the stream goes on: changes before a counter's last
+reset go, and adds that no late reset can reach any more are summed up. A hot counter's changes stay
+spread over many tasks, which they would not in per-key streaming state.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.functions.numbers import is_decimal_text
 from sluice.operators import keyed as kv
 from sluice.operators.joins import lookup_join
-from sluice.sinks.tables import publish_keyed, read_keyed_current, write_batch_partition
+from sluice.sinks.tables import BATCH, FOLD_EVERY, publish_keyed, read_keyed_current, write_folding
+
+NOTHING_SETTLED = -2**63
 
 
 def _op() -> F.Column:
@@ -67,15 +71,43 @@ def read_set_members(spark: SparkSession, out: str) -> DataFrame:
     return lookup_join(members, sizes, ["key"], "inner", weight="set_size").select("key", "member", "set_size")
 
 
-def start_change_store(changes: DataFrame, store: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Append each batch's counter changes (copies inside a batch removed) under its batch id."""
+def _open_changes(rows: DataFrame) -> tuple[DataFrame, int | None]:
+    """The stored changes since the last fold, that fold's included, without what came after it but was settled by then.
+
+    Also returns the highest seq.
+    """
+    folded = F.col("settled_seq").isNotNull()
+    start, settled, last = rows.agg(F.max(F.when(folded, F.col(BATCH))), F.max("settled_seq"), F.max("seq")).first()
+    if start is not None:
+        rows = rows.filter((F.col(BATCH) >= start) & (folded | (F.col("seq") > settled)))
+    return rows, last
+
+
+def start_counter_store(changes: DataFrame, store: str, checkpoint: str, trigger: dict, max_disorder: int | None = None,
+                        fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    """Keep the changes that counter balances need, folding the store every ``fold_every`` micro-batches.
+
+    By default a change may arrive however late, so every add since a counter's last reset is kept. If changes arrive at most
+    ``max_disorder`` places of seq late, older adds are summed up, and the store holds three rows for each counter and
+    ``max_disorder`` changes at most, besides those since the last fold. Changes that arrive later than that are ignored.
+    """
     relevant = changes.select("seq", "key", "field", "op", "value")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.dropDuplicates(["seq"]), store, batch_id)
+        numeric = is_decimal_text("value")
+        rows = batch.dropDuplicates(["seq"]).select("*", numeric.cast("long").alias("adds"), (~numeric).cast("long").alias("bad_adds"),
+                                                    F.lit(None).cast("long").alias("settled_seq"))
+
+        def fold(stored: DataFrame) -> DataFrame:
+            needed, last = _open_changes(stored)
+            settled = NOTHING_SETTLED if max_disorder is None or last is None else last - max_disorder
+            return (kv.fold_counter_changes(needed, settled)
+                    .select("*", F.lit(settled).cast("long").alias("settled_seq"), F.lit(batch_id).cast("long").alias(BATCH)))
+
+        write_folding(rows, store, batch_id, fold, fold_every)
 
     return _start(relevant, checkpoint, trigger, "append", append)
 
 
 def read_counter_balances(spark: SparkSession, store: str) -> DataFrame:
-    return kv.counter_balances(spark.read.parquet(store).drop("batch_id"))
+    return kv.counter_balances(_open_changes(spark.read.parquet(store))[0])

@@ -1,7 +1,9 @@
 """Streams end equal to batch results across several files, a late record, copies and restarts."""
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from samples import DIMENSION_LINES, changes_df, lines_df, messages_df
@@ -88,7 +90,7 @@ def test_keyed_streams_equal_batch(spark, scratch):
         return read_change_stream(spark, landing, glob="*.parquet")
     qs = [ks.start_latest_attributes(src(), f"{scratch}/attrs", f"{scratch}/cp1", trig),
           ks.start_set_members(src(), f"{scratch}/sets", f"{scratch}/cp2", trig),
-          ks.start_change_store(src(), f"{scratch}/store", f"{scratch}/cp3", trig)]
+          ks.start_counter_store(src(), f"{scratch}/store", f"{scratch}/cp3", trig)]
     for q in qs:
         q.awaitTermination()
     full = changes_df(spark, changes)
@@ -151,3 +153,25 @@ def test_retries_meet_late_first_attempts_after_a_restart(spark, scratch):
     assert run() == {"1": (0, 1, None, True), "3": (0, 1, None, False)}
     _land(firsts.unionByName(retries), landing)
     assert run() == {"1": (0, 1, None, True), "3": (1, 1, False, False)}
+
+
+@pytest.mark.parametrize("disorder", [None, 12])
+def test_counter_store_is_folded_and_stays_exact(spark, scratch, disorder):
+    rng = random.Random(3)
+    # made-up changes: one counter is never reset, values include text that is no number
+    changes = [(i, f"c{i % 4}", "v", "add" if i % 4 == 0 or rng.random() < 0.9 else rng.choice(["put", "DELETE"]), rng.choice(["1", "2.5", "-3", "x"]))
+               for i in range(160)]
+    arrived = sorted(changes, key=lambda c: c[0] + rng.uniform(0, 11))
+    landing, store = f"{scratch}/changes", f"{scratch}/store"
+    source = lambda: read_change_stream(spark, landing, glob="*.parquet", max_files_per_trigger=1)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    for batch in range(8):
+        seen = arrived[:20 * (batch + 1)]
+        _land(changes_df(spark, seen[-20:] + seen[-25:-20]), landing)  # some arrive twice
+        ks.start_counter_store(source(), store, f"{scratch}/checkpoint", {"availableNow": True}, disorder, fold_every=2).awaitTermination()
+        if batch % 2:
+            assert rows(ks.read_counter_balances(spark, store)) == rows(kv.counter_balances(changes_df(spark, seen)))
+    folded = spark.read.parquet(store).filter("batch_id = 6 and settled_seq is not null")
+    unsettled = folded.filter("key = 'c0' and seq > settled_seq").count()
+    assert unsettled == sum(c[1] == "c0" and (disorder is None or c[0] > max(seen[:140])[0] - disorder) for c in seen[:140])
+    assert folded.filter("key = 'c0'").count() == unsettled + (disorder is not None)
