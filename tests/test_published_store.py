@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from samples import DIMENSION_LINES, lines_df, messages_df
 from sluice.operators import recharge as rc
 from sluice.operators import recharge_reports as rr
+from sluice.session import STATE_STORE
 from sluice.sinks import reports as sinks
 from sluice.sinks.snapshots import FOLDERS, publish_snapshot, read_snapshot
 from sluice.sources import dimension as dim
 from sluice.sources.streams import follow_records
-from sluice.streaming.monitor import MonitorPaths, StreamSettings, finish, run_monitor, state_differences
+from sluice.streaming.monitor import MonitorPaths, StreamSettings, finish, run_monitor, state_differences, stream_records
 
 NOW = StreamSettings(trigger={"processingTime": "0 seconds"})
 
@@ -129,3 +130,19 @@ def test_report_job_replaces_its_batch_in_a_database(spark, scratch):
     assert [(r.report, r.value) for r in run(0)] == [("totals", 0)] * 3
     left = spark.read.jdbc(where["report_url"], "top10", properties=where["report_properties"])
     assert {r.batch_id for r in left.collect()} == {1}
+
+
+def test_messages_of_one_large_file_are_parsed_by_many_tasks(spark):
+    rows = stream_records(messages_df(spark).coalesce(1), NOW)
+    plan = rows._jdf.queryExecution().executedPlan().toString()  # what comes later stands above
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("from_json") < plan.index("Exchange hashpartitioning")
+
+
+def test_monitor_keeps_its_state_on_disk(spark, scratch):
+    landing, before = f"{scratch}/landing", spark.conf.get(STATE_STORE, None)
+    messages_df(spark).write.parquet(landing)
+    finish(run_monitor(spark, lambda: follow_records(spark, landing, None, "earliest", 100, "*.parquet"),
+                       dim.load_dimension(lines_df(spark, DIMENSION_LINES)), scratch, NOW, outputs=("published",), wait=False))
+    assert "RocksDB" in (local(MonitorPaths(scratch).checkpoint("published")) / "offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE, None) == before
