@@ -150,3 +150,9 @@ def test_only_json_counts_as_an_object(spark):
                                  "topic string, kafka_partition int, kafka_offset long, value string")
     got = {r.kafka_offset: (r.charge_fee, r.is_object) for r in decode_events(rows).collect()}
     assert {values[i]: v for i, v in got.items()} == {v: expected(v) for v in values}
+
+
+def test_times_are_parsed_once_when_outcomes_are_chosen(spark):
+    orders = rc.classified_records(messages_df(spark), outcomes=(rc.ACCEPTED,))
+    plan = orders._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("[0-9]{17}") == 2  # of the request and of its notification
