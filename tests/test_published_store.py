@@ -146,3 +146,13 @@ def test_monitor_keeps_its_state_on_disk(spark, scratch):
                        dim.load_dimension(lines_df(spark, DIMENSION_LINES)), scratch, NOW, outputs=("published",), wait=False))
     assert "RocksDB" in (local(MonitorPaths(scratch).checkpoint("published")) / "offsets/0").read_text()
     assert spark.conf.get(STATE_STORE, None) == before
+
+
+def test_published_values_parse_each_message_once(spark):
+    values = sinks.published_values(rr.minute_values(rc.accepted_orders(messages_df(spark))))
+    assert values._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
+
+
+def test_totals_are_published_without_orders(spark):
+    values = sinks.published_values(rr.minute_values(rc.accepted_orders(messages_df(spark, lines=["[]"]))))
+    assert {tuple(r) for r in values.collect()} == {("orders", None, 0), ("reChargeAmount", None, 0), ("reChargeSuccessCounts", None, 0)}
