@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from samples import DIMENSION_LINES, lines_df, messages_df
 from sluice.operators import recharge as rc
 from sluice.operators import recharge_reports as rr
-from sluice.session import STATE_STORE
+from sluice.session import PARTITIONS, STATE_STORE, state_on_disk
 from sluice.sinks import reports as sinks
 from sluice.sinks.snapshots import FOLDERS, publish_snapshot, read_snapshot
 from sluice.sources import dimension as dim
@@ -156,3 +156,17 @@ def test_published_values_parse_each_message_once(spark):
 def test_totals_are_published_without_orders(spark):
     values = sinks.published_values(rr.minute_values(rc.accepted_orders(messages_df(spark, lines=["[]"]))))
     assert {tuple(r) for r in values.collect()} == {("orders", None, 0), ("reChargeAmount", None, 0), ("reChargeSuccessCounts", None, 0)}
+
+
+def test_state_is_dealt_to_a_few_stores_for_each_core(spark):
+    before = spark.conf.get(PARTITIONS)
+    try:
+        spark.conf.set(PARTITIONS, "1000")
+        with state_on_disk(spark):
+            assert int(spark.conf.get(PARTITIONS)) == 3 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get(PARTITIONS) == "1000"
+        spark.conf.set(PARTITIONS, "2")
+        with state_on_disk(spark):
+            assert spark.conf.get(PARTITIONS) == "2"
+    finally:
+        spark.conf.set(PARTITIONS, before)
