@@ -170,3 +170,8 @@ def test_state_is_dealt_to_a_few_stores_for_each_core(spark):
             assert spark.conf.get(PARTITIONS) == "2"
     finally:
         spark.conf.set(PARTITIONS, before)
+
+
+def test_written_keys_are_not_looked_up_to_count_them(spark):
+    with state_on_disk(spark):
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
