@@ -2,6 +2,8 @@
 
 import os
 
+from samples import messages_df
+from sluice.operators.recharge import classified_records
 from sluice.plans import keyed, postings, recharge
 
 
@@ -62,3 +64,7 @@ def test_change_log_is_aggregated_once(spark, data_root, scratch):
         before = seen.value
         job(log.mapInArrow(counted, log.schema)).collect()
         assert seen.value - before == reads * log.count(), name
+
+
+def test_records_are_sorted_by_offset_first(spark):
+    assert "Sort [kafka_offset" in _plan(classified_records(messages_df(spark)))
