@@ -15,7 +15,7 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import chain
 from threading import Timer
 from unicodedata import normalize
 
@@ -25,13 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.llm.tables import read
-from sluice.llm.words import text_bytes, text_slices
+from sluice.llm.words import hash_words, text_bytes, text_slices
 
 LENGTH = 2048
 TIERS = (128, 256, 512, 1024, 2048)
 END = 1
 STEP_TOKENS = 64 * LENGTH
-CACHED_WORDS = 1_000_000  # about 200 MB
+CACHED_WORDS = 1_000_000  # about 50 MB
+LOT = 2_000  # words
+SLICE_BYTES = 1 << 20
 IDLE_SECONDS = 5.0
 COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
            "tier int, step_group long")
@@ -42,65 +44,137 @@ def _ends_in_letter(word: str) -> bool:
     return word[-1].isascii() or normalize("NFC", word[-1]).lower()[-1].isalpha()
 
 
-class WordTokens(dict):
-    """The ids of a word as little-endian 32-bit numbers; words are tokenised when first met.
+class Strings:
+    """Many short arrays behind each other in one, without an object for each."""
+
+    def __init__(self, kind):
+        self.data, self.ends = np.empty(0, kind), np.zeros(1, np.int64)
+
+    def add(self, data: np.ndarray, ends: np.ndarray) -> None:
+        self.ends = np.append(self.ends, ends + len(self.data))
+        self.data = np.append(self.data, data)
+
+    def places(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in `data` the numbered arrays' items lie, and where each array ends among these places."""
+        starts, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        ends = np.cumsum(sizes)
+        return np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum()), ends
+
+
+class WordTokens:
+    """The ids of words, which are tokenised when first met.
 
     The vocabulary drops white space and never joins what it separates, so a text's ids are those of its words. New
     words of letters alone are tokenised together: their last ids are marked in the vocabulary.
+
+    Words are found by their hashes and then compared. All are held in a few arrays, since Python strings would take
+    several times the memory in each worker.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and threads keep memory
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         names = self.tokenizer.get_vocab()
         self.last = np.zeros(max(names.values()) + 1, bool)
         self.last[[i for name, i in names.items() if name.endswith("</w>")]] = True
-
-    def _learn_letters(self, words: list[str]) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        self.words, self.tokens = Strings(np.uint8), Strings("<u4")
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int32)  # by hash
+
+    def __len__(self) -> int:
+        return len(self.numbers)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The words' numbers, -1 for new ones."""
+        data, offsets = text_bytes(words)
+        hashes, sizes = hash_words(data, offsets[:-1], offsets[1:]), np.diff(offsets)
+        found, at, open_ = np.full(len(words), -1), np.searchsorted(self.hashes, hashes), np.arange(len(words))
+        while True:  # once, unless different words have one hash
+            open_ = open_[at[open_] < len(self)]
+            open_ = open_[self.hashes[at[open_]] == hashes[open_]]
+            if not len(open_):
+                return found
+            numbers = self.numbers[at[open_]]
+            same = np.diff(self.words.ends)[numbers] == sizes[open_]
+            places, ends = self.words.places(numbers[same])
+            begins = np.append(0, ends)[:-1]
+            own = np.repeat(offsets[open_[same]] - begins, ends - begins) + np.arange(len(places))
+            differing = np.append(0, np.cumsum(self.words.data[places] != data[own]))
+            same[same] = differing[ends] == differing[begins]
+            found[open_[same]] = numbers[same]
+            open_ = open_[~same]
+            at[open_] += 1
+
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, offsets = text_bytes(pa.array(words, pa.string()))
+        hashes = hash_words(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.numbers = np.insert(self.numbers, at, len(self) + order)
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.words.add(data, offsets[1:])
+        self.tokens.add(ids, ends)
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of letters alone, and how many each has."""
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        ends = np.flatnonzero(self.last[ids]) + 1
         if len(ends) != len(words):  # the vocabulary's letters aren't Python's
-            return self._learn_others(words)
-        data = ids.tobytes()
-        self.update(zip(words, (data[a:z] for a, z in zip([0, *ends], ends))))
-
-    def _learn_others(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        new = set(filterfalse(self.__contains__, words))
-        if len(self) + len(new) > CACHED_WORDS:
+            return self._others(words)
+        return ids, np.diff(ends, prepend=0)
+
+    def _others(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([*chain.from_iterable(ids)], "<u4"), np.array([*map(len, ids)], np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenises words in small lots, since the tokenizer takes about 1 kB for each."""
+        words.sort(key=str.isalpha)
+        others = len(words) - sum(map(str.isalpha, words))
+        found = [tokenize(words[at:min(at + LOT, end)]) for tokenize, start, end in (
+            (self._others, 0, others), (self._letters, others, len(words))) for at in range(start, end, LOT)]
+        if found:
+            ids, sizes = map(np.concatenate, zip(*found))
+            self._add(words, ids, np.cumsum(sizes))
+
+    def learn(self, words: pa.Array) -> np.ndarray:
+        """The numbers of different words."""
+        found = self.find(words)
+        if len(self) + np.count_nonzero(found < 0) > CACHED_WORDS:
             self.clear()
-            new.update(words)
+            found[:] = -1
+        new = words.filter(pa.array(found < 0)).to_pylist()
+        if not new:
+            return found
         # a stop or comma right behind a letter is a token of its own
         marked = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha() and _ends_in_letter(w[:-1])]
-        parts = (new.difference(marked) | {w[:-1] for w in marked} | {".", ","}).difference(self)
-        letters = [w for w in parts if w.isalpha()]
-        self._learn_others(list(parts.difference(letters)))
-        if letters:
-            self._learn_letters(letters)
-        for word in marked:
-            self[word] = self[word[:-1]] + self[word[-1]]
+        parts = pa.array({w[:-1] for w in marked}.union(new, (".", ",")).difference(marked), pa.string())
+        self._learn(parts.filter(pa.array(self.find(parts) < 0)).to_pylist())
+        if marked:
+            pairs = self.find(pa.array([part for w in marked for part in (w[:-1], w[-1])], pa.string()))
+            places, ends = self.tokens.places(pairs)
+            self._add(marked, self.tokens.data[places], ends[1::2])
+        return self.find(words)
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's ids with END behind them. Only the different words of all texts become Python strings."""
+        """Each text's ids with END behind them. Only new words become Python strings."""
         data, offsets = text_bytes(texts)
+        blank = (data == 0x20) | (data == 0x0A)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:] = (data == 0x20) | (data == 0x0A)  # a word holds the space behind it
+        cut[1:] = blank
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
-        different = [w.rstrip(" \n") for w in words.dictionary.to_numpy(zero_copy_only=False)]
-        self.learn(different)
-        known = [*map(self.__getitem__, different), np.array([END], "<u4").tobytes()]
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        first = np.searchsorted(cuts, offsets)
-        order = np.insert(words.indices.to_numpy(), first[1:], len(different))
-        ends = np.append(0, np.cumsum(sizes[order]))
-        shift = (np.cumsum(sizes) - sizes)[order] - ends[:-1]
-        found = np.frombuffer(b"".join(known), "<u4")[np.repeat(shift, sizes[order]) + np.arange(ends[-1])]
-        rows = ends[first + np.arange(len(first))].tolist()
+        kept = np.append(0, np.cumsum(~blank, dtype=np.int32))[cuts].astype(np.int32)  # blanks go
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(kept), pa.py_buffer(data[~blank])).dictionary_encode()
+        order = self.learn(words.dictionary)[words.indices.to_numpy()]
+        places, ends = self.tokens.places(order)
+        # a text's first id follows all ids and ENDs of the texts before it
+        rows = np.append(0, ends)[np.searchsorted(cuts, offsets)]
+        found = np.insert(self.tokens.data[places], rows[1:], END)
+        rows = (rows + np.arange(len(rows))).tolist()
         return [found[a:z].copy() for a, z in zip(rows, rows[1:])]  # copies, since some wait for long
 
 
@@ -208,7 +282,7 @@ def _packed(vocabulary: str):
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
         with known_words(vocabulary) as words:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, size=SLICE_BYTES):
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.ids(batch.column("text"))):
                     for start in range(0, len(ids), LENGTH):
                         packer.add((doc_id, ids), start, min(LENGTH, len(ids) - start))

@@ -85,6 +85,20 @@ def prefix_sums(data: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
     return sums
 
 
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
+    """The hash of every word from start to end; both must rise."""
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):  # block by block, so that the sums stay in the processor's cache
+        begin = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, "right")))
+        sums = prefix_sums(data[begin:ends[to - 1]], fold)
+        s, e = starts[at:to] - begin, ends[at:to] - begin
+        hashes[at:to] = (sums[e] - sums[s]) * powers(BASE_INVERSE, len(sums))[s]
+        at = to
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray,
                fold: np.ndarray | None = LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every word, with A-Z hashed as a-z by default, and no word reaching over a row's end.
@@ -102,16 +116,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray,
     last[:-1] &= ~word[1:]
     last[edges - 1] = word[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = np.empty(len(starts), np.uint64)
-    at = 0
-    while at < len(starts):  # block by block, so that the sums stay in the processor's cache
-        begin = starts[at]
-        to = max(at + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, "right")))
-        sums = prefix_sums(data[begin:ends[to - 1]], fold)
-        s, e = starts[at:to] - begin, ends[at:to] - begin
-        hashes[at:to] = (sums[e] - sums[s]) * powers(BASE_INVERSE, len(sums))[s]
-        at = to
-    return starts, ends, mix(hashes + (ends - starts).astype(np.uint64))
+    return starts, ends, hash_words(data, starts, ends, fold)
 
 
 def words_before(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -4,17 +4,19 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from sluice.llm.fingerprints import PrefixHashes, compare_with_next
 from sluice.llm.languages import fit_languages, text_languages, viterbi, with_language
-from sluice.llm.packing import pack_documents
+from sluice.llm.packing import WordTokens, pack_documents
 from sluice.llm.preferences import preference_records
-from sluice.llm.words import SPACED, find_words
+from sluice.llm.words import SPACED, find_words, hash_words
 
 
 @given(st.lists(st.text(alphabet="aB é\n", max_size=9), max_size=6))
@@ -97,6 +99,32 @@ def test_packing_holds_every_token_once_without_padding(spark, documents, empty)
     assert pack_documents(empty, path).count() == 0
 
 
+def test_known_words_take_little_memory():
+    tokens = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    chosen = random.Random(5)
+    texts = [" ".join("".join(chosen.choices("aeinorst", k=9)) for _ in range(1000)) for _ in range(40)]
+    tokens.ids(pa.array(texts[:1]))
+    tracemalloc.start()
+    try:
+        for text in texts[1:]:
+            tokens.ids(pa.array([text]))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(tokens) > 35_000 and held < 80 * len(tokens)
+
+
+def test_different_words_with_one_hash_keep_their_ids():
+    tokens = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    bits = [i.bit_count() % 2 for i in range(4096)]  # swapping the letters of this sequence leaves its hash
+    words = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    assert len(set(hash_words(data, np.array([0, 4096]), np.array([4096, 8192])).tolist())) == 1
+    for texts in (words[:1], words, words[::-1]):
+        expected = [[*tokens.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+        assert [found.tolist() for found in tokens.ids(pa.array(texts))] == expected
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     # invented languages: syllables with letters of their own frequencies
     rng = random.Random(3)
