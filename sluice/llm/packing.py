@@ -33,7 +33,7 @@ END = 1
 STEP_TOKENS = 64 * LENGTH
 CACHED_WORDS = 1_000_000  # about 50 MB
 LOT = 2_000  # words
-SLICE_BYTES = 1 << 20
+TOKENISED_BYTES = 1 << 20  # of texts at once
 IDLE_SECONDS = 5.0
 COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
            "tier int, step_group long")
@@ -282,10 +282,11 @@ def _packed(vocabulary: str):
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
         with known_words(vocabulary) as words:
-            for batch in text_slices(batches, size=SLICE_BYTES):
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.ids(batch.column("text"))):
-                    for start in range(0, len(ids), LENGTH):
-                        packer.add((doc_id, ids), start, min(LENGTH, len(ids) - start))
+            for batch in text_slices(batches):
+                for part in text_slices([batch], size=TOKENISED_BYTES):
+                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.ids(part.column("text"))):
+                        for start in range(0, len(ids), LENGTH):
+                            packer.add((doc_id, ids), start, min(LENGTH, len(ids) - start))
                 if found := list(rows(False)):
                     yield batch_of(found)
         if found := list(rows(True)):
