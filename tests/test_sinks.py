@@ -177,6 +177,21 @@ def test_fact_table_loses_days_without_orders(spark, scratch):
     assert days()["request_day=20240102"] == after["request_day=20240102"]
 
 
+def test_days_are_noted_while_they_are_written(spark, scratch, monkeypatch):
+    from sluice.sinks.facts import read_fact_table, store_fact_table
+
+    messages, plans = messages_df(spark), []
+    collect = type(messages).collect
+    monkeypatch.setattr(type(messages), "collect", lambda df: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), collect(df))[1])
+    dimension = dim.load_dimension(lines_df(spark, DIMENSION_LINES))
+    for lines, days in ((EVENT_LINES, {"20240101", "20240102"}), (EVENT_LINES[:3], {"20240101"}), (["[]"], set()), (EVENT_LINES[5:6], set())):
+        store_fact_table(messages_df(spark, lines=lines), dimension, scratch, complete=True)
+        assert {r.day for r in read_fact_table(spark, scratch).collect()} == days
+    assert plans and not any("InMemoryRelation" in plan for plan in plans)  # the kept records aren't gone over to list days
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert rejects.count() == 0
+
+
 def test_renamed_regions_rewrite_their_days_alone(spark, scratch):
     from sluice.sinks.facts import read_fact_table, rename_regions, store_fact_table
 
