@@ -177,6 +177,22 @@ def test_fact_table_loses_days_without_orders(spark, scratch):
     assert days()["request_day=20240102"] == after["request_day=20240102"]
 
 
+def test_records_are_kept_without_unused_fields(spark, scratch, monkeypatch):
+    from sluice.sinks.facts import read_fact_table, store_fact_table
+
+    kept, persist = [], type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df: (kept.append(df), persist(df))[1])
+    # made-up odd messages: a repeated request id, no region code, no text at all, and a copy of the first record
+    odd = [*EVENT_LINES, EVENT_LINES[0], EVENT_LINES[1].replace(',"provinceCode":"100"', ""), None, ""]
+    messages, dimension = messages_df(spark, lines=odd, copies=(0, 7)), dim.load_dimension(lines_df(spark, DIMENSION_LINES))
+    store_fact_table(messages, dimension, scratch, complete=True)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(read_fact_table(spark, scratch)) == rows(rc.recharge_facts(messages, dimension))
+    rejects = rc.recharge_rejects(messages)
+    assert rows(spark.read.parquet(f"{scratch}/rejects").select(rejects.columns)) == rows(rejects)
+    assert len(kept) == 1 and not {"service_name", "charge_fee", "notify_time", "is_object"} & set(kept[0].columns)
+
+
 def test_days_are_noted_while_they_are_written(spark, scratch, monkeypatch):
     from sluice.sinks.facts import read_fact_table, store_fact_table
 
