@@ -52,6 +52,15 @@ def test_top_provinces_default_and_as_coded(spark):
     assert coded == [("UnknowCity", 1, 0), ("广东", 1, 100), ("北京", 3, 0)]
 
 
+def test_region_reports_from_hourly_counts(spark):
+    facts = _facts(spark)
+    more = facts.union(facts.limit(2)).union(facts.withColumn("province", F.lit(None).cast("string")))  # repeated orders, no region
+    for orders in (facts, more, facts.limit(0)):
+        counts = rr.hour_counts(orders)
+        for report in (rr.province_success, rr.hourly_failures):
+            assert sorted(report(counts, counted=True).collect(), key=repr) == sorted(report(orders).collect(), key=repr)
+
+
 def test_copies_count_once_and_resent_messages_twice(spark):
     # Offsets 0 and 1 are landed twice; line 0 is also resent under a new offset.
     from samples import EVENT_LINES
