recharge_report_job: build both region reports from one pass over the orders

Symptom: The job read the stored orders three times: for the published values, the region ranking and the hourly failures.
Evidence: Over 2.1 million messages 7.26 million rows were read, 5.11 million of them stored orders.
Fix: Orders are counted once per region and hour, and the ranking and the hourly failures are built from these counts. Published values need minutes and amounts and keep their own pass: one pass for all reports took more CPU time than separate ones when tried on the stored orders.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1322 -> 1072 s, shuffle 2.68 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 10.87 -> 5.57 GB, longest task 50 -> 38 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 5696 -> 4722 s, shuffle 16.03 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 57.52 -> 32.77 GB, longest task 77 -> 54 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 1279 -> 1129 s, shuffle 2.68 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 10.87 -> 5.57 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -162,18 +162,22 @@ def recharge_report_job(spark, folder, out: str | None = None, batch_id: int = 0
     write_batch_partition(dim.dimension_rejects(lines), f"{root}/region_rejects", batch_id)
     facts = read_fact_table(spark, root)
     publish_snapshot(sinks.published_values(rr.minute_values(facts)), f"{root}/published")
-    reports = {"top10": sinks.top_province_rows(rr.top_provinces(rr.province_success(facts))),
-               "provinceHours": sinks.hourly_failure_rows(rr.hourly_failures(facts))}
+    hours = rr.hour_counts(facts).persist()  # both region reports count from these few rows
+    reports = {"top10": sinks.top_province_rows(rr.top_provinces(rr.province_success(hours, counted=True))),
+               "provinceHours": sinks.hourly_failure_rows(rr.hourly_failures(hours, counted=True).hint("rebalance"))}
     stored = {}
-    for table, rows in reports.items():
-        if report_url:
-            delete_then_append_jdbc(rows, report_url, table, batch_id, report_properties)
-            found = spark.read.jdbc(report_url, table, properties=report_properties)
-        else:
-            write_batch_partition(rows, f"{root}/{table}", batch_id)
-            # with the rows' own schema, since a report may be empty
-            found = spark.read.schema(rows.schema.add("batch_id", "long")).parquet(f"{root}/{table}")
-        stored[table] = found.filter(F.col("batch_id") == batch_id)
+    try:
+        for table, rows in reports.items():
+            if report_url:
+                delete_then_append_jdbc(rows, report_url, table, batch_id, report_properties)
+                found = spark.read.jdbc(report_url, table, properties=report_properties)
+            else:
+                write_batch_partition(rows, f"{root}/{table}", batch_id)
+                # with the rows' own schema, since a report may be empty
+                found = spark.read.schema(rows.schema.add("batch_id", "long")).parquet(f"{root}/{table}")
+            stored[table] = found.filter(F.col("batch_id") == batch_id)
+    finally:
+        hours.unpersist()
     value = lambda c: F.col(c).cast(sinks.VALUE_TYPE).alias("value")
     published = read_snapshot(spark, f"{root}/published")
     pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), value(c)) for c in ("count", "success")]))

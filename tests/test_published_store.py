@@ -132,6 +132,22 @@ def test_report_job_replaces_its_batch_in_a_database(spark, scratch):
     assert {r.batch_id for r in left.collect()} == {1}
 
 
+def test_region_reports_share_one_pass_over_the_stored_orders(spark, scratch, monkeypatch):
+    from sluice.plans import outputs
+
+    plans, write = {}, outputs.write_batch_partition
+
+    def noted(rows, path, batch_id):
+        plans[os.path.basename(path)] = rows._jdf.queryExecution().optimizedPlan().toString()
+        write(rows, path, batch_id)
+
+    monkeypatch.setattr(outputs, "write_batch_partition", noted)
+    messages_df(spark).write.parquet(f"{scratch}/tables/recharge_messages.parquet")
+    lines_df(spark, DIMENSION_LINES).write.parquet(f"{scratch}/tables/region_code_lines.parquet")
+    outputs.recharge_report_job(spark, f"{scratch}/tables", f"{scratch}/out").collect()
+    assert "InMemoryRelation" in plans["top10"] and "InMemoryRelation" in plans["provinceHours"]
+
+
 def test_messages_of_one_large_file_are_parsed_by_many_tasks(spark):
     rows = stream_records(messages_df(spark).coalesce(1), NOW)
     plan = rows._jdf.queryExecution().executedPlan().toString()  # what comes later stands above
